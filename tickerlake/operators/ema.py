@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.arrays import newest_first
 from tickerlake.functions.numeric import cents, round_half_up
-from tickerlake.operators.recurrences import exact_seed, seeded_ema, to_nullable
+from tickerlake.operators.recurrences import exact_seed, seeded_ema, sequential_sum, to_nullable
 
 #: Spans and (new value, previous average) weights of the published EMA mart.
 REFERENCE_WEIGHTS = {12: (0.153846, 0.846154), 26: (0.074074, 0.925926)}
@@ -109,7 +109,7 @@ def _rsi_group(pdf: pd.DataFrame, n: int) -> pd.DataFrame:
     if len(c) > n:
         d = np.diff(c)
         gain, loss = np.maximum(d, 0.0), np.maximum(-d, 0.0)
-        ag, al = np.sum(gain[:n]) / n, np.sum(loss[:n]) / n
+        ag, al = sequential_sum(gain[:n]) / n, sequential_sum(loss[:n]) / n
         for j in range(n, len(c)):
             if j > n:
                 ag = (ag * (n - 1) + gain[j - 1]) / n

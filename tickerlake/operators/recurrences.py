@@ -23,7 +23,7 @@ def seeded_ema(values: np.ndarray, n: int, a: float, b: float, seed: float | Non
     out = np.full(len(values), np.nan)
     if len(values) < n:
         return out
-    prev = float(np.sum(values[:n]) / n) if seed is None else seed
+    prev = sequential_sum(values[:n]) / n if seed is None else seed
     out[n - 1] = prev
     for k in range(n, len(values)):
         prev = values[k] * a + prev * b
@@ -31,6 +31,14 @@ def seeded_ema(values: np.ndarray, n: int, a: float, b: float, seed: float | Non
     return out
 
 
+def sequential_sum(values: np.ndarray) -> float:
+    """Left-to-right float sum (numpy's pairwise order would differ in the last bits)."""
+    total = 0.0
+    for v in values.tolist():
+        total += v
+    return total
+
+
 def exact_seed(cents: np.ndarray, n: int) -> float:
     """Mean of the first ``n`` prices given as integer cents, divided once."""
     head = cents[:n]

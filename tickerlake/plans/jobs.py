@@ -14,11 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake.operators import analytics
+from tickerlake.operators import calendar as cal
 from tickerlake.operators import ema as ema_ops
 from tickerlake.operators import macd as macd_ops
-from tickerlake.operators import moving
+from tickerlake.operators import moving, news, quality, serving, warehouse
 from tickerlake.operators import volatility as vol_ops
-from tickerlake.operators.bars import Market
+from tickerlake.operators.bars import Market, bronze_bars
 from tickerlake.sources.tables import read_bar_history, read_input
 
 
@@ -26,6 +28,34 @@ def market(spark: SparkSession, root: str) -> Market:
     return Market(read_bar_history(spark, root), read_input(spark, root, "market_holidays"))
 
 
+def holidays(spark: SparkSession, root: str) -> DataFrame:
+    return read_input(spark, root, "market_holidays")
+
+
+def latest_listing_date(spark: SparkSession, root: str) -> dt.date:
+    """The newest listings snapshot: the default run date of dimension jobs."""
+    return read_input(spark, root, "ticker_listings").agg(F.max("extraction_date")).first()[0]
+
+
+def dimension(spark: SparkSession, root: str, ds: dt.date | None = None) -> DataFrame:
+    """The ticker dimension snapshot for ``ds`` (default: newest listings)."""
+    ds = ds or latest_listing_date(spark, root)
+    listings = read_input(spark, root, "ticker_listings")
+    return warehouse.ticker_dimension(
+        warehouse.listing_snapshot(listings, ds),
+        read_input(spark, root, "company_profiles"),
+        read_input(spark, root, "industry_codes"),
+        read_input(spark, root, "ticker_types"),
+        ds,
+    )
+
+
+def holiday_span(spark: SparkSession, root: str) -> tuple[dt.date, dt.date]:
+    """Whole years covered by the holiday table."""
+    lo, hi = holidays(spark, root).agg(F.min("holiday_date"), F.max("holiday_date")).first()
+    return dt.date(lo.year, 1, 1), dt.date(hi.year, 12, 31)
+
+
 # ---------------------------------------------------------------- indicators
 
 
@@ -140,3 +170,275 @@ def volatility_standard(spark: SparkSession, root: str) -> DataFrame:
     """Annualised volatility with the textbook divisor."""
     vol = vol_ops.annualised_volatility(_return_history(spark, root), mode="standard")
     return vol.select("ticker", "date", "annualised_7d_volatility", "annualised_30d_volatility")
+
+
+# ------------------------------------------------------------------ calendar
+
+
+def trading_calendar(spark: SparkSession, root: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Exchange sessions in ``[start, end]`` (default: the holiday table's years)."""
+    lo, hi = holiday_span(spark, root)
+    return cal.trading_calendar(holidays(spark, root), start or lo, end or hi)
+
+
+def previous_session(spark: SparkSession, root: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Latest session strictly before every calendar day in ``[start, end]``."""
+    lo, hi = holiday_span(spark, root)
+    return cal.previous_session(holidays(spark, root), start or lo, end or hi)
+
+
+def sessions_only(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze bars dated on sessions only."""
+    return cal.sessions_only(bronze_bars(read_bar_history(spark, root)), holidays(spark, root))
+
+
+# ------------------------------------------------------------------- quality
+
+
+def audit_dates(spark: SparkSession, root: str, m: Market | None = None) -> DataFrame:
+    """Default audit dates: every session from the first to the last bar date."""
+    m = m or market(spark, root)
+    return m.days.where("is_session").select("date")
+
+
+def _audit(spark: SparkSession, root: str, dates: Sequence[dt.date] | None) -> DataFrame:
+    if dates:
+        day_rows = bronze_bars(read_bar_history(spark, root, min(dates), max(dates)))
+        wanted = spark.createDataFrame([(d,) for d in sorted(set(dates))], "date date")
+    else:
+        m = market(spark, root)
+        day_rows, wanted = m.bronze, audit_dates(spark, root, m)
+    return quality.audit_prices(day_rows, wanted)
+
+
+def audit_prices(spark: SparkSession, root: str, dates: Sequence[dt.date] | None = None, enforce: bool = False) -> DataFrame:
+    """The price audit for ``dates`` (default: every session of the history).
+
+    With ``enforce`` the job raises :class:`AuditFailure` on a failed day."""
+    verdicts = _audit(spark, root, dates)
+    return quality.enforce(verdicts) if enforce else verdicts
+
+
+def check_presence(spark: SparkSession, root: str, dates: Sequence[dt.date] | None = None) -> DataFrame:
+    return _audit(spark, root, dates).select("date", "there_is_data")
+
+
+def check_unique(spark: SparkSession, root: str, dates: Sequence[dt.date] | None = None) -> DataFrame:
+    return _audit(spark, root, dates).select("date", "deduplicated")
+
+
+def check_non_negative(spark: SparkSession, root: str, dates: Sequence[dt.date] | None = None) -> DataFrame:
+    return _audit(spark, root, dates).select("date", "no_negative_prices")
+
+
+def check_not_null(spark: SparkSession, root: str, dates: Sequence[dt.date] | None = None) -> DataFrame:
+    return _audit(spark, root, dates).select("date", "no_null_prices")
+
+
+def quarantine_bad_bars(spark: SparkSession, root: str) -> DataFrame:
+    """History rows that would fail the load or the audit, with a reason."""
+    return quality.quarantine_bad_bars(bronze_bars(read_bar_history(spark, root)))
+
+
+def missing_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions without a bar inside each ticker's trading life."""
+    m = market(spark, root)
+    return quality.missing_sessions(m.grid, m.bars)
+
+
+def data_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's last bar date and how many sessions it lags."""
+    m = market(spark, root)
+    return quality.data_freshness(m.bars, m.days, m.last_idx)
+
+
+def vendor_sma_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """The vendor's 50-day SMA against ours."""
+    return quality.vendor_sma_agreement(read_input(spark, root, "vendor_indicators"), moving.sma(market(spark, root).grid))
+
+
+# ----------------------------------------------------------------- warehouse
+
+
+def price_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Every bronze bar packed into the price fact's measure map."""
+    return warehouse.price_fact(bronze_bars(read_bar_history(spark, root)))
+
+
+def news_fact(spark: SparkSession, root: str) -> DataFrame:
+    """All fetched articles flattened to one row per insight."""
+    return warehouse.news_fact(read_input(spark, root, "news_articles"))
+
+
+def ticker_dimension(spark: SparkSession, root: str, ds: dt.date | None = None) -> DataFrame:
+    """The ticker dimension snapshot for ``ds`` (default: newest listings)."""
+    return dimension(spark, root, ds)
+
+
+def listed_universe(
+    spark: SparkSession, root: str, ds: dt.date | None = None, market_name: str = "stocks", exchange: str = "XNAS"
+) -> DataFrame:
+    """Distinct tickers of one market and exchange in the snapshot for ``ds``."""
+    ds = ds or latest_listing_date(spark, root)
+    snap = warehouse.listing_snapshot(read_input(spark, root, "ticker_listings"), ds)
+    return warehouse.listed_universe(snap, market_name, exchange)
+
+
+def related_dimension(spark: SparkSession, root: str, ds: dt.date | None = None) -> DataFrame:
+    """Non-empty peer lists of the listed universe, stamped with ``ds``."""
+    ds = ds or latest_listing_date(spark, root)
+    return warehouse.related_dimension(read_input(spark, root, "peer_lists"), listed_universe(spark, root, ds), ds)
+
+
+def market_cap_band(spark: SparkSession, root: str, ds: dt.date | None = None, lo: float = 2e9, hi: float = 2e11) -> DataFrame:
+    """Tickers of the dimension snapshot with ``lo <= market_cap <= hi``."""
+    return warehouse.market_cap_band(dimension(spark, root, ds), lo, hi)
+
+
+def sample_tickers(
+    spark: SparkSession, root: str, ds: dt.date | None = None, fraction: float = 0.1, seed: int = 0,
+    lo: float = 2e9, hi: float = 2e11,
+) -> DataFrame:
+    """Repeatable sample of the market-cap band for vendor cross-checks."""
+    return warehouse.sample_tickers(market_cap_band(spark, root, ds, lo, hi), fraction, seed)
+
+
+def listing_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Changes between consecutive listing snapshots."""
+    return warehouse.listing_changes(read_input(spark, root, "ticker_listings"))
+
+
+def load_industry_codes(spark: SparkSession, root: str) -> DataFrame:
+    """The industry lookup with integer codes."""
+    return warehouse.industry_codes(read_input(spark, root, "industry_codes"))
+
+
+# ------------------------------------------------------------------- serving
+
+
+def candlesticks(
+    spark: SparkSession, root: str, tickers: Sequence[str] | None = None,
+    start: dt.date | None = None, end: dt.date | None = None,
+) -> DataFrame:
+    """Daily OHLC for chosen tickers (default all) over a date range."""
+    bars = Market(read_bar_history(spark, root, start, end), holidays(spark, root)).bars
+    return serving.candlesticks(bars, tickers, start, end)
+
+
+def indicator_lookup(
+    spark: SparkSession, root: str, tickers: Sequence[str] | None = None,
+    end: dt.date | None = None, start: dt.date | None = None,
+) -> DataFrame:
+    """20 and 50-session means for chosen tickers, by default the 30 days to
+    the last bar date."""
+    m = market(spark, root)
+    return serving.indicator_lookup(moving.sma(m.grid), tickers, end or m.span[1], start)
+
+
+def _marts(m: Market) -> dict[str, DataFrame]:
+    ema_mart = ema_ops.ema(m.grid)
+    return {
+        "sma": moving.sma(m.grid),
+        "ema": ema_mart,
+        "macd": macd_ops.macd_mart(ema_mart),
+        "vol": vol_ops.annualised_volatility(vol_ops.return_history(vol_ops.daily_returns(m.grid))),
+    }
+
+
+def indicator_panel(
+    spark: SparkSession, root: str, ds: dt.date | None = None,
+    start: dt.date | None = None, end: dt.date | None = None,
+) -> DataFrame:
+    """One wide row per bar with names, industry and the four marts."""
+    m = market(spark, root)
+    marts = _marts(m)
+    return serving.indicator_panel(
+        m.bars, dimension(spark, root, ds), marts["sma"], marts["ema"], marts["macd"], marts["vol"], start, end
+    )
+
+
+def industry_indicators(spark: SparkSession, root: str, sic_code: int | None = None, ds: dt.date | None = None) -> DataFrame:
+    """SMA rows with names for one industry code (default: every coded ticker)."""
+    return serving.industry_indicators(moving.sma(market(spark, root).grid), dimension(spark, root, ds), sic_code)
+
+
+def industry_activity(
+    spark: SparkSession, root: str, industry: str | None = None, ds: dt.date | None = None,
+    start: dt.date | None = None, end: dt.date | None = None,
+) -> DataFrame:
+    """Daily bars of one industry's tickers (default: every titled ticker)."""
+    bars = Market(read_bar_history(spark, root, start, end), holidays(spark, root)).bars
+    return serving.industry_activity(bars, dimension(spark, root, ds), industry, start, end)
+
+
+def _vol_mart(m: Market) -> DataFrame:
+    return vol_ops.annualised_volatility(vol_ops.return_history(vol_ops.daily_returns(m.grid)))
+
+
+def industry_volatility(spark: SparkSession, root: str, ds: dt.date | None = None) -> DataFrame:
+    """Mean 30-session volatility per industry and date."""
+    return serving.industry_volatility(_vol_mart(market(spark, root)), dimension(spark, root, ds))
+
+
+def crossover_screen(spark: SparkSession, root: str, ds: dt.date | None = None) -> DataFrame:
+    """MACD crossovers on session ``ds`` (default: the last bar date)."""
+    m = market(spark, root)
+    ds = ds or m.span[1]
+    mart = macd_ops.macd_mart(ema_ops.ema(m.grid))
+    return serving.crossover_screen(mart, dimension(spark, root, ds), ds)
+
+
+def peer_volatility_gap(spark: SparkSession, root: str, ds: dt.date | None = None) -> DataFrame:
+    """Each ticker's volatility against its peers' on ``ds`` (default: the last bar date)."""
+    m = market(spark, root)
+    ds = ds or m.span[1]
+    return serving.peer_volatility_gap(_vol_mart(m), related_dimension(spark, root, ds), ds)
+
+
+# ---------------------------------------------------------------------- news
+
+
+def daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Insight sentiment counts per ticker and publication day."""
+    return news.daily_sentiment(read_input(spark, root, "news_articles"))
+
+
+def industry_sentiment_daily(spark: SparkSession, root: str, ds: dt.date | None = None) -> DataFrame:
+    """Sentiment counts per industry and day."""
+    return news.industry_sentiment_daily(daily_sentiment(spark, root), dimension(spark, root, ds))
+
+
+def news_ticker_mentions(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
+    """Top tickers by distinct articles per month."""
+    return news.news_ticker_mentions(read_input(spark, root, "news_articles"), top)
+
+
+def approx_news_ticker_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct tickers in the news per month."""
+    return news.approx_news_ticker_reach(read_input(spark, root, "news_articles"))
+
+
+def sentiment_return_link(spark: SparkSession, root: str) -> DataFrame:
+    """Net sentiment of a ticker-day with the next session's return."""
+    m = market(spark, root)
+    sentiment = daily_sentiment(spark, root)
+    lo, hi = sentiment.agg(F.min("date"), F.max("date")).first()
+    first = min(lo, m.span[0]) if lo else m.span[0]
+    last = max(hi, m.span[1]) if hi else m.span[1]
+    days = cal.calendar_days(holidays(spark, root), first, last + dt.timedelta(days=14))
+    return news.sentiment_return_link(sentiment, vol_ops.daily_returns(m.grid), days)
+
+
+# ----------------------------------------------------------------- analytics
+
+
+def approx_return_quantiles(spark: SparkSession, root: str, ds: dt.date | None = None) -> DataFrame:
+    """Approximate median and 95th percentile of returns per industry and month."""
+    returns = vol_ops.daily_returns(market(spark, root).grid)
+    return analytics.approx_return_quantiles(returns, dimension(spark, root, ds))
+
+
+def sector_correlation(spark: SparkSession, root: str, ds: dt.date | None = None) -> DataFrame:
+    """Correlation of daily mean returns between every pair of industries."""
+    returns = vol_ops.daily_returns(market(spark, root).grid)
+    return analytics.sector_correlation(returns, dimension(spark, root, ds))

@@ -75,7 +75,7 @@ WINDOW w5 AS (PARTITION BY ticker ORDER BY idx ROWS BETWEEN 4 PRECEDING AND CURR
        w200 AS (PARTITION BY ticker ORDER BY idx ROWS BETWEEN 199 PRECEDING AND CURRENT ROW)"""
 
 # The EMA mart as a recursive CTE over the numbered grid.
-_EMA = _GRID + """,
+_EMA_BODY = """,
 gi AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY idx) AS i FROM grid),
 seeds AS (
     SELECT ticker,
@@ -107,7 +107,7 @@ ema AS (
     LEFT JOIN r26 b ON b.ticker = g.ticker AND b.i = g.i
 )"""
 
-_MACD = _EMA + """,
+_MACD_BODY = """,
 lines AS (
     SELECT ticker, idx, date, ema_12_day - ema_26_day AS macd_line,
            idx - row_number() OVER (PARTITION BY ticker ORDER BY idx) AS run
@@ -139,7 +139,7 @@ macd AS (
     FROM labelled
 )"""
 
-_RETURNS = _GRID + """,
+_RETURNS_BODY = """,
 lagged AS (
     SELECT *, lag(c) OVER (PARTITION BY ticker ORDER BY idx) AS c_prev,
            coalesce(lag(has_bar) OVER (PARTITION BY ticker ORDER BY idx), false) AS prev_has
@@ -178,6 +178,67 @@ ssd AS (
     FROM moments
 )"""
 
+_EMA = _GRID + _EMA_BODY
+_MACD = _EMA + _MACD_BODY
+_RETURNS = _GRID + _RETURNS_BODY
+
+
+def _round2(x: str) -> str:
+    """Half-up rounding to cents of the shortest decimal form, as Spark's round."""
+    return f"CAST(round(CAST({x} AS DECIMAL(38, 10)), 2) AS DOUBLE)"
+
+
+# The latest listings snapshot and the ticker dimension built on it.
+_DIMENSION = """
+snapdate AS (SELECT max(extraction_date) AS ds FROM ticker_listings),
+snap AS (
+    SELECT DISTINCT ON (l.ticker) l.* FROM ticker_listings l, snapdate
+    WHERE l.extraction_date = snapdate.ds ORDER BY l.ticker
+),
+prof AS (
+    SELECT DISTINCT ON (ticker) ticker, description, TRY_CAST(trim(sic_code) AS INTEGER) AS sic_code,
+           market_cap, total_employees
+    FROM company_profiles WHERE ticker IS NOT NULL
+    ORDER BY ticker, extraction_date DESC
+),
+codes AS (
+    SELECT TRY_CAST(trim(sic_code) AS INTEGER) AS code, min(clean_title) AS sic_description
+    FROM industry_codes GROUP BY 1
+),
+types AS (SELECT code, min(description) AS type_name FROM ticker_types GROUP BY code),
+dim AS (
+    SELECT s.ticker, s.name, p.description, s.market, s.locale, s.primary_exchange, s.type, t.type_name,
+           p.sic_code, c.sic_description, p.market_cap, p.total_employees, s.active, snapdate.ds AS date
+    FROM snap s CROSS JOIN snapdate
+    LEFT JOIN prof p ON p.ticker = s.ticker
+    LEFT JOIN codes c ON c.code = p.sic_code
+    LEFT JOIN types t ON t.code = s.type
+)"""
+
+# De-duplicated articles.
+_ARTICLES = """
+articles AS (SELECT DISTINCT ON (extraction_date, id) * FROM news_articles WHERE id IS NOT NULL)"""
+
+_VOTES = _ARTICLES + """,
+exploded AS (
+    SELECT id, CAST(timezone('UTC', try_cast(nullif(trim(published_utc), '') AS TIMESTAMPTZ)) AS DATE) AS date,
+           unnest(insights) AS i
+    FROM articles
+),
+votes AS (
+    SELECT DISTINCT ON (id, ticker) id, ticker, date, sentiment
+    FROM (SELECT id, upper(i.ticker) AS ticker, date, lower(trim(i.sentiment)) AS sentiment FROM exploded)
+    WHERE date IS NOT NULL AND ticker IS NOT NULL
+    ORDER BY id, ticker, date, sentiment NULLS FIRST
+),
+sentiment AS (
+    SELECT ticker, date,
+           count(*) FILTER (WHERE sentiment = 'positive') AS positive,
+           count(*) FILTER (WHERE sentiment = 'negative') AS negative,
+           count(*) FILTER (WHERE sentiment = 'neutral') AS neutral
+    FROM votes GROUP BY ticker, date
+)"""
+
 # ------------------------------------------------------------------- queries
 
 SMA = "WITH " + _GRID + _SMA_SELECT
@@ -276,3 +337,377 @@ FROM ssd"""
 ORDERED_SERIES = "WITH " + _GRID + """,
 mart AS (""" + _SMA_SELECT + """)
 SELECT ticker, date, cumulative_5_day_ma FROM mart ORDER BY ticker, date DESC"""
+
+_HOLIDAY_YEARS = """
+bounds AS (
+    SELECT make_date(year(min(holiday_date)), 1, 1) AS lo, make_date(year(max(holiday_date)), 12, 31) AS hi
+    FROM market_holidays
+),
+alldays AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM bounds)"""
+
+_IS_SESSION = """dayofweek({d}) BETWEEN 1 AND 5
+      AND NOT EXISTS (SELECT 1 FROM market_holidays h WHERE h.status = 'closed' AND h.holiday_date = {d})"""
+
+TRADING_CALENDAR = "WITH " + _HOLIDAY_YEARS + """
+SELECT date FROM alldays d WHERE """ + _IS_SESSION.format(d="d.date")
+
+PREVIOUS_SESSION = "WITH " + _HOLIDAY_YEARS + """,
+ext AS (
+    SELECT CAST(unnest(generate_series(lo - INTERVAL 400 DAY, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM bounds
+),
+sess AS (SELECT date FROM ext e WHERE """ + _IS_SESSION.format(d="e.date") + """)
+SELECT a.date, (SELECT max(s.date) FROM sess s WHERE s.date < a.date) AS previous_session FROM alldays a"""
+
+SESSIONS_ONLY = "WITH " + _BRONZE + """
+SELECT * FROM bronze b WHERE """ + _IS_SESSION.format(d="b.date")
+
+_AUDIT = "WITH " + _BARS + _SESSIONS + """,
+stats AS (
+    SELECT date, count(*) AS n, count(DISTINCT ticker) AS t,
+           count(*) FILTER (WHERE """ + " OR ".join(f"{_round2(p)} < 0" for p in ("open", "close", "low", "high")) + """) AS neg,
+           count(*) FILTER (WHERE open IS NULL OR close IS NULL OR low IS NULL OR high IS NULL) AS miss
+    FROM bronze GROUP BY date
+),
+verdicts AS (
+    SELECT s.date, coalesce(n, 0) > 0 AS there_is_data, coalesce(n, 0) = coalesce(t, 0) AS deduplicated,
+           coalesce(neg, 0) = 0 AS no_negative_prices, coalesce(miss, 0) = 0 AS no_null_prices
+    FROM sessions s LEFT JOIN stats USING (date)
+)"""
+
+AUDIT_PRICES = _AUDIT + """
+SELECT *, there_is_data AND deduplicated AND no_negative_prices AND no_null_prices AS all_checks FROM verdicts"""
+CHECK_PRESENCE = _AUDIT + "\nSELECT date, there_is_data FROM verdicts"
+CHECK_UNIQUE = _AUDIT + "\nSELECT date, deduplicated FROM verdicts"
+CHECK_NON_NEGATIVE = _AUDIT + "\nSELECT date, no_negative_prices FROM verdicts"
+CHECK_NOT_NULL = _AUDIT + "\nSELECT date, no_null_prices FROM verdicts"
+
+QUARANTINE_BAD_BARS = "WITH " + _BRONZE + """,
+copies AS (SELECT ticker, date FROM bronze WHERE ticker IS NOT NULL GROUP BY ticker, date HAVING count(*) > 1),
+tagged AS (
+    SELECT b.ticker, b.date, b.open, b.close, b.high, b.low, b.volume,
+           CASE WHEN b.ticker IS NULL THEN 'null_ticker'
+                WHEN b.open IS NULL OR b.close IS NULL OR b.high IS NULL OR b.low IS NULL THEN 'null_price'
+                WHEN b.open < 0 OR b.close < 0 OR b.high < 0 OR b.low < 0 THEN 'negative_price'
+                WHEN c.ticker IS NOT NULL THEN 'duplicate' END AS reason
+    FROM bronze b LEFT JOIN copies c ON c.ticker = b.ticker AND c.date = b.date
+)
+SELECT * FROM tagged WHERE reason IS NOT NULL"""
+
+MISSING_SESSIONS = "WITH " + _GRID + """,
+lasts AS (SELECT ticker, max(date) AS last_date FROM bars GROUP BY ticker)
+SELECT g.ticker, g.date FROM grid g JOIN lasts l ON l.ticker = g.ticker
+WHERE NOT g.has_bar AND g.date < l.last_date"""
+
+DATA_FRESHNESS = "WITH " + _BARS + _SESSIONS + """,
+lasts AS (SELECT ticker, max(date) AS last_date FROM bars GROUP BY ticker)
+SELECT ticker, last_date,
+       CAST((SELECT count(*) FROM sessions s WHERE s.date > l.last_date) AS INTEGER) AS sessions_behind
+FROM lasts l"""
+
+VENDOR_SMA_AGREEMENT = "WITH " + _GRID + """,
+mart AS (
+    SELECT ticker, date,
+           CASE WHEN count(c_cents) OVER w = 50 THEN sum(c_cents) OVER w / 5000e0 END AS our_value
+    FROM grid WINDOW w AS (PARTITION BY ticker ORDER BY idx ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
+),
+v AS (
+    SELECT DISTINCT ticker, indicator, window_size, timestamp, value FROM vendor_indicators
+    WHERE indicator = 'sma' AND window_size = 50
+),
+vd AS (
+    SELECT ticker, CAST(DATE '1970-01-01' + CAST(timestamp // 86400000 AS INTEGER) AS DATE) AS date,
+           value AS vendor_value
+    FROM v WHERE value IS NOT NULL
+)
+SELECT vd.ticker, vd.date, vendor_value, our_value, abs(vendor_value - our_value) AS abs_diff,
+       CASE WHEN vendor_value <> 0 THEN abs(vendor_value - our_value) / abs(vendor_value) END AS rel_diff
+FROM vd JOIN mart m ON m.ticker = vd.ticker AND m.date = vd.date
+WHERE our_value IS NOT NULL"""
+
+PRICE_FACT = "WITH " + _BRONZE + """
+SELECT ticker,
+       MAP {'open': """ + _round2("open") + """, 'close': """ + _round2("close") + """,
+            'low': """ + _round2("low") + """, 'high': """ + _round2("high") + """,
+            'volume': volume, 'transactions': CAST(transactions AS DOUBLE)} AS aggregates,
+       date
+FROM bronze"""
+
+_INSIGHT_TYPE = "STRUCT(ticker VARCHAR, sentiment VARCHAR, sentiment_reasoning VARCHAR)"
+
+NEWS_FACT = "WITH " + _ARTICLES + """,
+x AS (
+    SELECT a.*, unnest(CASE WHEN insights IS NULL OR len(insights) = 0
+                            THEN [NULL::""" + _INSIGHT_TYPE + """] ELSE insights END) AS i
+    FROM articles a
+)
+SELECT id, title, article_url, description, keywords, tickers, i.ticker AS ticker, i.sentiment AS sentiment,
+       i.sentiment_reasoning AS sentiment_reasoning,
+       try_cast(nullif(trim(published_utc), '') AS TIMESTAMPTZ) AS published_utc, extraction_date AS date
+FROM x"""
+
+TICKER_DIMENSION = "WITH " + _DIMENSION + "\nSELECT * FROM dim"
+
+_UNIVERSE = _DIMENSION + """,
+universe AS (SELECT DISTINCT ticker FROM snap WHERE market = 'stocks' AND primary_exchange = 'XNAS'),
+related AS (
+    SELECT DISTINCT ON (p.ticker) p.ticker, p.related_tickers, snapdate.ds AS date
+    FROM peer_lists p CROSS JOIN snapdate
+    WHERE len(p.related_tickers) > 0 AND p.ticker IN (SELECT ticker FROM universe)
+    ORDER BY p.ticker
+)"""
+
+LISTED_UNIVERSE = "WITH " + _UNIVERSE + "\nSELECT ticker FROM universe"
+RELATED_DIMENSION = "WITH " + _UNIVERSE + "\nSELECT * FROM related"
+
+_BAND = _DIMENSION + """,
+band AS (SELECT DISTINCT ON (ticker) ticker, market_cap FROM dim WHERE market_cap BETWEEN 2e9 AND 2e11)"""
+
+MARKET_CAP_BAND = "WITH " + _BAND + "\nSELECT * FROM band"
+
+SAMPLE_TICKERS = "WITH " + _BAND + """,
+hashed AS (
+    SELECT ticker, list_reduce(list_transform(range(1, 9), lambda i:
+               CAST(instr('0123456789abcdef', substr(md5('0:' || ticker), i, 1)) - 1 AS BIGINT)),
+               lambda a, b: a * 16 + b) AS h
+    FROM (SELECT DISTINCT ticker FROM band)
+)
+SELECT ticker FROM hashed WHERE h / 4294967296e0 < 0.1e0"""
+
+LISTING_CHANGES = """WITH
+rows AS (SELECT DISTINCT ON (extraction_date, ticker) * FROM ticker_listings ORDER BY extraction_date, ticker),
+snaps AS (
+    SELECT extraction_date, row_number() OVER (ORDER BY extraction_date) AS k
+    FROM (SELECT DISTINCT extraction_date FROM rows)
+),
+t AS (SELECT r.ticker, s.k, r.active, lower(trim(r.name)) AS nm FROM rows r JOIN snaps s USING (extraction_date)),
+j AS (
+    SELECT coalesce(c.k, p.k + 1) AS k, coalesce(c.ticker, p.ticker) AS ticker,
+           p.ticker IS NOT NULL AS p_in, c.ticker IS NOT NULL AS c_in,
+           p.active AS pa, c.active AS ca, p.nm AS pn, c.nm AS cn
+    FROM (SELECT * FROM t WHERE k < (SELECT max(k) FROM snaps)) p
+    FULL OUTER JOIN (SELECT * FROM t WHERE k > 1) c ON c.ticker = p.ticker AND c.k = p.k + 1
+),
+changes AS (
+    SELECT k, ticker, 'added' AS change FROM j WHERE NOT p_in
+    UNION ALL SELECT k, ticker, 'dropped' FROM j WHERE NOT c_in
+    UNION ALL SELECT k, ticker, 'delisted' FROM j WHERE p_in AND c_in AND pa AND NOT ca
+    UNION ALL SELECT k, ticker, 'reactivated' FROM j WHERE p_in AND c_in AND NOT pa AND ca
+    UNION ALL SELECT k, ticker, 'renamed' FROM j WHERE p_in AND c_in AND pn IS DISTINCT FROM cn
+)
+SELECT s.extraction_date AS date, x.ticker, x.change FROM changes x JOIN snaps s ON s.k = x.k"""
+
+LOAD_INDUSTRY_CODES = """
+SELECT TRY_CAST(trim(sic_code) AS INTEGER) AS sic_code, clean_title AS sic_description FROM industry_codes"""
+
+CANDLESTICKS = "WITH " + _BARS + """
+SELECT ticker, date, """ + ", ".join(f"{_round2(c)} AS {c}" for c in ("open", "high", "low", "close")) + """
+FROM bars ORDER BY ticker, date DESC"""
+
+_SMA_MART = _GRID + """,
+sma AS (""" + _SMA_SELECT + """)"""
+
+INDICATOR_LOOKUP = "WITH " + _SMA_MART + """
+SELECT ticker, date, cumulative_20_day_ma, cumulative_50_day_ma FROM sma
+WHERE date BETWEEN (SELECT hi FROM span) - INTERVAL 30 DAY AND (SELECT hi FROM span)
+ORDER BY ticker, date DESC"""
+
+_VOL_SELECT = """
+SELECT ticker, idx, date, cumulative_30_day_returns,
+       CASE WHEN n >= 7 THEN sqrt(ssd7 / n) * sqrt(252e0) END AS annualised_7d_volatility,
+       CASE WHEN n >= 30 THEN sqrt(ssd30 / n) * sqrt(252e0) END AS annualised_30d_volatility
+FROM ssd"""
+
+INDICATOR_PANEL = "WITH RECURSIVE " + _GRID + _EMA_BODY + _MACD_BODY + _RETURNS_BODY + """,
+sma AS (""" + _SMA_SELECT + """),
+vol AS (""" + _VOL_SELECT + """),""" + _DIMENSION + """
+SELECT b.ticker, b.date, d.name, d.sic_description, b.c AS close,
+       s.cumulative_20_day_ma, s.cumulative_50_day_ma, e.ema_12_day, e.ema_26_day,
+       m.macd_line, m.signal_line, v.annualised_30d_volatility
+FROM rbars b
+LEFT JOIN sma s ON s.ticker = b.ticker AND s.date = b.date
+LEFT JOIN ema e ON e.ticker = b.ticker AND e.date = b.date
+LEFT JOIN macd m ON m.ticker = b.ticker AND m.date = b.date
+LEFT JOIN vol v ON v.ticker = b.ticker AND v.date = b.date
+LEFT JOIN dim d ON d.ticker = b.ticker
+ORDER BY b.ticker, b.date DESC"""
+
+INDUSTRY_INDICATORS = "WITH " + _SMA_MART + "," + _DIMENSION + """
+SELECT s.ticker, d.name, s.date, s.cumulative_20_day_ma, s.cumulative_50_day_ma
+FROM sma s JOIN dim d ON d.ticker = s.ticker WHERE d.sic_code IS NOT NULL"""
+
+INDUSTRY_ACTIVITY = "WITH " + _BARS + "," + _DIMENSION + """
+SELECT b.ticker, b.date, """ + ", ".join(f"{_round2('b.' + c)} AS {c}" for c in ("open", "high", "low", "close")) + """,
+       b.volume
+FROM bars b WHERE b.ticker IN (SELECT ticker FROM dim WHERE sic_description IS NOT NULL)"""
+
+INDUSTRY_VOLATILITY = "WITH " + _RETURNS + """,
+vol AS (""" + _VOL_SELECT + """),""" + _DIMENSION + """
+SELECT d.sic_description, v.date, avg(v.annualised_30d_volatility) AS avg_volatility, count(*) AS tickers
+FROM vol v JOIN dim d ON d.ticker = v.ticker
+WHERE v.annualised_30d_volatility IS NOT NULL AND d.sic_description IS NOT NULL
+GROUP BY 1, 2"""
+
+CROSSOVER_SCREEN = "WITH RECURSIVE " + _MACD + "," + _DIMENSION + """
+SELECT m.ticker, d.name, m.macd_line, m.signal_line, m.signal_line_crossover, m.zero_crossover
+FROM macd m LEFT JOIN dim d ON d.ticker = m.ticker
+WHERE m.date = (SELECT hi FROM span)
+  AND (m.signal_line_crossover IS NOT NULL OR m.zero_crossover IS NOT NULL)"""
+
+PEER_VOLATILITY_GAP = "WITH " + _RETURNS + """,
+vol AS (""" + _VOL_SELECT + """),""" + _UNIVERSE + """,
+today AS (
+    SELECT ticker, annualised_30d_volatility AS v FROM vol
+    WHERE date = (SELECT hi FROM span) AND annualised_30d_volatility IS NOT NULL
+),
+edges AS (SELECT DISTINCT ticker, unnest(related_tickers) AS peer FROM related),
+peers AS (
+    SELECT e.ticker, count(t.v) AS peer_count, avg(t.v) AS peer_mean_vol
+    FROM edges e LEFT JOIN today t ON t.ticker = e.peer GROUP BY e.ticker
+)
+SELECT o.ticker, o.v AS own_vol, p.peer_mean_vol, coalesce(p.peer_count, 0) AS peer_count,
+       o.v - p.peer_mean_vol AS gap
+FROM today o JOIN related r ON r.ticker = o.ticker LEFT JOIN peers p ON p.ticker = o.ticker"""
+
+DAILY_SENTIMENT = "WITH " + _VOTES + "\nSELECT * FROM sentiment"
+
+INDUSTRY_SENTIMENT_DAILY = "WITH " + _VOTES + "," + _DIMENSION + """
+SELECT d.sic_description, s.date, sum(s.positive) AS positive, sum(s.negative) AS negative,
+       sum(s.neutral) AS neutral, count(DISTINCT s.ticker) AS tickers
+FROM sentiment s JOIN dim d ON d.ticker = s.ticker
+WHERE d.sic_description IS NOT NULL
+GROUP BY 1, 2"""
+
+NEWS_TICKER_MENTIONS = "WITH " + _ARTICLES + """,
+firsts AS (SELECT id, min(extraction_date) AS first_fetch FROM articles GROUP BY id),
+named AS (
+    SELECT DISTINCT id, upper(t) AS ticker FROM (SELECT id, unnest(tickers) AS t FROM articles) WHERE t IS NOT NULL
+),
+counts AS (
+    SELECT CAST(date_trunc('month', f.first_fetch) AS DATE) AS month, n.ticker, count(*) AS articles
+    FROM named n JOIN firsts f ON f.id = n.id GROUP BY 1, 2
+),
+ranked AS (
+    SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY articles DESC, ticker ASC) AS INTEGER) AS rank,
+           ticker, articles
+    FROM counts
+)
+SELECT * FROM ranked WHERE rank <= 10"""
+
+# Exact distinct counts: the approximate job must lie within 5% of these.
+NEWS_TICKER_REACH_EXACT = """
+SELECT CAST(date_trunc('month', extraction_date) AS DATE) AS month, count(DISTINCT upper(t)) AS exact
+FROM (SELECT extraction_date, unnest(tickers) AS t FROM news_articles) WHERE t IS NOT NULL GROUP BY 1"""
+
+SENTIMENT_RETURN_LINK = "WITH " + _RETURNS + "," + _VOTES + """,
+ext AS (
+    SELECT CAST(unnest(generate_series(
+        least((SELECT lo FROM span), (SELECT min(date) FROM sentiment)),
+        greatest((SELECT hi FROM span), (SELECT max(date) FROM sentiment)) + INTERVAL 14 DAY,
+        INTERVAL 1 DAY)) AS DATE) AS date
+),
+sess AS (SELECT date FROM ext e WHERE """ + _IS_SESSION.format(d="e.date") + """),
+linked AS (
+    SELECT s.ticker, s.date, s.positive - s.negative AS net_sentiment,
+           (SELECT min(x.date) FROM sess x WHERE x.date > s.date) AS next_session
+    FROM sentiment s
+)
+SELECT l.ticker, l.date, l.net_sentiment, l.next_session, r.daily_return AS next_return
+FROM linked l JOIN returns r ON r.ticker = l.ticker AND r.date = l.next_session
+WHERE r.daily_return IS NOT NULL"""
+
+# Exact per-group values sorted, for checking the approximate quantiles by rank.
+RETURN_QUANTILE_GROUPS = "WITH " + _RETURNS + "," + _DIMENSION + """
+SELECT d.sic_description, CAST(date_trunc('month', r.date) AS DATE) AS month,
+       list(r.daily_return ORDER BY r.daily_return) AS sorted_returns
+FROM returns r JOIN dim d ON d.ticker = r.ticker
+WHERE r.daily_return IS NOT NULL AND d.sic_description IS NOT NULL
+GROUP BY 1, 2"""
+
+SECTOR_CORRELATION = "WITH " + _RETURNS + "," + _DIMENSION + """,
+means AS (
+    SELECT d.sic_description AS s, r.date, avg(r.daily_return) AS r
+    FROM returns r JOIN dim d ON d.ticker = r.ticker
+    WHERE r.daily_return IS NOT NULL AND d.sic_description IS NOT NULL
+    GROUP BY 1, 2
+)
+SELECT a.s AS industry_a, b.s AS industry_b, count(*) AS sessions,
+       CASE WHEN count(*) >= 2 AND var_pop(a.r) > 0 AND var_pop(b.r) > 0 THEN corr(a.r, b.r) END AS correlation
+FROM means a JOIN means b ON a.date = b.date AND a.s < b.s
+GROUP BY 1, 2"""
+
+_STANDARD = _BARS + """,
+kept AS (
+    SELECT ticker, date, c, CAST(round(c * 100) AS BIGINT) AS k,
+           row_number() OVER (PARTITION BY ticker ORDER BY date) AS j
+    FROM rbars WHERE c IS NOT NULL
+),
+sseeds AS (
+    SELECT ticker,
+           sum(k) FILTER (WHERE j <= 12) / 1200e0 AS s12, count(*) FILTER (WHERE j <= 12) AS n12,
+           sum(k) FILTER (WHERE j <= 26) / 2600e0 AS s26, count(*) FILTER (WHERE j <= 26) AS n26
+    FROM kept GROUP BY ticker
+),
+q12(ticker, j, e) AS (
+    SELECT g.ticker, g.j, s.s12 FROM kept g JOIN sseeds s ON s.ticker = g.ticker WHERE g.j = 12
+    UNION ALL
+    SELECT g.ticker, g.j, g.c * (2e0 / 13e0) + r.e * (1e0 - 2e0 / 13e0)
+    FROM q12 r JOIN kept g ON g.ticker = r.ticker AND g.j = r.j + 1
+),
+q26(ticker, j, e) AS (
+    SELECT g.ticker, g.j, s.s26 FROM kept g JOIN sseeds s ON s.ticker = g.ticker WHERE g.j = 26
+    UNION ALL
+    SELECT g.ticker, g.j, g.c * (2e0 / 27e0) + r.e * (1e0 - 2e0 / 27e0)
+    FROM q26 r JOIN kept g ON g.ticker = r.ticker AND g.j = r.j + 1
+),
+std AS (
+    SELECT g.ticker, g.date, g.j, a.e AS ema_12_day, b.e AS ema_26_day
+    FROM kept g LEFT JOIN q12 a ON a.ticker = g.ticker AND a.j = g.j
+    LEFT JOIN q26 b ON b.ticker = g.ticker AND b.j = g.j
+)"""
+
+EMA_STANDARD = "WITH RECURSIVE " + _STANDARD + "\nSELECT ticker, date, ema_12_day, ema_26_day FROM std"
+
+MACD_STANDARD = "WITH RECURSIVE " + _STANDARD + """,
+ml AS (
+    SELECT ticker, date, ema_12_day - ema_26_day AS m, row_number() OVER (PARTITION BY ticker ORDER BY date) AS q
+    FROM std WHERE ema_12_day IS NOT NULL AND ema_26_day IS NOT NULL
+),
+mseed AS (SELECT ticker, list_reduce(list(m ORDER BY q), lambda a, b: a + b) / 9e0 AS s FROM ml WHERE q <= 9 GROUP BY ticker),
+sig(ticker, q, s) AS (
+    SELECT l.ticker, l.q, z.s FROM ml l JOIN mseed z ON z.ticker = l.ticker WHERE l.q = 9
+    UNION ALL
+    SELECT l.ticker, l.q, l.m * 0.2e0 + r.s * 0.8e0 FROM sig r JOIN ml l ON l.ticker = r.ticker AND l.q = r.q + 1
+),
+lab AS (
+    SELECT l.ticker, l.date, l.m AS macd_line, g.s AS signal_line,
+           lag(l.m) OVER (PARTITION BY l.ticker ORDER BY l.q) AS mp,
+           lag(g.s) OVER (PARTITION BY l.ticker ORDER BY l.q) AS sp
+    FROM ml l LEFT JOIN sig g ON g.ticker = l.ticker AND g.q = l.q
+)
+SELECT ticker, date, macd_line, signal_line,
+       CASE WHEN macd_line >= signal_line AND mp < sp THEN 'bullish_signal_cross'
+            WHEN macd_line <= signal_line AND mp > sp THEN 'bearish_signal_cross' END AS signal_line_crossover,
+       CASE WHEN macd_line >= 0 AND mp < 0 THEN 'bullish_zero_cross'
+            WHEN macd_line <= 0 AND mp > 0 THEN 'bearish_zero_cross' END AS zero_crossover
+FROM lab"""
+
+RSI = "WITH RECURSIVE " + _BARS + """,
+kept AS (
+    SELECT ticker, date, c, row_number() OVER (PARTITION BY ticker ORDER BY date) AS j,
+           c - lag(c) OVER (PARTITION BY ticker ORDER BY date) AS d
+    FROM rbars WHERE c IS NOT NULL
+),
+moves AS (SELECT *, greatest(d, 0e0) AS gain, greatest(-d, 0e0) AS loss FROM kept),
+rseed AS (
+    SELECT ticker, list_reduce(list(gain ORDER BY j), lambda a, b: a + b) / 14e0 AS ag,
+           list_reduce(list(loss ORDER BY j), lambda a, b: a + b) / 14e0 AS al
+    FROM moves WHERE j BETWEEN 2 AND 15 GROUP BY ticker HAVING count(*) = 14
+),
+w(ticker, j, ag, al) AS (
+    SELECT m.ticker, m.j, s.ag, s.al FROM moves m JOIN rseed s ON s.ticker = m.ticker WHERE m.j = 15
+    UNION ALL
+    SELECT m.ticker, m.j, (w.ag * 13e0 + m.gain) / 14e0, (w.al * 13e0 + m.loss) / 14e0
+    FROM w JOIN moves m ON m.ticker = w.ticker AND m.j = w.j + 1
+)
+SELECT m.ticker, m.date, CASE WHEN w.ag + w.al <> 0 THEN 100e0 * w.ag / (w.ag + w.al) END AS rsi
+FROM moves m LEFT JOIN w ON w.ticker = m.ticker AND w.j = m.j"""

@@ -32,6 +32,8 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 def _norm(value):
     if value is None:
         return None
+    if hasattr(value, "asDict"):
+        return {k: _norm(v) for k, v in sorted(value.asDict(recursive=False).items())}
     if isinstance(value, float) and math.isnan(value):
         return None
     if hasattr(value, "tolist") and not isinstance(value, (str, bytes)):
@@ -52,8 +54,6 @@ def _norm(value):
         return value
     if hasattr(value, "item"):
         return value.item()
-    if hasattr(value, "asDict"):
-        return _norm(value.asDict(recursive=True))
     return value
 
 

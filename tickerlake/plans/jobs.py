@@ -309,8 +309,12 @@ def listing_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_industry_codes(spark: SparkSession, root: str) -> DataFrame:
-    """The industry lookup with integer codes."""
-    return warehouse.industry_codes(read_input(spark, root, "industry_codes"))
+    """Replace the industry-code table with the lookup file's integer codes."""
+    from tickerlake import schemas
+
+    store = _store(spark, "industry-codes")
+    store.replace(warehouse.industry_codes(read_input(spark, root, "industry_codes")), "sic_description")
+    return store.read("sic_description", schemas.SIC_DESCRIPTION)
 
 
 # ------------------------------------------------------------------- serving
@@ -442,3 +446,339 @@ def sector_correlation(spark: SparkSession, root: str, ds: dt.date | None = None
     """Correlation of daily mean returns between every pair of industries."""
     returns = vol_ops.daily_returns(market(spark, root).grid)
     return analytics.sector_correlation(returns, dimension(spark, root, ds))
+
+
+# ------------------------------------------------------------ tables and runs
+
+
+def _store(spark: SparkSession, prefix: str):
+    from tickerlake.plans.store import Store
+
+    return Store.fresh(spark, prefix)
+
+
+def _last_request_date(spark: SparkSession, root: str) -> dt.date:
+    return read_input(spark, root, "bar_pages").agg(F.max("request_date")).first()[0]
+
+
+def accepted_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw bar-page fetch with its acceptance verdict and reason."""
+    from tickerlake.sources.pages import accepted_pages as verdicts
+
+    return verdicts(read_input(spark, root, "bar_pages")).select(
+        "fetch_id", "request_date", "page_token", "accepted", "reason", "status", "result_count"
+    )
+
+
+def load_daily_bars(
+    spark: SparkSession, root: str, ds: dt.date | None = None, continue_on_quarantine: bool = True
+) -> DataFrame:
+    """Bronze bars of one request date of bar pages (default: the latest).
+
+    This ready-to-run job records quarantined records and continues; the
+    pipeline function fails on them unless told to continue."""
+    from tickerlake.plans import pipelines
+
+    ds = ds or _last_request_date(spark, root)
+    store = _store(spark, "daily-bars")
+    return pipelines.load_daily_bars(store, read_input(spark, root, "bar_pages"), ds, continue_on_quarantine)
+
+
+def daily_price_run(
+    spark: SparkSession, root: str, ds: dt.date | None = None, continue_on_quarantine: bool = True
+) -> DataFrame:
+    """The trading-day job for ``ds`` (default: the latest request date)."""
+    from tickerlake.plans import pipelines
+
+    ds = ds or _last_request_date(spark, root)
+    store = _store(spark, "price-day")
+    return pipelines.load_price_day(
+        store, read_input(spark, root, "bar_pages"), read_bar_history(spark, root), holidays(spark, root), ds,
+        continue_on_quarantine,
+    )
+
+
+def load_bar_history(spark: SparkSession, root: str) -> DataFrame:
+    """Load the whole bar history into the date-partitioned bronze table."""
+    from tickerlake import schemas
+    from tickerlake.plans.pipelines import BRONZE_PRICES
+
+    store = _store(spark, "bar-history")
+    store.overwrite_partitions(bronze_bars(read_bar_history(spark, root)), BRONZE_PRICES)
+    return store.read(BRONZE_PRICES, schemas.DAILY_STOCK_PRICES).select(*schemas.DAILY_STOCK_PRICES.fieldNames())
+
+
+def publish_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Audit every day of the history and publish only passing days."""
+    from tickerlake.plans import pipelines
+
+    store = _store(spark, "publish-history")
+    return pipelines.publish_price_history(store, bronze_bars(read_bar_history(spark, root)))
+
+
+def _last_news_date(spark: SparkSession, root: str) -> dt.date:
+    return read_input(spark, root, "news_articles").agg(F.max("extraction_date")).first()[0]
+
+
+def load_news_day(spark: SparkSession, root: str, ds: dt.date | None = None) -> DataFrame:
+    """Ingest and flatten one fetch day of news (default: the latest)."""
+    from tickerlake.plans import pipelines
+
+    ds = ds or _last_news_date(spark, root)
+    return pipelines.load_news_day(_store(spark, "news-day"), read_input(spark, root, "news_articles"), ds)
+
+
+def ingest_news(spark: SparkSession, root: str, ds: dt.date | None = None) -> DataFrame:
+    """One fetch day of articles into the bronze news table."""
+    from tickerlake import schemas
+    from tickerlake.sources import ingest
+
+    ds = ds or _last_news_date(spark, root)
+    store = _store(spark, "ingest-news")
+    rows, rejects = ingest.ingest_news(read_input(spark, root, "news_articles"), ds)
+    store.overwrite_partitions(rejects, "rejected_news", "extraction_date")
+    store.overwrite_partitions(rows, "daily_news", "extraction_date")
+    return store.read_partition("daily_news", ds, schemas.DAILY_NEWS, "extraction_date")
+
+
+def _replace_checked(store, rows: DataFrame, rejects: DataFrame, table: str, schema) -> DataFrame:
+    from tickerlake.sources.ingest import IncompleteLoad
+
+    if rejects.limit(1).count() > 0:
+        store.replace(rejects, f"rejected_{table}")
+        raise IncompleteLoad(f"{table}: rows lack required fields; the table was not replaced")
+    store.replace(rows, table)
+    return store.read(table, schema)
+
+
+def ingest_tickers(spark: SparkSession, root: str, ds: dt.date | None = None) -> DataFrame:
+    """One listings snapshot (default: the newest) into the bronze ticker table.
+
+    Fails, keeping the existing table, when no row has ``extraction_date = ds``."""
+    from tickerlake import schemas
+    from tickerlake.sources import ingest
+
+    ds = ds or latest_listing_date(spark, root)
+    rows, rejects = ingest.ingest_tickers(read_input(spark, root, "ticker_listings"), ds)
+    if rows.limit(1).count() == 0 and rejects.limit(1).count() == 0:
+        raise ingest.IncompleteLoad(f"no listings with extraction_date {ds}")
+    store = _store(spark, "tickers")
+    if rejects.limit(1).count() > 0:
+        store.replace(rejects, "rejected_all_tickers")
+    store.replace(rows, "all_tickers")
+    return store.read("all_tickers", schemas.ALL_TICKERS)
+
+
+def ingest_ticker_types(spark: SparkSession, root: str, ds: dt.date | None = None) -> DataFrame:
+    """The security-type lookup, stamped with ``ds`` (default: newest listings date)."""
+    from tickerlake import schemas
+    from tickerlake.sources import ingest
+
+    ds = ds or latest_listing_date(spark, root)
+    rows, rejects = ingest.ingest_ticker_types(read_input(spark, root, "ticker_types"), ds)
+    store = _store(spark, "ticker-types")
+    if rejects.limit(1).count() > 0:
+        store.replace(rejects, "rejected_all_ticker_types")
+    store.replace(rows, "all_ticker_types")
+    return store.read("all_ticker_types", schemas.ALL_TICKER_TYPES)
+
+
+def _loaded_universe(spark: SparkSession, root: str, ds: dt.date, store) -> DataFrame:
+    """Load the listings snapshot first, then read the universe from it."""
+    from tickerlake import schemas
+    from tickerlake.sources import ingest
+
+    listings = read_input(spark, root, "ticker_listings")
+    snap = warehouse.latest_snapshot_date(listings, ds)
+    rows, _ = ingest.ingest_tickers(listings, snap)
+    store.replace(rows, "all_tickers")
+    return warehouse.listed_universe(store.read("all_tickers", schemas.ALL_TICKERS))
+
+
+def ingest_overview(spark: SparkSession, root: str, ds: dt.date | None = None) -> DataFrame:
+    """Company profiles of the listed universe into the bronze overview table."""
+    from tickerlake import schemas
+    from tickerlake.sources import ingest
+
+    ds = ds or latest_listing_date(spark, root)
+    store = _store(spark, "overview")
+    universe = _loaded_universe(spark, root, ds, store)
+    rows, rejects = ingest.ingest_overview(read_input(spark, root, "company_profiles"), universe, ds)
+    return _replace_checked(store, rows, rejects, "overview", schemas.OVERVIEW)
+
+
+def ingest_related(spark: SparkSession, root: str, ds: dt.date | None = None) -> DataFrame:
+    """Peer lists of the listed universe into the bronze related-tickers table."""
+    from tickerlake import schemas
+    from tickerlake.sources import ingest
+
+    ds = ds or latest_listing_date(spark, root)
+    store = _store(spark, "related")
+    universe = _loaded_universe(spark, root, ds, store)
+    rows = ingest.ingest_related(read_input(spark, root, "peer_lists"), universe, ds)
+    store.replace(rows, "related_tickers")
+    return store.read("related_tickers", schemas.RELATED_TICKERS)
+
+
+def refresh_dimensions(spark: SparkSession, root: str, ds: dt.date | None = None) -> DataFrame:
+    """Reload the lookups and snapshot both dimensions for ``ds``."""
+    from tickerlake.plans import pipelines
+
+    ds = ds or latest_listing_date(spark, root)
+    return pipelines.refresh_dimensions(
+        _store(spark, "dimensions"),
+        read_input(spark, root, "ticker_listings"), read_input(spark, root, "ticker_types"),
+        read_input(spark, root, "company_profiles"), read_input(spark, root, "peer_lists"),
+        read_input(spark, root, "industry_codes"), ds,
+    )
+
+
+def backfill_indicators(
+    spark: SparkSession, root: str, start: dt.date | None = None, end: dt.date | None = None
+) -> DataFrame:
+    """EMA, MACD and volatility for a range of sessions in one pass
+    (default: the 91 days up to the last bar date)."""
+    from tickerlake.plans import pipelines
+
+    m = market(spark, root)
+    end = end or m.span[1]
+    start = start or end - dt.timedelta(days=91)
+    return pipelines.backfill_indicators(_store(spark, "backfill"), m, start, end)
+
+
+def _day_bars(spark: SparkSession, root: str):
+    def read(day: dt.date) -> DataFrame:
+        from tickerlake.operators.bars import daily_bars
+
+        return daily_bars(bronze_bars(read_bar_history(spark, root, day, day)))
+
+    return read
+
+
+def resume_indicator_marts(
+    spark: SparkSession, root: str, p: dt.date | None = None, end: dt.date | None = None, sessions: int = 5
+) -> DataFrame:
+    """Resume the four marts from stored state at ``p`` through ``end``.
+
+    Defaults: ``end`` is the last bar date and ``p`` the session
+    ``sessions`` sessions earlier; the state at ``p`` is first stored from
+    the history forms, as a stopped daily run would have left it."""
+    from tickerlake.plans import pipelines
+
+    m = market(spark, root)
+    end = end or m.span[1]
+    hol = holidays(spark, root)
+    if p is None:
+        recent = cal.trading_calendar(hol, end - dt.timedelta(days=10 * sessions + 10), end)
+        dates = [r["date"] for r in recent.orderBy(F.col("date").desc()).collect()]
+        p = dates[sessions]
+    store = _store(spark, "resume")
+    pipelines.seed_marts(store, m, p)
+    return pipelines.resume_indicator_marts(store, _day_bars(spark, root), hol, p, end)
+
+
+def _step(spark: SparkSession, root: str, ds: dt.date | None, table: str, schema, advance) -> DataFrame:
+    from tickerlake.plans import pipelines
+
+    m = market(spark, root)
+    ds = ds or m.span[1]
+    hol = holidays(spark, root)
+    p = pipelines.previous_session(hol, ds)
+    store = _store(spark, f"{table}-step")
+    history = pipelines.history_marts(m)
+    tables = [table] if table != pipelines.MACD_TABLE else [pipelines.EMA_TABLE, table]
+    for t in tables:
+        store.overwrite_partitions(history[t].where(F.col("date") == F.lit(p)), t)
+    pipelines.require_state(store, table, p)
+    day = _day_bars(spark, root)
+    advance(store, day, ds, p)
+    return store.read_partition(table, ds, schema)
+
+
+def sma_step(spark: SparkSession, root: str, ds: dt.date | None = None) -> DataFrame:
+    """Advance the SMA mart one session from the previous session's rows."""
+    from tickerlake import schemas
+    from tickerlake.operators import incremental
+    from tickerlake.plans.pipelines import SMA_TABLE
+
+    def advance(store, day, ds, p):
+        prev = store.read_partition(SMA_TABLE, p, schemas.SMA_MART)
+        store.overwrite_partitions(incremental.sma_step(day(ds), prev, ds), SMA_TABLE)
+
+    return _step(spark, root, ds, SMA_TABLE, schemas.SMA_MART, advance)
+
+
+def ema_step(spark: SparkSession, root: str, ds: dt.date | None = None) -> DataFrame:
+    """Advance the EMA mart one session from the previous session's state."""
+    from tickerlake import schemas
+    from tickerlake.operators import incremental
+    from tickerlake.plans.pipelines import EMA_TABLE
+
+    def advance(store, day, ds, p):
+        prev = store.read_partition(EMA_TABLE, p, schemas.EMA_MART)
+        store.overwrite_partitions(incremental.ema_step(day(ds), prev, ds), EMA_TABLE)
+
+    return _step(spark, root, ds, EMA_TABLE, schemas.EMA_MART, advance)
+
+
+def latest_macd_session(spark: SparkSession, root: str) -> dt.date | None:
+    """The latest session on which any ticker has a MACD value."""
+    ready = macd_ops.macd_ready(_ema_mart(spark, root)).where("ready")
+    return ready.agg(F.max("date")).first()[0]
+
+
+def macd_step(spark: SparkSession, root: str, ds: dt.date | None = None) -> DataFrame:
+    """Advance the MACD mart one session, after the EMA step for that day.
+
+    ``ds`` defaults to the latest session that has MACD values: in reference
+    mode a missing close ends a ticker's EMA for good, so recent sessions
+    can hold none."""
+    from tickerlake import schemas
+    from tickerlake.operators import incremental
+    from tickerlake.operators.macd import macd_ready as ready
+    from tickerlake.plans.pipelines import EMA_TABLE, MACD_TABLE
+
+    def advance(store, day, ds, p):
+        prev_ema = store.read_partition(EMA_TABLE, p, schemas.EMA_MART)
+        store.overwrite_partitions(incremental.ema_step(day(ds), prev_ema, ds), EMA_TABLE)
+        ema_today = store.read_partition(EMA_TABLE, ds, schemas.EMA_MART)
+        if ready(ema_today).where("ready").count() > 0:
+            prev = store.read_partition(MACD_TABLE, p, schemas.MACD_MART)
+            store.overwrite_partitions(incremental.macd_step(ema_today, prev, ds), MACD_TABLE)
+
+    return _step(spark, root, ds or latest_macd_session(spark, root), MACD_TABLE, schemas.MACD_MART, advance)
+
+
+def volatility_step(spark: SparkSession, root: str, ds: dt.date | None = None) -> DataFrame:
+    """Advance the volatility mart one session."""
+    from tickerlake import schemas
+    from tickerlake.operators import incremental
+    from tickerlake.plans.pipelines import VOL_TABLE
+
+    def advance(store, day, ds, p):
+        prev = store.read_partition(VOL_TABLE, p, schemas.VOLATILITY_MART)
+        store.overwrite_partitions(incremental.volatility_step(day(ds), day(p), prev, ds), VOL_TABLE)
+
+    return _step(spark, root, ds, VOL_TABLE, schemas.VOLATILITY_MART, advance)
+
+
+def _vendor_load(spark: SparkSession, root: str, kind: str, since: dt.date | None) -> DataFrame:
+    from tickerlake import schemas
+    from tickerlake.sources.vendor import vendor_series
+
+    store = _store(spark, f"vendor-{kind}")
+    table = f"historical_{kind}"
+    rows = vendor_series(read_input(spark, root, "vendor_indicators"), kind, since)
+    store.append_new(rows, table, ["ticker", "date"], schemas.vendor_series(kind))
+    loaded = store.read(table, schemas.vendor_series(kind))
+    return loaded if since is None else loaded.where(F.col("date") >= F.lit(since))
+
+
+def load_vendor_sma(spark: SparkSession, root: str, since: dt.date | None = None) -> DataFrame:
+    """The vendor's SMA series since ``since`` (default: all) into the historical table."""
+    return _vendor_load(spark, root, "sma", since)
+
+
+def load_vendor_ema(spark: SparkSession, root: str, since: dt.date | None = None) -> DataFrame:
+    """The vendor's EMA series since ``since`` (default: all) into the historical table."""
+    return _vendor_load(spark, root, "ema", since)

@@ -711,3 +711,185 @@ w(ticker, j, ag, al) AS (
 )
 SELECT m.ticker, m.date, CASE WHEN w.ag + w.al <> 0 THEN 100e0 * w.ag / (w.ag + w.al) END AS rsi
 FROM moves m LEFT JOIN w ON w.ticker = m.ticker AND w.j = m.j"""
+
+# ------------------------------------------------------- loads and pipelines
+
+_PAGES = """
+verdict AS (
+    SELECT *, CASE WHEN http_status IS DISTINCT FROM 200 THEN 'http_status'
+                   WHEN NOT ok THEN 'unparseable'
+                   WHEN status IS DISTINCT FROM 'OK' THEN 'status'
+                   WHEN NOT (coalesce(rc, 0) > 0 AND result_count > 0) THEN 'empty' END AS reason
+    FROM (
+        SELECT *, json_valid(body) AS ok,
+               CASE WHEN json_valid(body) THEN json_extract_string(body, '$.status') END AS status,
+               CASE WHEN json_valid(body) THEN TRY_CAST(json_extract_string(body, '$.resultsCount') AS BIGINT) END AS rc,
+               CAST(CASE WHEN json_valid(body)
+                         THEN coalesce(json_array_length(json_extract(body, '$.results')), 0) ELSE 0 END AS INTEGER)
+                   AS result_count
+        FROM bar_pages
+    )
+)"""
+
+ACCEPTED_PAGES = "WITH " + _PAGES + """
+SELECT fetch_id, request_date, page_token, reason IS NULL AS accepted, reason, status, result_count FROM verdict"""
+
+_DAY_BARS = _PAGES + """,
+latest AS (
+    SELECT DISTINCT ON (request_date, page_token) * FROM verdict
+    WHERE reason IS NULL AND request_date = (SELECT max(request_date) FROM bar_pages)
+    ORDER BY request_date, page_token, fetched_at DESC, fetch_id DESC
+),
+recs AS (SELECT unnest(CAST(json_extract(body, '$.results') AS JSON[])) AS r FROM latest),
+fields AS (
+    SELECT json_extract_string(r, '$.T') AS ticker,
+           TRY_CAST(json_extract_string(r, '$.v') AS DOUBLE) AS volume,
+           TRY_CAST(json_extract_string(r, '$.o') AS DOUBLE) AS open,
+           TRY_CAST(json_extract_string(r, '$.c') AS DOUBLE) AS close,
+           TRY_CAST(json_extract_string(r, '$.h') AS DOUBLE) AS high,
+           TRY_CAST(json_extract_string(r, '$.l') AS DOUBLE) AS low,
+           TRY_CAST(json_extract_string(r, '$.t') AS BIGINT) AS t,
+           TRY_CAST(json_extract_string(r, '$.n') AS INTEGER) AS transactions
+    FROM recs
+),
+day_bars AS (
+    SELECT ticker, volume, open, close, high, low,
+           CAST(DATE '1970-01-01' + CAST(t // 86400000 AS INTEGER) AS DATE) AS date, transactions
+    FROM fields
+    WHERE ticker IS NOT NULL AND volume IS NOT NULL AND open IS NOT NULL AND close IS NOT NULL
+      AND high IS NOT NULL AND low IS NOT NULL AND t IS NOT NULL
+      AND CAST(DATE '1970-01-01' + CAST(t // 86400000 AS INTEGER) AS DATE) = (SELECT max(request_date) FROM bar_pages)
+)"""
+
+LOAD_DAILY_BARS = "WITH " + _DAY_BARS + "\nSELECT * FROM day_bars"
+
+DAILY_PRICE_RUN = "WITH " + _DAY_BARS + """
+SELECT ticker,
+       MAP {'open': """ + _round2("open") + """, 'close': """ + _round2("close") + """,
+            'low': """ + _round2("low") + """, 'high': """ + _round2("high") + """,
+            'volume': volume, 'transactions': CAST(transactions AS DOUBLE)} AS aggregates,
+       date
+FROM day_bars"""
+
+LOAD_BAR_HISTORY = "WITH " + _BRONZE + "\nSELECT * FROM bronze"
+
+PUBLISH_PRICE_HISTORY = "WITH " + _BRONZE + """,
+stats AS (
+    SELECT date, count(*) AS n, count(DISTINCT ticker) AS t,
+           count(*) FILTER (WHERE """ + " OR ".join(f"{_round2(p)} < 0" for p in ("open", "close", "low", "high")) + """) AS neg,
+           count(*) FILTER (WHERE open IS NULL OR close IS NULL OR low IS NULL OR high IS NULL) AS miss
+    FROM bronze GROUP BY date
+),
+passing AS (SELECT date FROM stats WHERE n > 0 AND n = t AND neg = 0 AND miss = 0)
+SELECT ticker,
+       MAP {'open': """ + _round2("open") + """, 'close': """ + _round2("close") + """,
+            'low': """ + _round2("low") + """, 'high': """ + _round2("high") + """,
+            'volume': volume, 'transactions': CAST(transactions AS DOUBLE)} AS aggregates,
+       date
+FROM bronze WHERE date IN (SELECT date FROM passing)"""
+
+_NEWS_DAY = """
+newsday AS (SELECT max(extraction_date) AS ds FROM news_articles),
+dayrows AS (
+    SELECT DISTINCT ON (id) n.* FROM news_articles n, newsday
+    WHERE n.extraction_date = newsday.ds ORDER BY id
+)"""
+
+INGEST_NEWS = "WITH " + _NEWS_DAY + """
+SELECT id, title, article_url, tickers, description, keywords, insights, published_utc, extraction_date
+FROM dayrows WHERE id IS NOT NULL AND published_utc IS NOT NULL"""
+
+LOAD_NEWS_DAY = "WITH " + _NEWS_DAY + """,
+kept AS (SELECT * FROM dayrows WHERE id IS NOT NULL AND published_utc IS NOT NULL),
+x AS (
+    SELECT k.*, unnest(CASE WHEN insights IS NULL OR len(insights) = 0
+                            THEN [NULL::""" + _INSIGHT_TYPE + """] ELSE insights END) AS i
+    FROM kept k
+)
+SELECT id, title, article_url, description, keywords, tickers, i.ticker AS ticker, i.sentiment AS sentiment,
+       i.sentiment_reasoning AS sentiment_reasoning,
+       try_cast(nullif(trim(published_utc), '') AS TIMESTAMPTZ) AS published_utc, extraction_date AS date
+FROM x"""
+
+INGEST_TICKERS = """WITH snapdate AS (SELECT max(extraction_date) AS ds FROM ticker_listings)
+SELECT ticker, name, market, locale, primary_exchange, type, active, extraction_date
+FROM ticker_listings, snapdate
+WHERE extraction_date = snapdate.ds
+  AND ticker IS NOT NULL AND market IS NOT NULL AND locale IS NOT NULL AND active IS NOT NULL"""
+
+INGEST_TICKER_TYPES = """WITH snapdate AS (SELECT max(extraction_date) AS ds FROM ticker_listings)
+SELECT code, description, locale, asset_class, snapdate.ds AS extraction_date
+FROM ticker_types, snapdate WHERE code IS NOT NULL"""
+
+INGEST_OVERVIEW = "WITH " + _UNIVERSE + """
+SELECT ticker, name, description, sic_code, sic_description, market_cap, total_employees, snapdate.ds AS extraction_date
+FROM (
+    SELECT DISTINCT ON (ticker) * FROM company_profiles
+    WHERE ticker IN (SELECT ticker FROM universe) ORDER BY ticker, extraction_date DESC
+) CROSS JOIN snapdate"""
+
+INGEST_RELATED = "WITH " + _UNIVERSE + """
+SELECT ticker, related_tickers, date AS extraction_date FROM related"""
+
+REFRESH_DIMENSIONS = TICKER_DIMENSION
+
+_VENDOR = """
+v AS (
+    SELECT DISTINCT ticker, indicator, window_size, timestamp, value FROM vendor_indicators
+    WHERE indicator = '{kind}'
+),
+vd AS (
+    SELECT ticker, window_size, value,
+           CAST(DATE '1970-01-01' + CAST(timestamp // 86400000 AS INTEGER) AS DATE) AS date
+    FROM v
+)
+SELECT ticker,
+       max(value) FILTER (WHERE window_size = 12) AS "12_day_{kind}",
+       max(value) FILTER (WHERE window_size = 26) AS "26_day_{kind}",
+       max(value) FILTER (WHERE window_size = 50) AS "50_day_{kind}",
+       date
+FROM vd GROUP BY ticker, date"""
+
+LOAD_VENDOR_SMA = "WITH " + _VENDOR.format(kind="sma")
+LOAD_VENDOR_EMA = "WITH " + _VENDOR.format(kind="ema")
+
+SMA_STEP = "WITH " + _SMA_MART + """
+SELECT * FROM sma WHERE date = (SELECT hi FROM span)"""
+
+EMA_STEP = "WITH RECURSIVE " + _EMA + """
+SELECT ticker, cumulative_27_day_close_price, ema_12_day, ema_26_day, date FROM ema
+WHERE date = (SELECT hi FROM span)"""
+
+MACD_STEP = "WITH RECURSIVE " + _MACD + """
+SELECT ticker, cumulative_9_day_macd, macd_line, signal_line, signal_line_crossover, zero_crossover, date
+FROM macd WHERE date = (SELECT max(date) FROM macd)"""
+
+VOLATILITY_STEP = "WITH " + _RETURNS + ",\nvol AS (" + _VOL_SELECT + """)
+SELECT ticker, cumulative_30_day_returns, annualised_7d_volatility, annualised_30d_volatility, date
+FROM vol WHERE date = (SELECT hi FROM span)"""
+
+BACKFILL_INDICATORS = "WITH RECURSIVE " + _GRID + _EMA_BODY + _MACD_BODY + _RETURNS_BODY + """,
+vol AS (""" + _VOL_SELECT + """),
+lo AS (SELECT hi - INTERVAL 91 DAY AS start, hi FROM span),
+e AS (SELECT * FROM ema WHERE date BETWEEN (SELECT start FROM lo) AND (SELECT hi FROM lo)),
+m AS (SELECT * FROM macd WHERE date BETWEEN (SELECT start FROM lo) AND (SELECT hi FROM lo)),
+v AS (SELECT * FROM vol WHERE date BETWEEN (SELECT start FROM lo) AND (SELECT hi FROM lo))
+SELECT coalesce(e.ticker, m.ticker, v.ticker) AS ticker, coalesce(e.date, m.date, v.date) AS date,
+       e.ema_12_day, e.ema_26_day, m.macd_line, m.signal_line, m.signal_line_crossover, m.zero_crossover,
+       v.annualised_7d_volatility, v.annualised_30d_volatility
+FROM e FULL OUTER JOIN m ON m.ticker = e.ticker AND m.date = e.date
+FULL OUTER JOIN v ON v.ticker = coalesce(e.ticker, m.ticker) AND v.date = coalesce(e.date, m.date)"""
+
+RESUME_INDICATOR_MARTS = "WITH RECURSIVE " + _GRID + _EMA_BODY + _MACD_BODY + _RETURNS_BODY + """,
+sma AS (""" + _SMA_SELECT + """),
+vol AS (""" + _VOL_SELECT + """),
+pday AS (SELECT date AS p FROM sessions ORDER BY date DESC LIMIT 1 OFFSET 5),
+s AS (SELECT * FROM sma WHERE date > (SELECT p FROM pday)),
+e AS (SELECT * FROM ema WHERE date > (SELECT p FROM pday)),
+m AS (SELECT * FROM macd WHERE date > (SELECT p FROM pday)),
+v AS (SELECT * FROM vol WHERE date > (SELECT p FROM pday))
+SELECT coalesce(s.ticker, e.ticker, m.ticker, v.ticker) AS ticker, coalesce(s.date, e.date, m.date, v.date) AS date,
+       s.cumulative_20_day_ma, e.ema_12_day, m.macd_line, v.annualised_30d_volatility
+FROM s FULL OUTER JOIN e ON e.ticker = s.ticker AND e.date = s.date
+FULL OUTER JOIN m ON m.ticker = coalesce(s.ticker, e.ticker) AND m.date = coalesce(s.date, e.date)
+FULL OUTER JOIN v ON v.ticker = coalesce(s.ticker, e.ticker, m.ticker) AND v.date = coalesce(s.date, e.date, m.date)"""

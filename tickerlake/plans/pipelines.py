@@ -120,15 +120,20 @@ def seed_marts(store: Store, market: Market, p: dt.date) -> None:
         store.overwrite_partitions(rows.where(F.col("date") == F.lit(p)), table)
 
 
-def advance_marts(store: Store, bars_today: DataFrame, bars_prev: DataFrame, ds: dt.date, p: dt.date) -> None:
+def advance_marts(
+    store: Store, bars_today: DataFrame, bars_prev: DataFrame, ds: dt.date, p: dt.date, check: bool = True
+) -> None:
     """Run the four daily steps for ``ds`` from the stored state of ``p``.
 
-    MACD runs after EMA and writes nothing when no ticker has a value.
+    MACD runs after EMA; on a day without any MACD value its step yields no
+    rows, and an empty dynamic overwrite writes nothing. ``check=False``
+    skips the state checks when the caller has just written ``p`` itself.
     """
-    require_state(store, SMA_TABLE, p)
-    require_state(store, EMA_TABLE, p)
-    require_state(store, VOL_TABLE, p)
-    _macd_state_ok(store, p)
+    if check:
+        require_state(store, SMA_TABLE, p)
+        require_state(store, EMA_TABLE, p)
+        require_state(store, VOL_TABLE, p)
+        _macd_state_ok(store, p)
 
     def read(table: str) -> DataFrame:
         return store.read_partition(table, p, MARTS[table])
@@ -139,8 +144,7 @@ def advance_marts(store: Store, bars_today: DataFrame, bars_prev: DataFrame, ds:
         incremental.volatility_step(bars_today, bars_prev, read(VOL_TABLE), ds), VOL_TABLE
     )
     ema_today = store.read_partition(EMA_TABLE, ds, schemas.EMA_MART)
-    if macd_ready(ema_today).where("ready").count() > 0:
-        store.overwrite_partitions(incremental.macd_step(ema_today, read(MACD_TABLE), ds), MACD_TABLE)
+    store.overwrite_partitions(incremental.macd_step(ema_today, read(MACD_TABLE), ds), MACD_TABLE)
 
 
 # ----------------------------------------------------------------- trading day
@@ -333,6 +337,21 @@ def read_marts_range(
     return _joined(frames).select(*columns)
 
 
+def replay_sessions(
+    store: Store, day_bars: Callable[[dt.date], DataFrame], holidays: DataFrame, p: dt.date, end: dt.date
+) -> list[dt.date]:
+    """Advance every mart session by session after ``p`` through ``end``;
+    returns the sessions advanced. The caller has checked the state at ``p``."""
+    done = []
+    prev, prev_bars = p, day_bars(p)
+    for d in sessions_between(holidays, p, end):
+        today = day_bars(d)
+        advance_marts(store, today, prev_bars, d, prev, check=False)
+        prev, prev_bars = d, today
+        done.append(d)
+    return done
+
+
 RESUME_COLUMNS = ("ticker", "date", "cumulative_20_day_ma", "ema_12_day", "macd_line", "annualised_30d_volatility")
 
 
@@ -345,11 +364,7 @@ def resume_indicator_marts(
     for table in (SMA_TABLE, EMA_TABLE, VOL_TABLE):
         if not require_state(store, table, p):
             raise StateError(f"{table} has no state for {p}")
-    prev = p
-    prev_bars = day_bars(p)
-    for d in sessions_between(holidays, p, end):
-        today = day_bars(d)
-        advance_marts(store, today, prev_bars, d, prev)
-        prev, prev_bars = d, today
+    _macd_state_ok(store, p)
+    replay_sessions(store, day_bars, holidays, p, end)
     first = p + dt.timedelta(days=1)
     return read_marts_range(store, first, end, tuple(MARTS), RESUME_COLUMNS)

@@ -893,3 +893,66 @@ SELECT coalesce(s.ticker, e.ticker, m.ticker, v.ticker) AS ticker, coalesce(s.da
 FROM s FULL OUTER JOIN e ON e.ticker = s.ticker AND e.date = s.date
 FULL OUTER JOIN m ON m.ticker = coalesce(s.ticker, e.ticker) AND m.date = coalesce(s.date, e.date)
 FULL OUTER JOIN v ON v.ticker = coalesce(s.ticker, e.ticker, m.ticker) AND v.date = coalesce(s.date, e.date, m.date)"""
+
+# ---------------------------------------------------------------- streaming
+
+# History bars, with every page request date replaced by that date's page bars.
+_STREAM_BRONZE = """
+hist AS (
+    SELECT ticker, volume, open, close, high, low,
+           CAST(DATE '1970-01-01' + CAST(window_start // 86400000000000 AS INTEGER) AS DATE) AS date,
+           transactions
+    FROM bar_history
+),""" + _PAGES + """,
+latest AS (
+    SELECT DISTINCT ON (request_date, page_token) * FROM verdict WHERE reason IS NULL
+    ORDER BY request_date, page_token, fetched_at DESC, fetch_id DESC
+),
+recs AS (SELECT request_date, unnest(CAST(json_extract(body, '$.results') AS JSON[])) AS r FROM latest),
+fields AS (
+    SELECT request_date, json_extract_string(r, '$.T') AS ticker,
+           TRY_CAST(json_extract_string(r, '$.v') AS DOUBLE) AS volume,
+           TRY_CAST(json_extract_string(r, '$.o') AS DOUBLE) AS open,
+           TRY_CAST(json_extract_string(r, '$.c') AS DOUBLE) AS close,
+           TRY_CAST(json_extract_string(r, '$.h') AS DOUBLE) AS high,
+           TRY_CAST(json_extract_string(r, '$.l') AS DOUBLE) AS low,
+           TRY_CAST(json_extract_string(r, '$.t') AS BIGINT) AS t,
+           TRY_CAST(json_extract_string(r, '$.n') AS INTEGER) AS transactions
+    FROM recs
+),
+pagebars AS (
+    SELECT ticker, volume, open, close, high, low,
+           CAST(DATE '1970-01-01' + CAST(t // 86400000 AS INTEGER) AS DATE) AS date, transactions, request_date
+    FROM fields
+    WHERE ticker IS NOT NULL AND volume IS NOT NULL AND open IS NOT NULL AND close IS NOT NULL
+      AND high IS NOT NULL AND low IS NOT NULL AND t IS NOT NULL
+),
+reqdates AS (SELECT DISTINCT request_date AS date FROM bar_pages),
+bronze AS (
+    SELECT * FROM hist WHERE date NOT IN (SELECT date FROM reqdates)
+    UNION ALL
+    SELECT ticker, volume, open, close, high, low, date, transactions FROM pagebars WHERE date = request_date
+)"""
+
+STREAMING_BAR_MARTS = "WITH RECURSIVE " + (_GRID + _EMA_BODY + _RETURNS_BODY).replace(_BRONZE, _STREAM_BRONZE) + """,
+sma AS (""" + _SMA_SELECT + """),
+vol AS (""" + _VOL_SELECT + """)
+SELECT s.ticker, s.date, s.cumulative_200_day_close_price[1] AS close, s.cumulative_20_day_ma,
+       e.ema_12_day, v.annualised_30d_volatility
+FROM sma s
+LEFT JOIN ema e ON e.ticker = s.ticker AND e.date = s.date
+LEFT JOIN vol v ON v.ticker = s.ticker AND v.date = s.date
+WHERE s.date IN (SELECT date FROM reqdates)"""
+
+STREAMING_NEWS_FACT = "WITH " + _ARTICLES + """,
+firsts AS (SELECT id, min(extraction_date) AS first_fetch FROM articles GROUP BY id),
+kept AS (SELECT a.* FROM articles a JOIN firsts f ON f.id = a.id AND a.extraction_date = f.first_fetch),
+x AS (
+    SELECT k.*, unnest(CASE WHEN insights IS NULL OR len(insights) = 0
+                            THEN [NULL::""" + _INSIGHT_TYPE + """] ELSE insights END) AS i
+    FROM kept k
+)
+SELECT id, title, article_url, description, keywords, tickers, i.ticker AS ticker, i.sentiment AS sentiment,
+       i.sentiment_reasoning AS sentiment_reasoning,
+       try_cast(nullif(trim(published_utc), '') AS TIMESTAMPTZ) AS published_utc, extraction_date AS date
+FROM x"""

@@ -17,6 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     # Mart tables hold one folder per session; list them on the driver rather
     # than with a Spark job per read (raise this back on object stores).
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",

@@ -126,3 +126,24 @@ def daily_bars_from_pages(pages: DataFrame, ds: dt.date | None = None) -> tuple[
         "request_date", "page_token", "fetch_id", "ticker", "date", F.array_join("missing", ",").alias("missing")
     )
     return bars, rejected, quarantined
+
+
+OVERVIEW_RESULT = T.StructType([
+    T.StructField("ticker", T.StringType()), T.StructField("name", T.StringType()),
+    T.StructField("description", T.StringType()), T.StructField("sic_code", T.StringType()),
+    T.StructField("sic_description", T.StringType()), T.StructField("market_cap", T.DoubleType()),
+    T.StructField("total_employees", T.IntegerType()),
+])
+
+
+def parse_overview(responses: DataFrame, ds: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Company profiles from landed overview responses (``results`` is one
+    object): ``(overview rows stamped ds, failed responses)``."""
+    doc = F.from_json("body", T.StructType([
+        T.StructField("status", T.StringType()), T.StructField("results", OVERVIEW_RESULT),
+    ]))
+    parsed = responses.select("request_key", "http_status", "error", doc.alias("d"))
+    ok = (F.col("http_status") == 200) & (F.col("d.status") == F.lit("OK")) & F.col("d.results.ticker").isNotNull()
+    rows = parsed.where(ok).select("d.results.*", F.lit(ds).cast("date").alias("extraction_date"))
+    failed = parsed.where(~F.coalesce(ok, F.lit(False))).select("request_key", "http_status", "error")
+    return rows, failed

@@ -115,9 +115,14 @@ def history_marts(market: Market) -> dict[str, DataFrame]:
 
 
 def seed_marts(store: Store, market: Market, p: dt.date) -> None:
-    """Store the history forms' rows of session ``p`` as mart state."""
-    for table, rows in history_marts(market).items():
-        store.overwrite_partitions(rows.where(F.col("date") == F.lit(p)), table)
+    """Store the history forms' rows of session ``p`` as mart state (the
+    grid is cached while the four marts are computed from it)."""
+    grid = market.grid.persist()
+    try:
+        for table, rows in history_marts(market).items():
+            store.overwrite_partitions(rows.where(F.col("date") == F.lit(p)), table)
+    finally:
+        grid.unpersist()
 
 
 def advance_marts(

@@ -108,11 +108,12 @@ class Store:
     def overwrite_partitions(self, df: DataFrame, name: str, partition_by: str = "date") -> None:
         """Replace the partitions present in ``df``; others are untouched.
 
-        Rows are sorted by the partition column inside each task, so a task
-        writes one file per date it holds and no shuffle is added.
+        A rebalance on the partition column gives each date about one file
+        and lets adaptive execution split a date that holds very many rows
+        over several tasks instead of one.
         """
         (
-            df.sortWithinPartitions(partition_by)
+            df.hint("rebalance", partition_by)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_by)
@@ -136,7 +137,7 @@ class Store:
     def stage_write(self, df: DataFrame, name: str, branch: str, partition_by: str = "date") -> None:
         """Write rows where readers of ``name`` cannot see them."""
         path = self.staging_path(name, branch)
-        df.sortWithinPartitions(partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
+        df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
         self._made.add(path)
 
     def read_staged(self, name: str, branch: str, schema: T.StructType) -> DataFrame:

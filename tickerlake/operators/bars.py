@@ -43,9 +43,9 @@ def daily_bars(bronze: DataFrame) -> DataFrame:
     )
 
 
-def session_grid(bars: DataFrame, days: DataFrame, last_idx: int) -> DataFrame:
+def session_grid(bars: DataFrame, days: DataFrame) -> DataFrame:
     """Expand each ticker over every session from its first bar through the
-    session numbered ``last_idx``.
+    last session of the calendar table ``days``.
 
     Each bar row emits itself and the sessions up to the ticker's next bar,
     so the grid is produced inside the ticker's partition without joining
@@ -53,10 +53,10 @@ def session_grid(bars: DataFrame, days: DataFrame, last_idx: int) -> DataFrame:
     the bar fields (NULL on sessions without a bar), ``c`` (close rounded
     half-up to cents) and ``c_cents`` (the same as an exact integer).
     """
-    numbered = bars.join(F.broadcast(days.select("date", "idx", "ceil_idx")), "date")
+    numbered = bars.join(F.broadcast(days.select("date", "idx", "ceil_idx", "last_idx")), "date")
     w = Window.partitionBy("ticker").orderBy("date")
     lo = F.col("ceil_idx")
-    hi = F.coalesce(F.lead("ceil_idx").over(w) - 1, F.lit(last_idx))
+    hi = F.coalesce(F.lead("ceil_idx").over(w) - 1, F.col("last_idx"))
     spans = numbered.select(
         "ticker", "idx", *BAR_FIELDS,
         F.when(hi >= lo, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>")).alias("span"),
@@ -83,8 +83,8 @@ def session_grid(bars: DataFrame, days: DataFrame, last_idx: int) -> DataFrame:
 class Market:
     """Bars of one history and the session grid built from them.
 
-    Construction collects only two dates (the first and the last bar date)
-    and the number of the last session; everything else stays lazy.
+    Only the first and the last bar date are ever collected (when the
+    calendar is first needed); everything else stays lazy.
     """
 
     bar_history: DataFrame
@@ -111,11 +111,13 @@ class Market:
         first, last = self.span
         return calendar_days(self.holidays, first, last)
 
-    @cached_property
-    def last_idx(self) -> int:
-        value = self.days.agg(F.max("idx")).first()[0]
-        return int(value or 0)
-
     @cached_property
     def grid(self) -> DataFrame:
-        return session_grid(self.bars, self.days, self.last_idx)
+        return session_grid(self.bars, self.days)
+
+    def checkpointed_grid(self) -> DataFrame:
+        """The grid written once to the checkpoint folder, for jobs that
+        derive several marts from it (lineage is cut, nothing recomputed)."""
+        if "_grid_checkpoint" not in self.__dict__:
+            self.__dict__["_grid_checkpoint"] = self.grid.checkpoint()
+        return self.__dict__["_grid_checkpoint"]

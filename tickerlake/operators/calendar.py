@@ -50,8 +50,9 @@ def calendar_days(holidays: DataFrame, start: dt.date, end: dt.date) -> DataFram
 
     Columns: ``date``, ``is_session``, ``idx`` (1-based session number, NULL
     on closed days), ``ceil_idx`` (number of the first session on or after
-    the day) and ``prev_idx`` (number of the last session strictly before
-    it). Session numbers are dense, so "the previous session" is ``idx - 1``.
+    the day), ``prev_idx`` (number of the last session strictly before it)
+    and ``last_idx`` (number of the span's last session). Session numbers
+    are dense, so "the previous session" is ``idx - 1``.
     """
     spark = holidays.sparkSession
     closed = closures(holidays).withColumn("closed", F.lit(True))
@@ -72,6 +73,7 @@ def calendar_days(holidays: DataFrame, start: dt.date, end: dt.date) -> DataFram
         F.when(F.col("is_session"), F.col("running").cast("int")).alias("idx"),
         F.when(F.col("is_session"), F.col("running")).otherwise(F.col("running") + 1).cast("int").alias("ceil_idx"),
         F.when(F.col("is_session"), F.col("running") - 1).otherwise(F.col("running")).cast("int").alias("prev_idx"),
+        F.max("running").over(Window.partitionBy()).cast("int").alias("last_idx"),
     )
 
 

@@ -36,29 +36,30 @@ def _reference_group(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("idx")
     c = pdf["c"].to_numpy(dtype="float64", na_value=np.nan)
     k = pdf["c_cents"].to_numpy(dtype="float64", na_value=np.nan)
-    out = pdf[["ticker", "idx"]].copy()
+    out = pdf[["ticker", "cumulative_27_day_close_price", "date", "idx"]].copy()
     for n, (a, b) in REFERENCE_WEIGHTS.items():
         out[f"ema_{n}_day"] = to_nullable(seeded_ema(c, n, a, b, seed=exact_seed(k, n))).values
-    return out
+    return out[["ticker", "cumulative_27_day_close_price", "ema_12_day", "ema_26_day", "date", "idx"]]
 
 
 def ema(grid: DataFrame) -> DataFrame:
     """The EMA mart (reference mode) over the session grid.
 
     Columns: ``ticker, cumulative_27_day_close_price, ema_12_day,
-    ema_26_day, date``. The recurrence runs per ticker in ``applyInPandas``
-    on three narrow columns; the buffer is an ordinary window.
+    ema_26_day, date`` (plus ``idx``). The close buffer is an ordinary
+    window; its output is already clustered and sorted by ticker, so the
+    per-ticker recurrence in ``applyInPandas`` follows it without another
+    shuffle or a join back.
     """
-    narrow = grid.select("ticker", "idx", "c", "c_cents")
-    averages = narrow.groupBy("ticker").applyInPandas(
-        _reference_group, "ticker string, idx int, ema_12_day double, ema_26_day double"
-    )
     w = Window.partitionBy("ticker").orderBy("idx")
     buffered = grid.select(
-        "ticker", "idx", "date", newest_first("c", w, EMA_BUFFER).alias("cumulative_27_day_close_price")
+        "ticker", "idx", "date", "c", "c_cents",
+        newest_first("c", w, EMA_BUFFER).alias("cumulative_27_day_close_price"),
     )
-    return buffered.join(averages, ["ticker", "idx"]).select(
-        "ticker", "cumulative_27_day_close_price", "ema_12_day", "ema_26_day", "date", "idx"
+    return buffered.groupBy("ticker").applyInPandas(
+        _reference_group,
+        "ticker string, cumulative_27_day_close_price array<double>, ema_12_day double, ema_26_day double, "
+        "date date, idx int",
     )
 
 

@@ -123,16 +123,17 @@ def missing_sessions(grid: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def data_freshness(bars: DataFrame, days: DataFrame, last_idx: int) -> DataFrame:
+def data_freshness(bars: DataFrame, days: DataFrame) -> DataFrame:
     """Each ticker's latest bar date and the sessions it lags the newest date.
 
-    ``sessions_behind`` counts sessions ``s`` with ``last_date < s <= M``.
+    ``days`` is the calendar of the bar span; ``sessions_behind`` counts
+    sessions ``s`` with ``last_date < s <= M``.
     """
     latest = bars.groupBy("ticker").agg(F.max("date").alias("last_date"))
     through = F.when(F.col("is_session"), F.col("idx")).otherwise(F.col("prev_idx"))
-    numbered = days.select(F.col("date").alias("last_date"), through.alias("__through"))
+    numbered = days.select(F.col("date").alias("last_date"), through.alias("__through"), "last_idx")
     return latest.join(F.broadcast(numbered), "last_date").select(
-        "ticker", "last_date", (F.lit(last_idx) - F.col("__through")).cast("int").alias("sessions_behind")
+        "ticker", "last_date", (F.col("last_idx") - F.col("__through")).cast("int").alias("sessions_behind")
     )
 
 

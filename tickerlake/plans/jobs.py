@@ -249,7 +249,7 @@ def missing_sessions(spark: SparkSession, root: str) -> DataFrame:
 def data_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Each ticker's last bar date and how many sessions it lags."""
     m = market(spark, root)
-    return quality.data_freshness(m.bars, m.days, m.last_idx)
+    return quality.data_freshness(m.bars, m.days)
 
 
 def vendor_sma_agreement(spark: SparkSession, root: str) -> DataFrame:
@@ -340,12 +340,13 @@ def indicator_lookup(
 
 
 def _marts(m: Market) -> dict[str, DataFrame]:
-    ema_mart = ema_ops.ema(m.grid)
+    grid = m.checkpointed_grid()
+    ema_mart = ema_ops.ema(grid)
     return {
-        "sma": moving.sma(m.grid),
+        "sma": moving.sma(grid),
         "ema": ema_mart,
         "macd": macd_ops.macd_mart(ema_mart),
-        "vol": vol_ops.annualised_volatility(vol_ops.return_history(vol_ops.daily_returns(m.grid))),
+        "vol": vol_ops.annualised_volatility(vol_ops.return_history(vol_ops.daily_returns(grid))),
     }
 
 

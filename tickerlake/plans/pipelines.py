@@ -101,9 +101,9 @@ def _macd_state_ok(store: Store, p: dt.date) -> bool:
     return False
 
 
-def history_marts(market: Market) -> dict[str, DataFrame]:
+def history_marts(market: Market, grid: DataFrame | None = None) -> dict[str, DataFrame]:
     """History forms of the four marts, in the stored column order."""
-    grid = market.grid
+    grid = market.grid if grid is None else grid
     ema_rows = ema_history(grid)
     vol = annualised_volatility(return_history(daily_returns(grid)))
     return {
@@ -116,13 +116,9 @@ def history_marts(market: Market) -> dict[str, DataFrame]:
 
 def seed_marts(store: Store, market: Market, p: dt.date) -> None:
     """Store the history forms' rows of session ``p`` as mart state (the
-    grid is cached while the four marts are computed from it)."""
-    grid = market.grid.persist()
-    try:
-        for table, rows in history_marts(market).items():
-            store.overwrite_partitions(rows.where(F.col("date") == F.lit(p)), table)
-    finally:
-        grid.unpersist()
+    grid is checkpointed once and the four marts read it)."""
+    for table, rows in history_marts(market, market.checkpointed_grid()).items():
+        store.overwrite_partitions(rows.where(F.col("date") == F.lit(p)), table)
 
 
 def advance_marts(
@@ -319,14 +315,10 @@ def _joined(frames: list[DataFrame]) -> DataFrame:
 def backfill_indicators(store: Store, market: Market, start: dt.date, end: dt.date) -> DataFrame:
     """EMA, MACD and volatility for the sessions in ``[start, end]`` in one
     pass over the whole history; only those partitions are written."""
-    grid = market.grid.persist()
-    try:
-        marts = history_marts(market)
-        in_range = F.col("date").between(F.lit(start), F.lit(end))
-        for table in (EMA_TABLE, MACD_TABLE, VOL_TABLE):
-            store.overwrite_partitions(marts[table].where(in_range), table)
-    finally:
-        grid.unpersist()
+    marts = history_marts(market, market.checkpointed_grid())
+    in_range = F.col("date").between(F.lit(start), F.lit(end))
+    for table in (EMA_TABLE, MACD_TABLE, VOL_TABLE):
+        store.overwrite_partitions(marts[table].where(in_range), table)
     return read_marts_range(store, start, end, (EMA_TABLE, MACD_TABLE, VOL_TABLE), BACKFILL_COLUMNS)
 
 

@@ -310,11 +310,9 @@ def listing_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def load_industry_codes(spark: SparkSession, root: str) -> DataFrame:
     """Replace the industry-code table with the lookup file's integer codes."""
-    from tickerlake import schemas
+    from tickerlake.plans import pipelines
 
-    store = _store(spark, "industry-codes")
-    store.replace(warehouse.industry_codes(read_input(spark, root, "industry_codes")), "sic_description")
-    return store.read("sic_description", schemas.SIC_DESCRIPTION)
+    return pipelines.load_industry_codes(_store(spark, "industry-codes"), read_input(spark, root, "industry_codes"))
 
 
 # ------------------------------------------------------------------- serving
@@ -501,12 +499,9 @@ def daily_price_run(
 
 def load_bar_history(spark: SparkSession, root: str) -> DataFrame:
     """Load the whole bar history into the date-partitioned bronze table."""
-    from tickerlake import schemas
-    from tickerlake.plans.pipelines import BRONZE_PRICES
+    from tickerlake.plans import pipelines
 
-    store = _store(spark, "bar-history")
-    store.overwrite_partitions(bronze_bars(read_bar_history(spark, root)), BRONZE_PRICES)
-    return store.read(BRONZE_PRICES, schemas.DAILY_STOCK_PRICES).select(*schemas.DAILY_STOCK_PRICES.fieldNames())
+    return pipelines.load_bar_history(_store(spark, "bar-history"), read_bar_history(spark, root))
 
 
 def publish_price_history(spark: SparkSession, root: str) -> DataFrame:

@@ -216,6 +216,35 @@ def _day_start_ns(day: dt.date) -> int:
     return (day - dt.date(1970, 1, 1)).days * NANOS_PER_DAY
 
 
+def load_bar_history(store: Store, history: DataFrame) -> DataFrame:
+    """Load a whole day-aggregate history (``bar_history`` columns, read by
+    name with a declared schema) into the date-partitioned bronze table,
+    replacing only the dates present; returns the table."""
+    store.overwrite_partitions(bronze_bars(history), BRONZE_PRICES)
+    return store.read(BRONZE_PRICES, schemas.DAILY_STOCK_PRICES).select(*schemas.DAILY_STOCK_PRICES.fieldNames())
+
+
+def load_industry_codes(store: Store, codes: DataFrame) -> DataFrame:
+    """Replace the industry-code table from the industry list (integer codes)."""
+    store.replace(warehouse.industry_codes(codes), "sic_description")
+    return store.read("sic_description", schemas.SIC_DESCRIPTION)
+
+
+def load_overview_responses(store: Store, responses: DataFrame, ds: dt.date) -> DataFrame:
+    """Parse landed overview responses into the bronze overview table.
+
+    Fails before replacing the table when a response failed for a reason
+    other than the ticker having no profile (404)."""
+    from tickerlake.sources.pages import parse_overview
+
+    rows, failed = parse_overview(responses, ds)
+    broken = failed.where(F.coalesce(F.col("http_status"), F.lit(0)) != 404)
+    if broken.limit(1).count() > 0:
+        raise ingest.IncompleteLoad("overview responses failed; the overview table was not replaced")
+    store.replace(rows, "overview")
+    return store.read("overview", schemas.OVERVIEW)
+
+
 def publish_price_history(store: Store, bronze: DataFrame) -> DataFrame:
     """Audit every day of a loaded history and publish only passing days.
 

@@ -33,7 +33,7 @@ def test_ramp_sma_full_window_and_backfill(spark):
     assert backfill[days[1]] == 1.5
 
 
-def test_ramp_ema_reference_and_standard(spark):
+def test_ramp_ema_warehouse_and_standard(spark):
     m, days = ramp_market(spark)
     ref = {r["date"]: r for r in ema_ops.ema(m.grid).collect()}
     assert ref[days[10]]["ema_12_day"] is None
@@ -55,7 +55,7 @@ def test_ramp_macd(spark):
     assert all(r["macd_line"] == pytest.approx(7.0, abs=1e-9) for r in standard)
 
 
-def test_gap_in_reference_mode(spark):
+def test_gap_in_warehouse_form(spark):
     m, days = ramp_market(spark, skip=15)
     sma5 = by_date(moving.sma(m.grid), "cumulative_5_day_ma")
     assert all(sma5[days[i - 1]] is None for i in range(15, 20))

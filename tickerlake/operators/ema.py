@@ -1,9 +1,9 @@
-"""Exponential moving averages, in the reference's and the textbook form.
+"""Exponential moving averages, in the warehouse's and the textbook form.
 
-``mode="reference"`` reproduces the published mart: the averages run over
+The warehouse form reproduces the published mart: the averages run over
 the session grid, the weights are the decimals 0.153846/0.846154 (12) and
 0.074074/0.925926 (26), and a missing close makes that average NULL from
-then on. ``mode="standard"`` runs over traded days only with the exact
+then on. The standard form runs over traded days only with the exact
 weights ``2 / (n + 1)``.
 """
 
@@ -19,7 +19,7 @@ from tickerlake.functions.numeric import cents, round_half_up
 from tickerlake.operators.recurrences import exact_seed, seeded_ema, sequential_sum, to_nullable
 
 #: Spans and (new value, previous average) weights of the published EMA mart.
-REFERENCE_WEIGHTS = {12: (0.153846, 0.846154), 26: (0.074074, 0.925926)}
+MART_WEIGHTS = {12: (0.153846, 0.846154), 26: (0.074074, 0.925926)}
 #: Length of the close buffer the EMA mart carries (one more than the longest span).
 EMA_BUFFER = 27
 #: Weight of the new value in the standard MACD signal line.
@@ -32,18 +32,18 @@ def standard_weights(n: int) -> tuple[float, float]:
     return a, 1.0 - a
 
 
-def _reference_group(pdf: pd.DataFrame) -> pd.DataFrame:
+def _mart_group(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("idx")
     c = pdf["c"].to_numpy(dtype="float64", na_value=np.nan)
     k = pdf["c_cents"].to_numpy(dtype="float64", na_value=np.nan)
     out = pdf[["ticker", "cumulative_27_day_close_price", "date", "idx"]].copy()
-    for n, (a, b) in REFERENCE_WEIGHTS.items():
+    for n, (a, b) in MART_WEIGHTS.items():
         out[f"ema_{n}_day"] = to_nullable(seeded_ema(c, n, a, b, seed=exact_seed(k, n))).values
     return out[["ticker", "cumulative_27_day_close_price", "ema_12_day", "ema_26_day", "date", "idx"]]
 
 
 def ema(grid: DataFrame) -> DataFrame:
-    """The EMA mart (reference mode) over the session grid.
+    """The EMA mart (warehouse form) over the session grid.
 
     Columns: ``ticker, cumulative_27_day_close_price, ema_12_day,
     ema_26_day, date`` (plus ``idx``). The close buffer is an ordinary
@@ -57,7 +57,7 @@ def ema(grid: DataFrame) -> DataFrame:
         newest_first("c", w, EMA_BUFFER).alias("cumulative_27_day_close_price"),
     )
     return buffered.groupBy("ticker").applyInPandas(
-        _reference_group,
+        _mart_group,
         "ticker string, cumulative_27_day_close_price array<double>, ema_12_day double, ema_26_day double, "
         "date date, idx int",
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.arrays import head_mean, head_squared_deviations, prepend_trim
 from tickerlake.functions.numeric import cents, round_half_up
-from tickerlake.operators.ema import EMA_BUFFER, REFERENCE_WEIGHTS
+from tickerlake.operators.ema import EMA_BUFFER, MART_WEIGHTS
 from tickerlake.operators.macd import MACD_BUFFER, signal_label, zero_label
 from tickerlake.operators.moving import SMA_BUFFER, SMA_WINDOWS
 from tickerlake.operators.volatility import RETURN_BUFFER, TRADING_DAYS, VOLATILITY_WINDOWS
@@ -62,11 +62,11 @@ def ema_step(bars: DataFrame, previous: DataFrame, ds: dt.date) -> DataFrame:
     buf = f"cumulative_{EMA_BUFFER}_day_close_price"
     prev = previous.select(
         "ticker", F.col(buf).alias(f"__prev_{buf}"),
-        *[F.col(f"ema_{n}_day").alias(f"__prev_{n}") for n in REFERENCE_WEIGHTS],
+        *[F.col(f"ema_{n}_day").alias(f"__prev_{n}") for n in MART_WEIGHTS],
     )
     rows = cumulate(_today(bars), prev, "c", buf, EMA_BUFFER)
     averages = []
-    for n, (a, b) in REFERENCE_WEIGHTS.items():
+    for n, (a, b) in MART_WEIGHTS.items():
         seeded = F.when(F.size(buf) == n, cents_head_mean(F.col(buf), n))
         recur = F.col("c") * F.lit(a) + F.col(f"__prev_{n}") * F.lit(b)
         averages.append(F.when(F.col(f"__prev_{n}").isNotNull(), recur).otherwise(seeded).alias(f"ema_{n}_day"))

@@ -1,6 +1,6 @@
 """MACD line, signal line and crossover labels.
 
-Reference mode reads the EMA mart: the line exists where both EMAs do, and
+The warehouse form reads the EMA mart: the line exists where both EMAs do, and
 the signal is the plain mean of a nine-value buffer (the published mart's
 behaviour). The buffer continues only across consecutive sessions; a row
 whose previous session has no MACD row starts a new buffer.

@@ -68,16 +68,16 @@ def _annualised(buffer: Column, k: int, standard: bool) -> Column:
 
 
 def annualised_volatility(
-    history: DataFrame, windows: Sequence[int] = VOLATILITY_WINDOWS, mode: str = "reference"
+    history: DataFrame, windows: Sequence[int] = VOLATILITY_WINDOWS, mode: str = "warehouse"
 ) -> DataFrame:
     """Annualised volatility in percent from the return buffer.
 
-    ``reference`` divides the squared deviations of the newest ``k`` returns
+    ``warehouse`` (the published mart) divides the squared deviations of the newest ``k`` returns
     by the buffer length (so a full 30-value buffer scales the 7-session
     figure by ``sqrt(7/30)``); ``standard`` divides by ``k``.
     Columns: ``ticker, cumulative_30_day_returns, annualised_<k>d_volatility..., date, idx``.
     """
-    if mode not in ("reference", "standard"):
+    if mode not in ("warehouse", "standard"):
         raise ValueError(f"unknown mode {mode!r}")
     buffer = F.col(f"cumulative_{RETURN_BUFFER}_day_returns")
     figures = [_annualised(buffer, k, mode == "standard").alias(f"annualised_{k}d_volatility") for k in windows]

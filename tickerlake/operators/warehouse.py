@@ -1,6 +1,6 @@
 """Silver tables: the price fact, the news fact and the ticker dimensions.
 
-Lookups (industry codes, security types) are fixed reference tables of a
+Lookups (industry codes, security types) are fixed lookup tables of a
 few hundred rows; joins to them are left to Spark's size-checked broadcast
 choice rather than forced.
 """

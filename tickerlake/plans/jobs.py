@@ -100,7 +100,7 @@ def _ema_mart(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ema(spark: SparkSession, root: str) -> DataFrame:
-    """Daily 12 and 26-session EMA mart (reference mode)."""
+    """Daily 12 and 26-session EMA mart (warehouse form)."""
     return _ema_mart(spark, root).drop("idx")
 
 
@@ -162,7 +162,7 @@ def return_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def annualised_volatility(spark: SparkSession, root: str) -> DataFrame:
-    """Annualised 7 and 30-session volatility mart (reference divisor)."""
+    """Annualised 7 and 30-session volatility mart (buffer-length divisor)."""
     return vol_ops.annualised_volatility(_return_history(spark, root)).drop("idx")
 
 
@@ -726,8 +726,8 @@ def latest_macd_session(spark: SparkSession, root: str) -> dt.date | None:
 def macd_step(spark: SparkSession, root: str, ds: dt.date | None = None) -> DataFrame:
     """Advance the MACD mart one session, after the EMA step for that day.
 
-    ``ds`` defaults to the latest session that has MACD values: in reference
-    mode a missing close ends a ticker's EMA for good, so recent sessions
+    ``ds`` defaults to the latest session that has MACD values: in the warehouse
+    form a missing close ends a ticker's EMA for good, so recent sessions
     can hold none."""
     from tickerlake import schemas
     from tickerlake.operators import incremental

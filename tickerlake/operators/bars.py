@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -25,21 +26,29 @@ def bronze_bars(bar_history: DataFrame) -> DataFrame:
     )
 
 
-def daily_bars(bronze: DataFrame) -> DataFrame:
-    """One bar per ``(ticker, date)``.
+#: The fields that choose between several rows of one ticker and date.
+TIE_BREAK = ("volume", "close")
+#: Fields carried by default: every measure.
+ALL_FIELDS = TIE_BREAK + ("open", "high", "low", "transactions")
+
+
+def daily_bars(bronze: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
+    """One bar per ``(ticker, date)`` with the measures in ``fields``.
 
     Rows with a NULL ticker are dropped. Of several rows for one ticker and
     date, the one with the greatest volume, then the greatest close, counts
     (a corrected second version of a bar carries the full day's volume).
     The choice is a partial-then-final aggregate, so repeated copies collapse
-    before the shuffle however many there are.
+    before the shuffle however many there are. Only ``fields`` (plus the
+    tie-break) enter the aggregate, so the scan reads only those columns.
     """
-    best = F.max(F.struct(*[F.col(c) for c in ("volume", "close", "open", "high", "low", "transactions")]))
+    wanted = list(TIE_BREAK) + [c for c in ALL_FIELDS if c in fields and c not in TIE_BREAK]
+    best = F.max(F.struct(*[F.col(c) for c in wanted]))
     return (
         bronze.where(F.col("ticker").isNotNull())
         .groupBy("ticker", "date")
         .agg(best.alias("b"))
-        .select("ticker", "date", *[F.col(f"b.{c}").alias(c) for c in BAR_FIELDS])
+        .select("ticker", "date", *[F.col(f"b.{c}").alias(c) for c in BAR_FIELDS if c in wanted])
     )
 
 
@@ -53,16 +62,17 @@ def session_grid(bars: DataFrame, days: DataFrame) -> DataFrame:
     the bar fields (NULL on sessions without a bar), ``c`` (close rounded
     half-up to cents) and ``c_cents`` (the same as an exact integer).
     """
+    fields = [c for c in BAR_FIELDS if c in bars.columns]
     numbered = bars.join(F.broadcast(days.select("date", "idx", "ceil_idx", "last_idx")), "date")
     w = Window.partitionBy("ticker").orderBy("date")
     lo = F.col("ceil_idx")
     hi = F.coalesce(F.lead("ceil_idx").over(w) - 1, F.col("last_idx"))
     spans = numbered.select(
-        "ticker", "idx", *BAR_FIELDS,
+        "ticker", "idx", *fields,
         F.when(hi >= lo, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>")).alias("span"),
     )
     grid = spans.select(
-        "ticker", F.col("idx").alias("bar_idx"), *BAR_FIELDS, F.explode("span").alias("gidx")
+        "ticker", F.col("idx").alias("bar_idx"), *fields, F.explode("span").alias("gidx")
     )
     has_bar = F.coalesce(F.col("gidx") == F.col("bar_idx"), F.lit(False))
     by_idx = sessions(days).withColumnRenamed("idx", "gidx")
@@ -72,7 +82,7 @@ def session_grid(bars: DataFrame, days: DataFrame) -> DataFrame:
         F.col("gidx").alias("idx"),
         "date",
         has_bar.alias("has_bar"),
-        *[F.when(has_bar, F.col(c)).alias(c) for c in BAR_FIELDS if c != "close"],
+        *[F.when(has_bar, F.col(c)).alias(c) for c in fields if c != "close"],
         F.when(has_bar, F.col("close")).alias("close"),
         close.alias("c"),
         cents(close).alias("c_cents"),
@@ -89,6 +99,7 @@ class Market:
 
     bar_history: DataFrame
     holidays: DataFrame
+    fields: tuple[str, ...] = ALL_FIELDS
 
     @cached_property
     def bronze(self) -> DataFrame:
@@ -96,7 +107,7 @@ class Market:
 
     @cached_property
     def bars(self) -> DataFrame:
-        return daily_bars(self.bronze)
+        return daily_bars(self.bronze, self.fields)
 
     @cached_property
     def span(self) -> tuple[dt.date, dt.date]:

@@ -24,8 +24,13 @@ from tickerlake.operators.bars import Market, bronze_bars
 from tickerlake.sources.tables import read_bar_history, read_input
 
 
-def market(spark: SparkSession, root: str) -> Market:
-    return Market(read_bar_history(spark, root), read_input(spark, root, "market_holidays"))
+#: Bar measures the close-based indicators need (the tie-break fields).
+CLOSE_ONLY = ("volume", "close")
+
+
+def market(spark: SparkSession, root: str, fields: Sequence[str] = CLOSE_ONLY) -> Market:
+    """Bars and grid of the whole history, carrying only ``fields``."""
+    return Market(read_bar_history(spark, root), read_input(spark, root, "market_holidays"), tuple(fields))
 
 
 def holidays(spark: SparkSession, root: str) -> DataFrame:
@@ -86,7 +91,7 @@ def bollinger_bands(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
 
 def week52_high_low(spark: SparkSession, root: str) -> DataFrame:
     """Rolling 52-week high and low per bar."""
-    return moving.week52_high_low(market(spark, root).bars)
+    return moving.week52_high_low(market(spark, root, CLOSE_ONLY + ("high", "low")).bars)
 
 
 def ordered_series(spark: SparkSession, root: str) -> DataFrame:
@@ -323,7 +328,8 @@ def candlesticks(
     start: dt.date | None = None, end: dt.date | None = None,
 ) -> DataFrame:
     """Daily OHLC for chosen tickers (default all) over a date range."""
-    bars = Market(read_bar_history(spark, root, start, end), holidays(spark, root)).bars
+    fields = CLOSE_ONLY + ("open", "high", "low")
+    bars = Market(read_bar_history(spark, root, start, end), holidays(spark, root), fields).bars
     return serving.candlesticks(bars, tickers, start, end)
 
 
@@ -370,7 +376,8 @@ def industry_activity(
     start: dt.date | None = None, end: dt.date | None = None,
 ) -> DataFrame:
     """Daily bars of one industry's tickers (default: every titled ticker)."""
-    bars = Market(read_bar_history(spark, root, start, end), holidays(spark, root)).bars
+    fields = CLOSE_ONLY + ("open", "high", "low")
+    bars = Market(read_bar_history(spark, root, start, end), holidays(spark, root), fields).bars
     return serving.industry_activity(bars, dimension(spark, root, ds), industry, start, end)
 
 

@@ -206,7 +206,7 @@ def load_price_day(
     p = previous_session(holidays, ds)
     history = bar_history.where(F.col("window_start") < F.lit(_day_start_ns(ds)))
     if not any(store.partitions(t) for t in MARTS):
-        seed_marts(store, Market(history, holidays), p)
+        seed_marts(store, Market(history, holidays, ("volume", "close")), p)
     bars_prev = daily_bars(bronze_bars(history).where(F.col("date") == F.lit(p)))
     advance_marts(store, daily_bars(bronze_day), bars_prev, ds, p)
     return store.read_partition(PRICE_FACT, ds, schemas.PRICE_FACT)

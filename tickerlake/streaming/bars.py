@@ -81,7 +81,7 @@ class BarMartStream:
         p = pipelines.previous_session(self.holidays, first)
         if not any(store.partitions(t) for t in pipelines.MARTS):
             history = self.bar_history.where(F.col("window_start") < F.lit(_ns(first)))
-            pipelines.seed_marts(store, Market(history, self.holidays), p)
+            pipelines.seed_marts(store, Market(history, self.holidays, ("volume", "close")), p)
         else:
             for table in (pipelines.SMA_TABLE, pipelines.EMA_TABLE, pipelines.VOL_TABLE):
                 if not pipelines.require_state(store, table, p):

@@ -25,6 +25,8 @@ EMA_BUFFER = 27
 #: Weight of the new value in the standard MACD signal line.
 SIGNAL_WEIGHT = 0.2
 SIGNAL_SPAN = 9
+#: Length of the MACD buffer whose plain mean is the warehouse signal line.
+MACD_SPAN = 9
 
 
 def standard_weights(n: int) -> tuple[float, float]:
@@ -135,3 +137,85 @@ def rsi(bars: DataFrame, n: int = 14) -> DataFrame:
     return kept.groupBy("ticker").applyInPandas(
         lambda pdf: _rsi_group(pdf, n), "ticker string, date date, rsi double"
     )
+
+
+#: Columns the one-pass trend adds to the grid rows.
+TREND_COLUMNS = (
+    "ema_12_day", "ema_26_day", "macd_line", "cumulative_9_day_macd", "signal_line",
+    "signal_line_crossover", "zero_crossover",
+)
+_TREND_TYPES = (
+    "ema_12_day double, ema_26_day double, macd_line double, cumulative_9_day_macd array<double>, "
+    "signal_line double, signal_line_crossover string, zero_crossover string"
+)
+
+
+def _labels(m: float, s: float, mp: float, sp: float) -> tuple[str | None, str | None]:
+    signal = zero = None
+    if m >= s and mp < sp:
+        signal = "bullish_signal_cross"
+    elif m <= s and mp > sp:
+        signal = "bearish_signal_cross"
+    if m >= 0 and mp < 0:
+        zero = "bullish_zero_cross"
+    elif m <= 0 and mp > 0:
+        zero = "bearish_zero_cross"
+    return signal, zero
+
+
+def _trend_group(pdf: pd.DataFrame, passthrough: list[str], buffer: int) -> pd.DataFrame:
+    pdf = pdf.sort_values("idx").reset_index(drop=True)
+    c = pdf["c"].to_numpy(dtype="float64", na_value=np.nan)
+    k = pdf["c_cents"].to_numpy(dtype="float64", na_value=np.nan)
+    e = {n: seeded_ema(c, n, a, b, seed=exact_seed(k, n)) for n, (a, b) in MART_WEIGHTS.items()}
+    macd = e[12] - e[26]
+    n_rows = len(c)
+    buffers, signal = [None] * n_rows, np.full(n_rows, np.nan)
+    sig_labels, zero_labels = [None] * n_rows, [None] * n_rows
+    run: list[float] = []
+    for i in range(n_rows):
+        m = macd[i]
+        if np.isnan(m):
+            run = []
+            continue
+        prev_m = run[0] if run else np.nan
+        prev_s = signal[i - 1] if run else np.nan
+        run = [float(m)] + run[: buffer - 1]
+        buffers[i] = list(run)
+        if len(run) == buffer:
+            total = 0.0
+            for x in run:
+                total += x
+            signal[i] = total / float(buffer)
+        if run[1:]:
+            sig_labels[i], zero_labels[i] = _labels(m, signal[i], prev_m, prev_s)
+    out = pdf[["ticker", "idx", "date", *passthrough]].copy()
+    out["ema_12_day"] = to_nullable(e[12]).values
+    out["ema_26_day"] = to_nullable(e[26]).values
+    out["macd_line"] = to_nullable(macd).values
+    out["cumulative_9_day_macd"] = pd.Series(buffers, dtype="object").values
+    out["signal_line"] = to_nullable(signal).values
+    out["signal_line_crossover"] = pd.Series(sig_labels, dtype="object").values
+    out["zero_crossover"] = pd.Series(zero_labels, dtype="object").values
+    return out
+
+
+def trend(grid: DataFrame, passthrough: tuple[str, ...] = ()) -> DataFrame:
+    """EMA, MACD line, nine-value signal and crossover labels for every grid
+    row in one per-ticker ``applyInPandas`` pass (warehouse form).
+
+    The 27-close buffer and any ``passthrough`` columns (computed by windows
+    on the grid beforehand, so all of them share the grid's one shuffle) are
+    carried through unchanged. MACD is NULL where either EMA is; its buffer
+    holds the run of consecutive MACD values, newest first, and the signal is
+    their plain mean once nine are there; labels compare with the previous
+    session of the same run.
+    """
+    w = Window.partitionBy("ticker").orderBy("idx")
+    extra = [c for c in passthrough if c not in ("ticker", "idx", "date", "c_cents")]
+    base = grid.select("ticker", "idx", "date", "c", "c_cents", *[c for c in extra if c != "c"])
+    buffered = base.withColumn("cumulative_27_day_close_price", newest_first("c", w, EMA_BUFFER))
+    carried = ["cumulative_27_day_close_price", *extra]
+    types = {f.name: f.dataType.simpleString() for f in buffered.schema.fields}
+    schema = ", ".join(["ticker string", "idx int", "date date", *[f"{c} {types[c]}" for c in carried], _TREND_TYPES])
+    return buffered.groupBy("ticker").applyInPandas(lambda pdf: _trend_group(pdf, carried, MACD_SPAN), schema)

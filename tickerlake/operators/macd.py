@@ -87,6 +87,15 @@ def macd_mart(ema_mart: DataFrame) -> DataFrame:
     )
 
 
+def macd_from_trend(trend_rows: DataFrame) -> DataFrame:
+    """The MACD mart from the one-pass trend: rows with a MACD value, with
+    ``idx`` kept."""
+    return trend_rows.where(F.col("macd_line").isNotNull()).select(
+        "ticker", "cumulative_9_day_macd", "macd_line", "signal_line",
+        "signal_line_crossover", "zero_crossover", "date", "idx",
+    )
+
+
 def macd_ready(ema_mart: DataFrame) -> DataFrame:
     """Per mart date, whether any ticker has both EMAs (so a MACD value)."""
     both = F.col("ema_12_day").isNotNull() & F.col("ema_26_day").isNotNull()

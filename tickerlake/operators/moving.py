@@ -36,7 +36,9 @@ def _trailing(running: str, n: int, order: Window) -> Column:
     return F.col(running) - F.lag(running, n, 0).over(order)
 
 
-def sma(grid: DataFrame, windows: Sequence[int] = SMA_WINDOWS, buffer: int = SMA_BUFFER) -> DataFrame:
+def sma(
+    grid: DataFrame, windows: Sequence[int] = SMA_WINDOWS, buffer: int | None = SMA_BUFFER, keep: bool = False
+) -> DataFrame:
     """The simple moving-average mart over the session grid.
 
     ``cumulative_n_day_ma`` is the mean of the last ``n`` session closes,
@@ -45,20 +47,22 @@ def sma(grid: DataFrame, windows: Sequence[int] = SMA_WINDOWS, buffer: int = SMA
     closes with NULLs kept, the state the daily step carries forward.
     """
     w = Window.partitionBy("ticker").orderBy("idx")
+    buffers = [newest_first("c", w, buffer).alias(f"cumulative_{buffer}_day_close_price")] if buffer else []
     with_runs = grid.select(
-        "ticker", "idx", "date", "c",
+        *grid.columns,
         _running(F.coalesce(F.col("c_cents"), F.lit(0)), w).alias("__s"),
         _running(F.col("c_cents").isNotNull().cast("long"), w).alias("__n"),
-        newest_first("c", w, buffer).alias(f"cumulative_{buffer}_day_close_price"),
+        *buffers,
     )
     means = []
     for n in windows:
         count = _trailing("__n", n, w)
         total = _trailing("__s", n, w)
         means.append(F.when(count == n, total / F.lit(100.0 * n)).alias(f"cumulative_{n}_day_ma"))
-    return with_runs.select(
-        "ticker", f"cumulative_{buffer}_day_close_price", *means, "date"
-    )
+    buffer_cols = [f"cumulative_{buffer}_day_close_price"] if buffer else []
+    if keep:
+        return with_runs.select(*grid.columns, *buffer_cols, *means)
+    return with_runs.select("ticker", *buffer_cols, *means, "date")
 
 
 def sma_backfill(bars: DataFrame, windows: Sequence[int] = SMA_WINDOWS) -> DataFrame:

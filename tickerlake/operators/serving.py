@@ -96,6 +96,23 @@ def indicator_panel(
     )
 
 
+def panel_from_frame(
+    frame: DataFrame, dimension: DataFrame, start: dt.date | None = None, end: dt.date | None = None
+) -> DataFrame:
+    """The indicator panel from a grid frame that already carries every mart
+    column (one pass over the grid, no joins between marts): its bar rows,
+    with name and industry from one dimension snapshot."""
+    dim = dimension.select("ticker", "name", "sic_description").dropDuplicates(["ticker"])
+    rows = _in_range(frame.where(F.col("has_bar")), start, end)
+    return ordered_series(
+        rows.join(dim, "ticker", "left").select(
+            "ticker", "date", "name", "sic_description", F.col("c").alias("close"),
+            "cumulative_20_day_ma", "cumulative_50_day_ma", "ema_12_day", "ema_26_day",
+            "macd_line", "signal_line", "annualised_30d_volatility",
+        )
+    )
+
+
 def industry_tickers(dimension: DataFrame, sic_code: int | None = None, industry: str | None = None) -> DataFrame:
     """Tickers of one industry (by integer code or exact title) in a
     dimension snapshot; with neither given, every ticker with an industry."""

@@ -20,22 +20,23 @@ VOLATILITY_WINDOWS = (7, 30)
 TRADING_DAYS = 252.0
 
 
-def daily_returns(grid: DataFrame) -> DataFrame:
+def daily_returns(grid: DataFrame, keep: bool = False) -> DataFrame:
     """``(c / c_prev - 1) * 100`` per ticker and session.
 
     Rows: grid sessions where the ticker has a bar on the session or on the
     previous one. NULL when either bar or close is missing or the previous
-    close is 0. Columns: ``ticker, date, idx, daily_return``.
+    close is 0. Columns: ``ticker, date, idx, daily_return``. With ``keep``
+    every grid row and column stays and ``in_returns`` marks the rows above
+    (rows outside have a NULL return, so buffers built on either agree).
     """
     w = Window.partitionBy("ticker").orderBy("idx")
     prev_c = F.lag("c").over(w)
     prev_has = F.coalesce(F.lag("has_bar").over(w), F.lit(False))
     ret = (F.try_divide(F.col("c"), prev_c) - F.lit(1.0)) * F.lit(100.0)
-    return (
-        grid.select("ticker", "date", "idx", "has_bar", prev_has.alias("__prev_has"), ret.alias("daily_return"))
-        .where(F.col("has_bar") | F.col("__prev_has"))
-        .select("ticker", "date", "idx", "daily_return")
-    )
+    rows = grid.select(*grid.columns, (F.col("has_bar") | prev_has).alias("in_returns"), ret.alias("daily_return"))
+    if keep:
+        return rows
+    return rows.where("in_returns").select("ticker", "date", "idx", "daily_return")
 
 
 def return_history(returns: DataFrame, cap: int = RETURN_BUFFER) -> DataFrame:
@@ -54,7 +55,7 @@ def return_history(returns: DataFrame, cap: int = RETURN_BUFFER) -> DataFrame:
     frame = Window.partitionBy("ticker", "__run").orderBy("idx").rowsBetween(-(cap - 1), 0)
     buf = F.reverse(F.collect_list("daily_return").over(frame))
     return runs.select(
-        "ticker", "date", "idx", "daily_return",
+        *returns.columns,
         F.when(F.col("daily_return").isNotNull(), buf).alias(f"cumulative_{cap}_day_returns"),
     )
 
@@ -68,7 +69,7 @@ def _annualised(buffer: Column, k: int, standard: bool) -> Column:
 
 
 def annualised_volatility(
-    history: DataFrame, windows: Sequence[int] = VOLATILITY_WINDOWS, mode: str = "warehouse"
+    history: DataFrame, windows: Sequence[int] = VOLATILITY_WINDOWS, mode: str = "warehouse", keep: bool = False
 ) -> DataFrame:
     """Annualised volatility in percent from the return buffer.
 
@@ -81,4 +82,6 @@ def annualised_volatility(
         raise ValueError(f"unknown mode {mode!r}")
     buffer = F.col(f"cumulative_{RETURN_BUFFER}_day_returns")
     figures = [_annualised(buffer, k, mode == "standard").alias(f"annualised_{k}d_volatility") for k in windows]
+    if keep:
+        return history.select(*history.columns, *figures)
     return history.select("ticker", f"cumulative_{RETURN_BUFFER}_day_returns", *figures, "date", "idx")

@@ -114,9 +114,13 @@ def ema_standard(spark: SparkSession, root: str) -> DataFrame:
     return ema_ops.ema_standard(market(spark, root).bars)
 
 
+def _macd_mart(spark: SparkSession, root: str) -> DataFrame:
+    return macd_ops.macd_from_trend(ema_ops.trend(market(spark, root).grid))
+
+
 def macd_line(spark: SparkSession, root: str) -> DataFrame:
     """MACD line where both EMAs exist."""
-    return macd_ops.macd_line(_ema_mart(spark, root)).drop("idx")
+    return _macd_mart(spark, root).select("ticker", "date", "macd_line")
 
 
 def macd_ready(spark: SparkSession, root: str) -> DataFrame:
@@ -126,20 +130,17 @@ def macd_ready(spark: SparkSession, root: str) -> DataFrame:
 
 def macd_signal(spark: SparkSession, root: str) -> DataFrame:
     """Signal line as the mean of the last nine MACD values, with its buffer."""
-    signals = macd_ops.macd_signal(macd_ops.macd_line(_ema_mart(spark, root)))
-    return signals.select("ticker", "date", "cumulative_9_day_macd", "macd_line", "signal_line")
+    return _macd_mart(spark, root).select("ticker", "date", "cumulative_9_day_macd", "macd_line", "signal_line")
 
 
 def signal_crossovers(spark: SparkSession, root: str) -> DataFrame:
     """MACD crossings of the signal line."""
-    mart = macd_ops.macd_mart(_ema_mart(spark, root))
-    return mart.select("ticker", "date", "macd_line", "signal_line", "signal_line_crossover")
+    return _macd_mart(spark, root).select("ticker", "date", "macd_line", "signal_line", "signal_line_crossover")
 
 
 def zero_crossovers(spark: SparkSession, root: str) -> DataFrame:
     """MACD crossings of zero."""
-    mart = macd_ops.macd_mart(_ema_mart(spark, root))
-    return mart.select("ticker", "date", "macd_line", "zero_crossover")
+    return _macd_mart(spark, root).select("ticker", "date", "macd_line", "zero_crossover")
 
 
 def macd_standard(spark: SparkSession, root: str) -> DataFrame:
@@ -343,15 +344,15 @@ def indicator_lookup(
     return serving.indicator_lookup(moving.sma(m.grid), tickers, end or m.span[1], start)
 
 
-def _marts(m: Market) -> dict[str, DataFrame]:
-    grid = m.checkpointed_grid()
-    ema_mart = ema_ops.ema(grid)
-    return {
-        "sma": moving.sma(grid),
-        "ema": ema_mart,
-        "macd": macd_ops.macd_mart(ema_mart),
-        "vol": vol_ops.annualised_volatility(vol_ops.return_history(vol_ops.daily_returns(grid))),
-    }
+def indicator_frame(grid: DataFrame) -> DataFrame:
+    """Every grid row with the panel's mart columns, built in one pass: the
+    SMA and volatility windows, then the per-ticker trend pass carrying them."""
+    means = moving.sma(grid, windows=(20, 50), buffer=None, keep=True)
+    vol = vol_ops.annualised_volatility(
+        vol_ops.return_history(vol_ops.daily_returns(means, keep=True)), windows=(30,), keep=True
+    )
+    carried = ("has_bar", "c", "cumulative_20_day_ma", "cumulative_50_day_ma", "annualised_30d_volatility")
+    return ema_ops.trend(vol, passthrough=carried)
 
 
 def indicator_panel(
@@ -360,10 +361,7 @@ def indicator_panel(
 ) -> DataFrame:
     """One wide row per bar with names, industry and the four marts."""
     m = market(spark, root)
-    marts = _marts(m)
-    return serving.indicator_panel(
-        m.bars, dimension(spark, root, ds), marts["sma"], marts["ema"], marts["macd"], marts["vol"], start, end
-    )
+    return serving.panel_from_frame(indicator_frame(m.grid), dimension(spark, root, ds), start, end)
 
 
 def industry_indicators(spark: SparkSession, root: str, sic_code: int | None = None, ds: dt.date | None = None) -> DataFrame:
@@ -394,7 +392,7 @@ def crossover_screen(spark: SparkSession, root: str, ds: dt.date | None = None)
     """MACD crossovers on session ``ds`` (default: the last bar date)."""
     m = market(spark, root)
     ds = ds or m.span[1]
-    mart = macd_ops.macd_mart(ema_ops.ema(m.grid))
+    mart = macd_ops.macd_from_trend(ema_ops.trend(m.grid))
     return serving.crossover_screen(mart, dimension(spark, root, ds), ds)
 
 

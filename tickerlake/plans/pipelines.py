@@ -28,8 +28,8 @@ from tickerlake.functions.dates import NANOS_PER_DAY
 from tickerlake.operators import calendar as cal
 from tickerlake.operators import incremental, quality, warehouse
 from tickerlake.operators.bars import Market, bronze_bars, daily_bars
-from tickerlake.operators.ema import ema as ema_history
-from tickerlake.operators.macd import macd_mart, macd_ready
+from tickerlake.operators.ema import trend
+from tickerlake.operators.macd import macd_from_trend, macd_ready
 from tickerlake.operators.moving import sma as sma_history
 from tickerlake.operators.volatility import annualised_volatility, daily_returns, return_history
 from tickerlake.plans.store import StateError, Store
@@ -104,12 +104,12 @@ def _macd_state_ok(store: Store, p: dt.date) -> bool:
 def history_marts(market: Market, grid: DataFrame | None = None) -> dict[str, DataFrame]:
     """History forms of the four marts, in the stored column order."""
     grid = market.grid if grid is None else grid
-    ema_rows = ema_history(grid)
+    trend_rows = trend(grid)
     vol = annualised_volatility(return_history(daily_returns(grid)))
     return {
         SMA_TABLE: sma_history(grid),
-        EMA_TABLE: ema_rows.select(*schemas.EMA_MART.fieldNames()),
-        MACD_TABLE: macd_mart(ema_rows).select(*schemas.MACD_MART.fieldNames()),
+        EMA_TABLE: trend_rows.select(*schemas.EMA_MART.fieldNames()),
+        MACD_TABLE: macd_from_trend(trend_rows).select(*schemas.MACD_MART.fieldNames()),
         VOL_TABLE: vol.select(*schemas.VOLATILITY_MART.fieldNames()),
     }
 

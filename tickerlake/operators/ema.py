@@ -200,13 +200,13 @@ def _trend_group(pdf: pd.DataFrame, passthrough: list[str], buffer: int) -> pd.D
     return out
 
 
-def trend(grid: DataFrame, passthrough: tuple[str, ...] = ()) -> DataFrame:
+def trend(grid: DataFrame, passthrough: tuple[str, ...] = (), with_buffer: bool = True) -> DataFrame:
     """EMA, MACD line, nine-value signal and crossover labels for every grid
     row in one per-ticker ``applyInPandas`` pass (warehouse form).
 
-    The 27-close buffer and any ``passthrough`` columns (computed by windows
-    on the grid beforehand, so all of them share the grid's one shuffle) are
-    carried through unchanged. MACD is NULL where either EMA is; its buffer
+    The 27-close buffer (unless ``with_buffer`` is false) and any
+    ``passthrough`` columns (computed by windows on the grid beforehand, so
+    all of them share the grid's one shuffle) are carried through unchanged. MACD is NULL where either EMA is; its buffer
     holds the run of consecutive MACD values, newest first, and the signal is
     their plain mean once nine are there; labels compare with the previous
     session of the same run.
@@ -214,8 +214,11 @@ def trend(grid: DataFrame, passthrough: tuple[str, ...] = ()) -> DataFrame:
     w = Window.partitionBy("ticker").orderBy("idx")
     extra = [c for c in passthrough if c not in ("ticker", "idx", "date", "c_cents")]
     base = grid.select("ticker", "idx", "date", "c", "c_cents", *[c for c in extra if c != "c"])
-    buffered = base.withColumn("cumulative_27_day_close_price", newest_first("c", w, EMA_BUFFER))
-    carried = ["cumulative_27_day_close_price", *extra]
+    if with_buffer:
+        buffered = base.withColumn("cumulative_27_day_close_price", newest_first("c", w, EMA_BUFFER))
+        carried = ["cumulative_27_day_close_price", *extra]
+    else:
+        buffered, carried = base, list(extra)
     types = {f.name: f.dataType.simpleString() for f in buffered.schema.fields}
     schema = ", ".join(["ticker string", "idx int", "date date", *[f"{c} {types[c]}" for c in carried], _TREND_TYPES])
     return buffered.groupBy("ticker").applyInPandas(lambda pdf: _trend_group(pdf, carried, MACD_SPAN), schema)

@@ -10,10 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.functions.arrays import head_squared_deviations
 
 RETURN_BUFFER = 30
 VOLATILITY_WINDOWS = (7, 30)
@@ -60,28 +59,38 @@ def return_history(returns: DataFrame, cap: int = RETURN_BUFFER) -> DataFrame:
     )
 
 
-def _annualised(buffer: Column, k: int, standard: bool) -> Column:
-    length = F.size(buffer)
-    ssd = head_squared_deviations(buffer, k)
-    divisor = F.lit(float(k)) if standard else length.cast("double")
-    value = F.sqrt(ssd / divisor) * F.sqrt(F.lit(TRADING_DAYS))
-    return F.when(buffer.isNotNull() & (length >= k), value)
-
-
 def annualised_volatility(
     history: DataFrame, windows: Sequence[int] = VOLATILITY_WINDOWS, mode: str = "warehouse", keep: bool = False
 ) -> DataFrame:
     """Annualised volatility in percent from the return buffer.
 
-    ``warehouse`` (the published mart) divides the squared deviations of the newest ``k`` returns
-    by the buffer length (so a full 30-value buffer scales the 7-session
-    figure by ``sqrt(7/30)``); ``standard`` divides by ``k``.
-    Columns: ``ticker, cumulative_30_day_returns, annualised_<k>d_volatility..., date, idx``.
+    ``warehouse`` (the published mart) divides the squared deviations of the
+    newest ``k`` returns by the buffer length (so a full 30-value buffer
+    scales the 7-session figure by ``sqrt(7/30)``); ``standard`` divides by
+    ``k``. NULL while the buffer holds fewer than ``k`` returns.
+
+    Once the buffer holds ``k`` returns they are exactly the last ``k`` rows
+    of the run, so their squared deviations are ``k * var_pop`` over a
+    ``k``-row window frame: one window pass instead of a nested fold over
+    every buffer. Columns: ``ticker, cumulative_30_day_returns,
+    annualised_<k>d_volatility..., date, idx`` (all input columns with ``keep``).
     """
     if mode not in ("warehouse", "standard"):
         raise ValueError(f"unknown mode {mode!r}")
-    buffer = F.col(f"cumulative_{RETURN_BUFFER}_day_returns")
-    figures = [_annualised(buffer, k, mode == "standard").alias(f"annualised_{k}d_volatility") for k in windows]
+    name = f"cumulative_{RETURN_BUFFER}_day_returns"
+    order = Window.partitionBy("ticker").orderBy("idx")
+    runs = history.withColumn(
+        "__run",
+        F.sum(F.col("daily_return").isNull().cast("int")).over(order.rowsBetween(Window.unboundedPreceding, 0)),
+    )
+    length = F.size(F.col(name))
+    figures = []
+    for k in windows:
+        frame = Window.partitionBy("ticker", "__run").orderBy("idx").rowsBetween(-(k - 1), 0)
+        ssd = F.var_pop("daily_return").over(frame) * F.lit(float(k))
+        divisor = F.lit(float(k)) if mode == "standard" else length.cast("double")
+        value = F.sqrt(ssd / divisor) * F.sqrt(F.lit(TRADING_DAYS))
+        figures.append(F.when(F.col(name).isNotNull() & (length >= k), value).alias(f"annualised_{k}d_volatility"))
     if keep:
-        return history.select(*history.columns, *figures)
-    return history.select("ticker", f"cumulative_{RETURN_BUFFER}_day_returns", *figures, "date", "idx")
+        return runs.select(*history.columns, *figures)
+    return runs.select("ticker", name, *figures, "date", "idx")

@@ -352,7 +352,7 @@ def indicator_frame(grid: DataFrame) -> DataFrame:
         vol_ops.return_history(vol_ops.daily_returns(means, keep=True)), windows=(30,), keep=True
     )
     carried = ("has_bar", "c", "cumulative_20_day_ma", "cumulative_50_day_ma", "annualised_30d_volatility")
-    return ema_ops.trend(vol, passthrough=carried)
+    return ema_ops.trend(vol, passthrough=carried, with_buffer=False)
 
 
 def indicator_panel(

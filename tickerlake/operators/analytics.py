@@ -41,24 +41,23 @@ def industry_daily_means(returns: DataFrame, dimension: DataFrame) -> DataFrame:
 _MOMENTS = "a int, b int, n long, sa double, sb double, saa double, sbb double, sab double"
 
 
-def _block_moments(width: int):
+def _block_moments():
     def run(batches):
         cols = ["a", "b", "n", "sa", "sb", "saa", "sbb", "sab"]
-        acc = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            dates, pos = np.unique(pdf["date"].to_numpy(), return_inverse=True)
-            x = np.zeros((len(dates), width))
-            m = np.zeros((len(dates), width))
-            x[pos, pdf["k"].to_numpy()] = pdf["r"].to_numpy()
-            m[pos, pdf["k"].to_numpy()] = 1.0
-            part = (m.T @ m, (x.T @ m), (x * x).T @ m, x.T @ x)
-            acc = part if acc is None else tuple(p + q for p, q in zip(acc, part))
-        if acc is None:
+        frames = [pdf for pdf in batches if not pdf.empty]
+        if not frames:
             yield pd.DataFrame({c: [] for c in cols})
             return
-        n, sx, sxx, sxy = acc
+        cells = pd.concat(frames, ignore_index=True)
+        # The matrix spans the industry numbers this task has seen; the pair
+        # sums are added across tasks afterwards, so widths may differ.
+        width = int(cells["k"].max()) + 1
+        dates, pos = np.unique(cells["date"].to_numpy(), return_inverse=True)
+        x = np.zeros((len(dates), width))
+        m = np.zeros((len(dates), width))
+        x[pos, cells["k"].to_numpy()] = cells["r"].to_numpy()
+        m[pos, cells["k"].to_numpy()] = 1.0
+        n, sx, sxx, sxy = m.T @ m, x.T @ m, (x * x).T @ m, x.T @ x
         a, b = np.triu_indices(width, k=1)
         keep = n[a, b] > 0
         a, b = a[keep], b[keep]
@@ -74,9 +73,11 @@ def sector_correlation(returns: DataFrame, dimension: DataFrame, tolerance: floa
     """Pearson correlation of daily mean returns for every pair of industries.
 
     Instead of pairing industries row by row on every date, each task turns
-    its block of dates into an industries-by-dates matrix and emits the
+    its block of dates into a dates-by-industries matrix and emits the
     shared-session moment sums of every pair (a Gram matrix, at most
     ``industries^2 / 2`` rows a task); the sums are then added across tasks.
+    A date's row holds one value per industry, so a task's matrix is bounded
+    by its dates times the number of industries.
     NULL when fewer than two sessions are shared or a side has no variance.
     """
     means = industry_daily_means(returns, dimension)
@@ -84,13 +85,8 @@ def sector_correlation(returns: DataFrame, dimension: DataFrame, tolerance: floa
     numbered = names.select(
         "sic_description", (F.row_number().over(Window.orderBy("sic_description")) - 1).cast("int").alias("k")
     )
-    width = numbered.count()
-    if width < 2:
-        return means.sparkSession.createDataFrame(
-            [], "industry_a string, industry_b string, sessions long, correlation double"
-        )
     cells = means.join(F.broadcast(numbered), "sic_description").select("date", "k", "r")
-    partial = cells.repartition("date").mapInPandas(_block_moments(width), _MOMENTS)
+    partial = cells.repartition("date").mapInPandas(_block_moments(), _MOMENTS)
     sums = partial.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
     n = F.col("n").cast("double")
     cov = n * F.col("sab") - F.col("sa") * F.col("sb")

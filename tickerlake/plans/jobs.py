@@ -14,14 +14,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake import schemas
 from tickerlake.operators import analytics
 from tickerlake.operators import calendar as cal
 from tickerlake.operators import ema as ema_ops
+from tickerlake.operators import incremental
 from tickerlake.operators import macd as macd_ops
 from tickerlake.operators import moving, news, quality, serving, warehouse
 from tickerlake.operators import volatility as vol_ops
-from tickerlake.operators.bars import Market, bronze_bars
+from tickerlake.operators.bars import Market, bronze_bars, daily_bars
+from tickerlake.plans import pipelines
+from tickerlake.plans.pipelines import EMA_TABLE, MACD_TABLE, SMA_TABLE, VOL_TABLE
+from tickerlake.plans.store import Store
+from tickerlake.sources import ingest
+from tickerlake.sources.pages import accepted_pages as page_verdicts
 from tickerlake.sources.tables import read_bar_history, read_input
+from tickerlake.sources.vendor import vendor_series
 
 
 #: Bar measures the close-based indicators need (the tie-break fields).
@@ -316,8 +324,6 @@ def listing_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def load_industry_codes(spark: SparkSession, root: str) -> DataFrame:
     """Replace the industry-code table with the lookup file's integer codes."""
-    from tickerlake.plans import pipelines
-
     return pipelines.load_industry_codes(_store(spark, "industry-codes"), read_input(spark, root, "industry_codes"))
 
 
@@ -456,8 +462,6 @@ def sector_correlation(spark: SparkSession, root: str, ds: dt.date | None = None
 
 
 def _store(spark: SparkSession, prefix: str):
-    from tickerlake.plans.store import Store
-
     return Store.fresh(spark, prefix)
 
 
@@ -467,9 +471,7 @@ def _last_request_date(spark: SparkSession, root: str) -> dt.date:
 
 def accepted_pages(spark: SparkSession, root: str) -> DataFrame:
     """Every raw bar-page fetch with its acceptance verdict and reason."""
-    from tickerlake.sources.pages import accepted_pages as verdicts
-
-    return verdicts(read_input(spark, root, "bar_pages")).select(
+    return page_verdicts(read_input(spark, root, "bar_pages")).select(
         "fetch_id", "request_date", "page_token", "accepted", "reason", "status", "result_count"
     )
 
@@ -481,8 +483,6 @@ def load_daily_bars(
 
     This ready-to-run job records quarantined records and continues; the
     pipeline function fails on them unless told to continue."""
-    from tickerlake.plans import pipelines
-
     ds = ds or _last_request_date(spark, root)
     store = _store(spark, "daily-bars")
     return pipelines.load_daily_bars(store, read_input(spark, root, "bar_pages"), ds, continue_on_quarantine)
@@ -492,8 +492,6 @@ def daily_price_run(
     spark: SparkSession, root: str, ds: dt.date | None = None, continue_on_quarantine: bool = True
 ) -> DataFrame:
     """The trading-day job for ``ds`` (default: the latest request date)."""
-    from tickerlake.plans import pipelines
-
     ds = ds or _last_request_date(spark, root)
     store = _store(spark, "price-day")
     return pipelines.load_price_day(
@@ -504,15 +502,11 @@ def daily_price_run(
 
 def load_bar_history(spark: SparkSession, root: str) -> DataFrame:
     """Load the whole bar history into the date-partitioned bronze table."""
-    from tickerlake.plans import pipelines
-
     return pipelines.load_bar_history(_store(spark, "bar-history"), read_bar_history(spark, root))
 
 
 def publish_price_history(spark: SparkSession, root: str) -> DataFrame:
     """Audit every day of the history and publish only passing days."""
-    from tickerlake.plans import pipelines
-
     store = _store(spark, "publish-history")
     return pipelines.publish_price_history(store, bronze_bars(read_bar_history(spark, root)))
 
@@ -523,17 +517,12 @@ def _last_news_date(spark: SparkSession, root: str) -> dt.date:
 
 def load_news_day(spark: SparkSession, root: str, ds: dt.date | None = None) -> DataFrame:
     """Ingest and flatten one fetch day of news (default: the latest)."""
-    from tickerlake.plans import pipelines
-
     ds = ds or _last_news_date(spark, root)
     return pipelines.load_news_day(_store(spark, "news-day"), read_input(spark, root, "news_articles"), ds)
 
 
 def ingest_news(spark: SparkSession, root: str, ds: dt.date | None = None) -> DataFrame:
     """One fetch day of articles into the bronze news table."""
-    from tickerlake import schemas
-    from tickerlake.sources import ingest
-
     ds = ds or _last_news_date(spark, root)
     store = _store(spark, "ingest-news")
     rows, rejects = ingest.ingest_news(read_input(spark, root, "news_articles"), ds)
@@ -543,11 +532,9 @@ def ingest_news(spark: SparkSession, root: str, ds: dt.date | None = None) -> Da
 
 
 def _replace_checked(store, rows: DataFrame, rejects: DataFrame, table: str, schema) -> DataFrame:
-    from tickerlake.sources.ingest import IncompleteLoad
-
     if rejects.limit(1).count() > 0:
         store.replace(rejects, f"rejected_{table}")
-        raise IncompleteLoad(f"{table}: rows lack required fields; the table was not replaced")
+        raise ingest.IncompleteLoad(f"{table}: rows lack required fields; the table was not replaced")
     store.replace(rows, table)
     return store.read(table, schema)
 
@@ -556,9 +543,6 @@ def ingest_tickers(spark: SparkSession, root: str, ds: dt.date | None = None) ->
     """One listings snapshot (default: the newest) into the bronze ticker table.
 
     Fails, keeping the existing table, when no row has ``extraction_date = ds``."""
-    from tickerlake import schemas
-    from tickerlake.sources import ingest
-
     ds = ds or latest_listing_date(spark, root)
     rows, rejects = ingest.ingest_tickers(read_input(spark, root, "ticker_listings"), ds)
     if rows.limit(1).count() == 0 and rejects.limit(1).count() == 0:
@@ -572,9 +556,6 @@ def ingest_tickers(spark: SparkSession, root: str, ds: dt.date | None = None) ->
 
 def ingest_ticker_types(spark: SparkSession, root: str, ds: dt.date | None = None) -> DataFrame:
     """The security-type lookup, stamped with ``ds`` (default: newest listings date)."""
-    from tickerlake import schemas
-    from tickerlake.sources import ingest
-
     ds = ds or latest_listing_date(spark, root)
     rows, rejects = ingest.ingest_ticker_types(read_input(spark, root, "ticker_types"), ds)
     store = _store(spark, "ticker-types")
@@ -586,9 +567,6 @@ def ingest_ticker_types(spark: SparkSession, root: str, ds: dt.date | None = Non
 
 def _loaded_universe(spark: SparkSession, root: str, ds: dt.date, store) -> DataFrame:
     """Load the listings snapshot first, then read the universe from it."""
-    from tickerlake import schemas
-    from tickerlake.sources import ingest
-
     listings = read_input(spark, root, "ticker_listings")
     snap = warehouse.latest_snapshot_date(listings, ds)
     rows, _ = ingest.ingest_tickers(listings, snap)
@@ -598,9 +576,6 @@ def _loaded_universe(spark: SparkSession, root: str, ds: dt.date, store) -> Data
 
 def ingest_overview(spark: SparkSession, root: str, ds: dt.date | None = None) -> DataFrame:
     """Company profiles of the listed universe into the bronze overview table."""
-    from tickerlake import schemas
-    from tickerlake.sources import ingest
-
     ds = ds or latest_listing_date(spark, root)
     store = _store(spark, "overview")
     universe = _loaded_universe(spark, root, ds, store)
@@ -610,9 +585,6 @@ def ingest_overview(spark: SparkSession, root: str, ds: dt.date | None = None) -
 
 def ingest_related(spark: SparkSession, root: str, ds: dt.date | None = None) -> DataFrame:
     """Peer lists of the listed universe into the bronze related-tickers table."""
-    from tickerlake import schemas
-    from tickerlake.sources import ingest
-
     ds = ds or latest_listing_date(spark, root)
     store = _store(spark, "related")
     universe = _loaded_universe(spark, root, ds, store)
@@ -623,8 +595,6 @@ def ingest_related(spark: SparkSession, root: str, ds: dt.date | None = None) ->
 
 def refresh_dimensions(spark: SparkSession, root: str, ds: dt.date | None = None) -> DataFrame:
     """Reload the lookups and snapshot both dimensions for ``ds``."""
-    from tickerlake.plans import pipelines
-
     ds = ds or latest_listing_date(spark, root)
     return pipelines.refresh_dimensions(
         _store(spark, "dimensions"),
@@ -639,8 +609,6 @@ def backfill_indicators(
 ) -> DataFrame:
     """EMA, MACD and volatility for a range of sessions in one pass
     (default: the 91 days up to the last bar date)."""
-    from tickerlake.plans import pipelines
-
     m = market(spark, root)
     end = end or m.span[1]
     start = start or end - dt.timedelta(days=91)
@@ -649,8 +617,6 @@ def backfill_indicators(
 
 def _day_bars(spark: SparkSession, root: str):
     def read(day: dt.date) -> DataFrame:
-        from tickerlake.operators.bars import daily_bars
-
         return daily_bars(bronze_bars(read_bar_history(spark, root, day, day)))
 
     return read
@@ -664,8 +630,6 @@ def resume_indicator_marts(
     Defaults: ``end`` is the last bar date and ``p`` the session
     ``sessions`` sessions earlier; the state at ``p`` is first stored from
     the history forms, as a stopped daily run would have left it."""
-    from tickerlake.plans import pipelines
-
     m = market(spark, root)
     end = end or m.span[1]
     hol = holidays(spark, root)
@@ -679,15 +643,13 @@ def resume_indicator_marts(
 
 
 def _step(spark: SparkSession, root: str, ds: dt.date | None, table: str, schema, advance) -> DataFrame:
-    from tickerlake.plans import pipelines
-
     m = market(spark, root)
     ds = ds or m.span[1]
     hol = holidays(spark, root)
     p = pipelines.previous_session(hol, ds)
     store = _store(spark, f"{table}-step")
     history = pipelines.history_marts(m)
-    tables = [table] if table != pipelines.MACD_TABLE else [pipelines.EMA_TABLE, table]
+    tables = [table] if table != MACD_TABLE else [EMA_TABLE, table]
     for t in tables:
         store.overwrite_partitions(history[t].where(F.col("date") == F.lit(p)), t)
     pipelines.require_state(store, table, p)
@@ -698,10 +660,6 @@ def _step(spark: SparkSession, root: str, ds: dt.date | None, table: str, schema
 
 def sma_step(spark: SparkSession, root: str, ds: dt.date | None = None) -> DataFrame:
     """Advance the SMA mart one session from the previous session's rows."""
-    from tickerlake import schemas
-    from tickerlake.operators import incremental
-    from tickerlake.plans.pipelines import SMA_TABLE
-
     def advance(store, day, ds, p):
         prev = store.read_partition(SMA_TABLE, p, schemas.SMA_MART)
         store.overwrite_partitions(incremental.sma_step(day(ds), prev, ds), SMA_TABLE)
@@ -711,10 +669,6 @@ def sma_step(spark: SparkSession, root: str, ds: dt.date | None = None) -> DataF
 
 def ema_step(spark: SparkSession, root: str, ds: dt.date | None = None) -> DataFrame:
     """Advance the EMA mart one session from the previous session's state."""
-    from tickerlake import schemas
-    from tickerlake.operators import incremental
-    from tickerlake.plans.pipelines import EMA_TABLE
-
     def advance(store, day, ds, p):
         prev = store.read_partition(EMA_TABLE, p, schemas.EMA_MART)
         store.overwrite_partitions(incremental.ema_step(day(ds), prev, ds), EMA_TABLE)
@@ -734,16 +688,11 @@ def macd_step(spark: SparkSession, root: str, ds: dt.date | None = None) -> Data
     ``ds`` defaults to the latest session that has MACD values: in the warehouse
     form a missing close ends a ticker's EMA for good, so recent sessions
     can hold none."""
-    from tickerlake import schemas
-    from tickerlake.operators import incremental
-    from tickerlake.operators.macd import macd_ready as ready
-    from tickerlake.plans.pipelines import EMA_TABLE, MACD_TABLE
-
     def advance(store, day, ds, p):
         prev_ema = store.read_partition(EMA_TABLE, p, schemas.EMA_MART)
         store.overwrite_partitions(incremental.ema_step(day(ds), prev_ema, ds), EMA_TABLE)
         ema_today = store.read_partition(EMA_TABLE, ds, schemas.EMA_MART)
-        if ready(ema_today).where("ready").count() > 0:
+        if macd_ops.macd_ready(ema_today).where("ready").count() > 0:
             prev = store.read_partition(MACD_TABLE, p, schemas.MACD_MART)
             store.overwrite_partitions(incremental.macd_step(ema_today, prev, ds), MACD_TABLE)
 
@@ -752,10 +701,6 @@ def macd_step(spark: SparkSession, root: str, ds: dt.date | None = None) -> Data
 
 def volatility_step(spark: SparkSession, root: str, ds: dt.date | None = None) -> DataFrame:
     """Advance the volatility mart one session."""
-    from tickerlake import schemas
-    from tickerlake.operators import incremental
-    from tickerlake.plans.pipelines import VOL_TABLE
-
     def advance(store, day, ds, p):
         prev = store.read_partition(VOL_TABLE, p, schemas.VOLATILITY_MART)
         store.overwrite_partitions(incremental.volatility_step(day(ds), day(p), prev, ds), VOL_TABLE)
@@ -764,9 +709,6 @@ def volatility_step(spark: SparkSession, root: str, ds: dt.date | None = None) -
 
 
 def _vendor_load(spark: SparkSession, root: str, kind: str, since: dt.date | None) -> DataFrame:
-    from tickerlake import schemas
-    from tickerlake.sources.vendor import vendor_series
-
     store = _store(spark, f"vendor-{kind}")
     table = f"historical_{kind}"
     rows = vendor_series(read_input(spark, root, "vendor_indicators"), kind, since)

@@ -129,3 +129,11 @@ def test_daily_run_twice_gives_identical_tables(spark):
     marts2 = {t: sorted(map(tuple, store.read(t, s).collect()), key=str) for t, s in pipelines.MARTS.items()}
     assert first == second and marts1 == marts2
     assert first[0][1]["transactions"] is None
+
+
+def test_ensure_table_creates_an_empty_table(spark):
+    store = Store(spark, tempfile.mkdtemp(prefix="ensure-"))
+    store.ensure_table(pipelines.PRICE_FACT, schemas.PRICE_FACT)
+    store.ensure_table(pipelines.PRICE_FACT, schemas.PRICE_FACT)
+    table = store.read(pipelines.PRICE_FACT, schemas.PRICE_FACT)
+    assert table.count() == 0 and table.columns == schemas.PRICE_FACT.fieldNames()

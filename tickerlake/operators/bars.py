@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.dates import epoch_ns_to_date
 from tickerlake.functions.numeric import cents, round_half_up
-from tickerlake.operators.calendar import calendar_days, sessions
+from tickerlake.operators.calendar import calendar_days_within, sessions
 
 BAR_FIELDS = ("volume", "open", "close", "high", "low", "transactions")
 
@@ -93,8 +93,9 @@ def session_grid(bars: DataFrame, days: DataFrame) -> DataFrame:
 class Market:
     """Bars of one history and the session grid built from them.
 
-    Only the first and the last bar date are ever collected (when the
-    calendar is first needed); everything else stays lazy.
+    Everything stays lazy: the calendar is bounded by an aggregate of the
+    bars inside the same plan. ``span`` collects the first and last bar
+    date only for jobs that need them as parameters.
     """
 
     bar_history: DataFrame
@@ -119,8 +120,12 @@ class Market:
 
     @cached_property
     def days(self) -> DataFrame:
-        first, last = self.span
-        return calendar_days(self.holidays, first, last)
+        """The calendar from the first to the last bar date, bounded by a
+        one-row aggregate of the bars (no driver round trip)."""
+        bounds = self.bronze.where(F.col("ticker").isNotNull()).agg(
+            F.min("date").alias("lo"), F.max("date").alias("hi")
+        )
+        return calendar_days_within(self.holidays, bounds)
 
     @cached_property
     def grid(self) -> DataFrame:

@@ -46,18 +46,28 @@ def trading_calendar(holidays: DataFrame, start: dt.date, end: dt.date) -> DataF
 
 
 def calendar_days(holidays: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Every calendar day of ``[start, end]`` with its session numbering.
+    """Every calendar day of ``[start, end]`` with its session numbering
+    (see :func:`calendar_days_within`)."""
+    spark = holidays.sparkSession
+    bounds = spark.range(1).select(F.lit(start).alias("lo"), F.lit(end).alias("hi"))
+    return calendar_days_within(holidays, bounds)
+
 
-    Columns: ``date``, ``is_session``, ``idx`` (1-based session number, NULL
+def calendar_days_within(holidays: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Every calendar day between the ``lo`` and ``hi`` dates of the one-row
+    ``bounds`` DataFrame, with its session numbering.
+
+    ``bounds`` may itself be a query (say the first and last date of a bar
+    table), so the calendar can stay lazy. Columns: ``date``, ``is_session``, ``idx`` (1-based session number, NULL
     on closed days), ``ceil_idx`` (number of the first session on or after
     the day), ``prev_idx`` (number of the last session strictly before it)
     and ``last_idx`` (number of the span's last session). Session numbers
     are dense, so "the previous session" is ``idx - 1``.
     """
-    spark = holidays.sparkSession
     closed = closures(holidays).withColumn("closed", F.lit(True))
+    span = bounds.select(F.explode(F.sequence(F.col("lo"), F.col("hi"))).alias("date"))
     days = (
-        _day_span(spark, start, end)
+        span
         .join(F.broadcast(closed), "date", "left")
         .withColumn("is_session", is_weekday(F.col("date")) & F.col("closed").isNull())
         .drop("closed")

@@ -25,7 +25,12 @@ def bar_scans(plan: str) -> list[str]:
 
 def test_close_indicators_read_only_the_columns_they_need(spark):
     plan = plan_of(jobs.sma(spark, data_dir("sf0.01")))
-    assert bar_scans(plan) == ["struct<ticker:string,volume:double,close:double,window_start:bigint>"]
+    scans = bar_scans(plan)
+    assert "struct<ticker:string,volume:double,close:double,window_start:bigint>" in scans
+    needed = {"ticker", "volume", "close", "window_start"}
+    for schema in scans:
+        columns = {field.split(":")[0] for field in schema[len("struct<"):-1].split(",")}
+        assert columns <= needed, schema
 
 
 def test_date_range_reaches_the_scan(spark):

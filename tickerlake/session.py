@@ -18,9 +18,6 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Mart tables hold one folder per session; list them on the driver rather
-    # than with a Spark job per read (raise this back on object stores).
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
 
@@ -39,15 +36,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that need scratch tables (staged days, stored mart state) put them
     below this folder so that every executor can read them and a lost
-    executor does not lose them.
+    executor does not lose them. Where the setting is absent, a folder beside
+    the warehouse serves: the warehouse is shared by the cluster as well.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

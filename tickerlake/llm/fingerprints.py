@@ -14,10 +14,11 @@ without words, has an empty fingerprint, which is like another empty one
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.llm.quality import bound
+from tickerlake.llm.tables import staged
 
 UNIT, GRAM, WINDOW = 16, 5, 8  # WINDOW is a power of two
 
@@ -70,3 +71,52 @@ def likeness(left: Column, right: Column) -> Column:
 
     hashes = lambda f: F.array_distinct(F.transform(f, lambda x: x["hash"]))
     return bound(hashes(left), lambda a: bound(hashes(right), lambda b: ratio(a, b)))
+
+
+def compare_with_next(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
+    near_edited, near_next`` for every row.
+
+    The edited text has the last quarter of its characters replaced by the
+    first ones of the next document in order of id; the last document is
+    followed by the first. Rows are numbered by ranges of ids, each range by
+    itself, and meet their successor by number. Only the part of a text that an
+    edit can take travels with it, beside its fingerprint.
+    """
+    spark = docs.sparkSession
+    value = F.coalesce(docs[text], F.lit(""))
+    rows = docs.select(docs[doc_id].cast("long").alias("doc_id"), value.alias("text"))
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Ids and text hashes alone are ordered; texts stay where they are.
+    keys = rows.select("doc_id", F.xxhash64("text").alias("hash"), F.char_length("text").alias("n")).repartitionByRange(ranges, "doc_id", "hash")
+    keys = staged(keys.withColumn("range", F.spark_partition_id()), "fingerprint-order")
+    ordered = Window.partitionBy("range").orderBy("doc_id", "hash")
+    edges = keys.groupBy("range").agg(F.min(F.struct("doc_id", "hash", "n")).alias("first"))
+    # One row for each range.
+    along = Window.orderBy("range")
+    whole = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    after = edges.select("range", F.coalesce(F.lead("first").over(along), F.first("first").over(whole)).alias("after"))
+    links = keys.withColumn("next", F.lead(F.struct("doc_id", "hash", "n")).over(ordered)).join(F.broadcast(after), "range")
+    links = links.select("doc_id", "hash", "n", F.coalesce("next", "after").alias("next"))
+    # What the document before takes from this one: a quarter of its length.
+    wanted = links.select(
+        F.col("next.doc_id").alias("doc_id"), F.col("next.hash").alias("hash"),
+        F.struct(F.col("doc_id").alias("to_id"), F.col("hash").alias("to_hash"), F.floor(F.col("n") / 4).cast("int").alias("take")).alias("to"),
+    ).groupBy("doc_id", "hash").agg(F.collect_set("to").alias("to"))
+    prints = staged(
+        rows.withColumn("hash", F.xxhash64("text")).join(wanted, ["doc_id", "hash"]).select("doc_id", "hash", "text", "to", winnow(F.col("text")).alias("print")),
+        "fingerprints",
+    )
+    given = prints.select(F.explode("to").alias("to"), "text", F.col("print").alias("next_print")).select(
+        F.col("to.to_id").alias("doc_id"), F.col("to.to_hash").alias("hash"), F.expr("left(text, to.take)").alias("tail"), "next_print"
+    ).dropDuplicates(["doc_id", "hash"])
+    n = F.char_length("text")
+    edited = F.concat(F.expr("left(text, char_length(text) - cast(floor(char_length(text) / 4) as int))"), F.col("tail"))
+    both = staged(
+        prints.join(given, ["doc_id", "hash"]).select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), "print", "next_print"), "edited"
+    )
+    done = both.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "print", winnow(F.col("edited")).alias("edited_print"), "next_print")
+    return done.select(
+        "doc_id", "n_chars", "edited_sha256", as_text(F.col("print")).alias("fingerprint"), as_text(F.col("edited_print")).alias("edited_fingerprint"),
+        likeness(F.col("print"), F.col("edited_print")).alias("near_edited"), likeness(F.col("print"), F.col("next_print")).alias("near_next"),
+    )

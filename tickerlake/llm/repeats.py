@@ -207,7 +207,16 @@ def _shard_spans(shard: pa.Table) -> pa.Table:
     return pa.table({"key": pa.array(found.keys(), pa.int64()), "starts": pa.array([s for s, _ in spans], kind), "ends": pa.array([e for _, e in spans], kind)})
 
 
-def _removal(names: tuple[str, ...], columns: int):
+def _widened(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs, with characters that an edge would cut in half."""
+    flat = np.frombuffer(data + bytes(4), np.uint8)
+    inside = lambda at: (flat[at] & 0xC0) == 0x80
+    for _ in range(3):
+        starts, ends = starts - inside(starts), ends + inside(ends)
+    return merged(starts, ends)
+
+
+def _removal(names: tuple[str, ...], columns: int, whole_characters: bool):
     """Append the result columns to the rows' own first ``columns``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,6 +230,8 @@ def _removal(names: tuple[str, ...], columns: int):
                     starts, ends = merged(*(np.concatenate([np.asarray(s[side]) for s in spans]) for side in ("starts", "ends")))
                 else:
                     starts = ends = np.zeros(0, np.int64)
+                if whole_characters:
+                    starts, ends = _widened(data, starts, ends)
                 edges = [0, *np.stack([starts, ends], 1).ravel().tolist(), len(data)]
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 runs.append([{"start": a, "end": b} for a, b in zip(starts.tolist(), ends.tolist())])
@@ -231,9 +242,11 @@ def _removal(names: tuple[str, ...], columns: int):
     return run
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """``original`` (a struct of the row's columns), ``kept`` (the bytes that
-    stay) and ``removed`` (the maximal runs taken out) for every row."""
+def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", whole_characters: bool = False) -> DataFrame:
+    """``original`` (a struct of the row's other columns), ``kept`` (the bytes
+    that stay) and ``removed`` (the maximal runs taken out) for every row.
+
+    With ``whole_characters``, characters that a run covers in part go too."""
     spark = docs.sparkSession
     value = F.coalesce(docs[text], F.lit("")).cast("binary")
     rows = docs.select(
@@ -259,4 +272,4 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     judged = rows.join(firsts.hint("shuffle_hash"), "key", "left").join(spans.hint("shuffle_hash"), "key", "left")
     judged = judged.select("original", "text", "doc_id", "first_id", "spans")
     schema = T.StructType([*judged.schema.fields[:2], *T._parse_datatype_string("kept binary, removed array<struct<start: bigint, end: bigint>>").fields])
-    return judged.mapInArrow(_removal(tuple(schema.names), 2), schema)
+    return judged.mapInArrow(_removal(tuple(schema.names), 2, whole_characters), schema)

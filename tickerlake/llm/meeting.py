@@ -32,25 +32,46 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Big-endian bytes, all first bytes first: sorted values compress well."""
-    return values.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+def planes(values: np.ndarray) -> bytes:
+    """Compressed bytes of whole numbers, all first bytes first: the first
+    bytes of sorted values are nearly equal."""
+    data = values.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(values).to_bytes(4, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
-def _values(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(">u8")[:, 0].astype(np.uint64)
+def from_planes(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:4], "little")
+    flat = np.frombuffer(pa.decompress(data[4:], 8 * n, "zstd", asbytes=True), np.uint8) if n else np.zeros(0, np.uint8)
+    return np.ascontiguousarray(flat.reshape(8, -1).T).view(">u8")[:, 0].astype(np.uint64)
+
+
+def shortened(features: np.ndarray) -> np.ndarray:
+    """The upper 48 bits, which is what ``packed`` keeps of a feature."""
+    return features & np.uint64(2**64 - 2**16)
 
 
 def packed(features: np.ndarray, keys: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row for each bucket that has pairs."""
+    """One row for each bucket that has pairs. A row lists its keys once; its
+    pairs name them by number."""
     order = np.argsort(features)
-    features, keys = features[order], keys[order]
+    features, keys = shortened(features[order]), keys[order]
     width = np.uint64(2**64 // buckets + 1)
     edges = np.searchsorted(features, np.arange(1, buckets, dtype=np.uint64) * width)
     edges = np.concatenate([[0], edges, [len(features)]])
     used = np.flatnonzero(np.diff(edges))
-    cut = lambda a: [_planes(a[edges[b] : edges[b + 1]]) for b in used]
-    return pa.record_batch([pa.array(used, pa.int32()), pa.array(cut(features), pa.binary()), pa.array(cut(keys), pa.binary())], PACKED_SCHEMA)
+
+    def named(part: np.ndarray) -> bytes:
+        different, numbers = np.unique(part, return_inverse=True)
+        listed = planes(different)
+        return len(listed).to_bytes(4, "little") + listed + planes(numbers)
+
+    columns = [[f(x[edges[b] : edges[b + 1]]) for b in used] for f, x in ((planes, features), (named, keys))]
+    return pa.record_batch([pa.array(used, pa.int32()), *(pa.array(c, pa.binary()) for c in columns)], PACKED_SCHEMA)
+
+
+def _named(data: bytes) -> np.ndarray:
+    end = 4 + int.from_bytes(data[:4], "little")
+    return from_planes(data[4:end])[from_planes(data[end:]).astype(np.int64)]
 
 
 def places(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -59,8 +80,8 @@ def places(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     A key that has a feature twice counts as two, since a text may repeat
     itself; callers drop repeated pairs where that does not matter.
     """
-    features = np.concatenate([_values(x.as_py()) for x in bucket["features"]])
-    keys = np.concatenate([_values(x.as_py()) for x in bucket["keys"]])
+    features = np.concatenate([from_planes(x.as_py()) for x in bucket["features"]])
+    keys = np.concatenate([_named(x.as_py()) for x in bucket["keys"]])
     order = np.argsort(features)
     features, keys = features[order], keys[order]
     starts = np.flatnonzero(np.concatenate([[True], features[1:] != features[:-1]]))

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickerlake.llm.meeting import PACKED, mix, packed, parts_of, places
+from tickerlake.llm.meeting import PACKED, mix, packed, parts_of, places, shortened
 from tickerlake.llm.suffixes import common_prefixes, found_in, suffix_array
 from tickerlake.llm.tables import sliced, text_bytes
 
@@ -67,7 +67,7 @@ def anchors(flat: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     edge = np.zeros(width - 1, np.uint64)
     highest = _slide(np.concatenate([edge, least, edge]), width, np.maximum)
     found = np.flatnonzero((highest == hashes) & (highest > 0))
-    return found, hashes[found]
+    return found, shortened(hashes[found])
 
 
 def _anchor_pairs(buckets: int):

@@ -15,7 +15,8 @@ uses PartEnum signatures:
 * Empty contents say nothing and are left out, unless a set has so many that
   it might share no others.
 
-Sets that share a signature meet in one place (``meeting``), where their exact
+A set that shares fewer signatures than any link would need has no link.
+Other sets that share a signature meet in one place (``meeting``), where their exact
 similarity is computed block by block; only each set's link to its group
 leaves the task. Equal texts count as one set throughout.
 
@@ -32,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.meeting import PACKED, _planes, _values, mix, packed, parts_of, places
+from tickerlake.llm.meeting import PACKED, from_planes, mix, packed, parts_of, places, planes
 from tickerlake.llm.shingles import shingle_sets
 from tickerlake.llm.tables import sliced, staged, text_bytes
 
@@ -55,8 +56,9 @@ _differences = _allowed(2 * BANDS)
 _groups = np.where(BANDS <= SMALL, BANDS * 6 // 10 + 2, _differences // 2 + _differences * 3 // 40 + 4)
 
 
-def signatures(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All signatures, and the set each belongs to."""
+def signatures(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All signatures, the set each belongs to, and for each set the number of
+    signatures that it shares with any set it links with."""
     sizes = np.diff(offsets)
     sets = np.flatnonzero(sizes)
     own = np.searchsorted(BANDS, sizes[sets])
@@ -64,10 +66,13 @@ def signatures(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     sets, bands = np.concatenate([sets, sets[above > own]]), np.concatenate([own, above[above > own]])
     single = BANDS[bands] <= SMALL
     found = [_signed(values, offsets, sets[rows], bands[rows], 1 if one else PARTS) for one, rows in ((True, single), (False, ~single)) if rows.any()]
-    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    least = np.full(len(sizes), np.iinfo(np.int64).max)
+    for *_, members, shared in found:
+        np.minimum.at(least, members, shared)
+    return *(np.concatenate([x[i] for x in found] or [np.zeros(0, kind)]) for i, kind in enumerate((np.uint64, np.int64))), least
 
 
-def _signed(values: np.ndarray, offsets: np.ndarray, sets: np.ndarray, bands: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+def _signed(values: np.ndarray, offsets: np.ndarray, sets: np.ndarray, bands: np.ndarray, parts: int) -> tuple[np.ndarray, ...]:
     sizes, groups = offsets[sets + 1] - offsets[sets], _groups[bands]
     last = np.cumsum(sizes)
     members = values[np.repeat(offsets[sets] - (last - sizes), sizes) + np.arange(last[-1])]
@@ -92,7 +97,7 @@ def _signed(values: np.ndarray, offsets: np.ndarray, sets: np.ndarray, bands: np
     fit = groups - _allowed(sizes + sizes * 100 // SIMILAR) // (1 if parts == 1 else 2)
     signed = ~empty | (bare >= fit)[owner][:, None]
     result = mix(kept + label[:, None] + np.arange(1, kept.shape[1] + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    return result[signed], np.repeat(sets[owner], signed.sum(1))
+    return result[signed], np.repeat(sets[owner], signed.sum(1)), sets, np.maximum(1, np.where(bare >= fit, fit, fit - bare))
 
 
 def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +111,7 @@ def _signature_pairs(buckets: int):
         for batch in sliced(batches, "text", BATCH_BYTES):
             _, first = np.unique(batch["key"].to_numpy(), return_index=True)
             batch = batch.take(pa.array(np.sort(first)))
-            found, owner = signatures(*shingle_sets(*text_bytes(batch["text"])))
+            found, owner, _ = signatures(*shingle_sets(*text_bytes(batch["text"])))
             if len(found):
                 yield packed(found, batch["key"].to_numpy().view(np.uint64)[owner], buckets)
 
@@ -120,10 +125,14 @@ def _met(bucket: pa.Table) -> pa.Table:
     if len(key):
         starts = np.flatnonzero(np.concatenate([[True], signature[1:] != signature[:-1]]))
         other = np.repeat(np.maximum.reduceat(key, starts) != place[starts], np.diff(np.append(starts, len(key))))
-    rows = np.unique(np.stack([key[other], place[other], parts[other].astype(np.uint64)], 1), axis=0)
-    return pa.table({"key": rows[:, 0].view(np.int64), "place": rows[:, 1].copy().view(np.int64), "parts": rows[:, 2].astype(np.int32)}) if len(rows) else pa.table(
-        {"key": pa.array([], pa.int64()), "place": pa.array([], pa.int64()), "parts": pa.array([], pa.int32())}
-    )
+    # Signatures are counted once for each text, places kept once.
+    new = other.copy()
+    order = np.lexsort((key, signature))
+    new[order[1:]] &= (signature[order[1:]] != signature[order[:-1]]) | (key[order[1:]] != key[order[:-1]])
+    columns = np.stack([key[new], place[new], parts[new].astype(np.uint64)], 1)
+    rows, shared = np.unique(columns, axis=0, return_counts=True) if len(columns) else (columns, np.zeros(0, np.int64))
+    rows = np.ascontiguousarray(rows.T)
+    return pa.table({"key": rows[0].view(np.int64), "place": rows[1].view(np.int64), "parts": rows[2].astype(np.int32), "shared": shared.astype(np.int64)})
 
 
 SETS = "shard int, place bigint, doc_id bigint, shingles binary"
@@ -135,9 +144,12 @@ def _sets(shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text", BATCH_BYTES):
             values, offsets = shingle_sets(*text_bytes(batch["text"]))
+            *_, least = signatures(values, offsets)
             out = []
-            for row, (doc, key, met) in enumerate(zip(*(batch[c].to_pylist() for c in ("doc_id", "key", "met")))):
-                content = _planes(values[offsets[row] : offsets[row + 1]])
+            for row, (doc, key, met, shared) in enumerate(zip(*(batch[c].to_pylist() for c in ("doc_id", "key", "met", "shared")))):
+                if shared < least[row]:
+                    continue
+                content = planes(values[offsets[row] : offsets[row + 1]])
                 targets = {t for m in met for t in parts_of(key % 2**64, m["place"] % 2**64, m["parts"])}
                 out += [(t % shards, t - 2**64 if t >= 2**63 else t, doc, content) for t in targets]
             if out:
@@ -181,7 +193,7 @@ def _links(shard: pa.Table) -> pa.Table:
     found: list[tuple[np.ndarray, np.ndarray]] = []
     for rows in np.split(np.arange(len(place)), np.flatnonzero(np.diff(place)) + 1):
         if len(rows) > 1:
-            roots = group_roots([_values(contents[int(r)].as_py()) for r in rows])
+            roots = group_roots([from_planes(contents[int(r)].as_py()) for r in rows])
             joined = roots != np.arange(len(rows))
             found.append((doc[rows[joined]], doc[rows[roots[joined]]]))
     left, right = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.int64))
@@ -222,12 +234,12 @@ def similar_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     sized = staged(rows.mapInArrow(_sizes, "doc_id bigint, key bigint, n_shingles bigint"), "set-sizes")
     firsts = sized.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first_id"))
     pairs = rows.select("key", "text").mapInArrow(_signature_pairs(buckets), PACKED)
-    met = pairs.groupBy("bucket").applyInArrow(_met, "key bigint, place bigint, parts int")
-    met = met.groupBy("key").agg(F.collect_set(F.struct("place", "parts")).alias("met")).join(firsts, "key").select("first_id", "key", "met")
+    met = pairs.groupBy("bucket").applyInArrow(_met, "key bigint, place bigint, parts int, shared bigint")
+    met = met.groupBy("key").agg(F.collect_set(F.struct("place", "parts")).alias("met"), F.sum("shared").alias("shared")).join(firsts, "key").select("first_id", "key", "met", "shared")
     chosen = rows.select("doc_id", "text", F.col("key").alias("own_key")).join(
         met.hint("shuffle_hash"), (F.col("doc_id") == F.col("first_id")) & (F.col("own_key") == F.col("key"))
     )
-    sets = chosen.select("doc_id", "key", "text", "met").mapInArrow(_sets(max(1, total // SHARD_BYTES)), SETS)
+    sets = chosen.select("doc_id", "key", "text", "met", "shared").mapInArrow(_sets(max(1, total // SHARD_BYTES)), SETS)
     roots = components(sets.groupBy("shard").applyInArrow(_links, "left bigint, right bigint"))
 
     grouped = sized.join(firsts, "key", "left").join(roots, F.col("first_id") == F.col("node"), "left")

@@ -132,3 +132,11 @@ def test_volatility_value_matches_formula(spark):
     mean = sum(newest) / 7
     ssd = sum((x - mean) ** 2 for x in newest)
     assert row["annualised_7d_volatility"] == pytest.approx(math.sqrt(ssd / 7) * math.sqrt(252))
+
+
+def test_bollinger_bands_of_very_high_closes(spark):
+    from tickerlake.operators.moving import bollinger_bands
+
+    bars = spark.sql("select 'A' ticker, date_add(date'2024-01-01', cast(id as int)) date, 1e7 + id % 2 * 2 close from range(20)")
+    last = bollinger_bands(bars).orderBy("date").collect()[-1]
+    assert (last.middle, last.upper, last.lower) == (10_000_001.0, 10_000_003.0, 9_999_999.0)

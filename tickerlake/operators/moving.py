@@ -112,21 +112,18 @@ def bollinger_bands(bars: DataFrame, n: int = 20, width: float = 2.0) -> DataFra
     """Bollinger bands over the last ``n`` bars with a close: the mean plus
     and minus ``width`` population standard deviations.
 
-    Mean and variance come from exact integer sums of cents and squared
-    cents, so the result does not depend on summation order.
+    Both are taken over each window of whole cents in floating point, so
+    closes of any size fit.
     """
     kept = bars.select("ticker", "date", cents(round_half_up("close", 2)).alias("k")).where(
         F.col("k").isNotNull()
     )
     frame = Window.partitionBy("ticker").orderBy("date").rowsBetween(-(n - 1), 0)
-    s1 = F.sum("k").over(frame)
-    s2 = F.sum(F.col("k") * F.col("k")).over(frame)
-    cnt = F.count("k").over(frame)
-    stats = kept.select("ticker", "date", s1.alias("s1"), s2.alias("s2"), cnt.alias("cnt"))
-    full = F.col("cnt") == n
-    middle = F.col("s1") / F.lit(100.0 * n)
-    variance = (F.col("s2") * F.lit(n) - F.col("s1") * F.col("s1")) / F.lit(float(n * n) * 10000.0)
-    sd = F.sqrt(F.greatest(variance, F.lit(0.0)))
+    stats = kept.select(
+        "ticker", "date", F.count("k").over(frame).alias("cnt"),
+        (F.avg("k").over(frame) / 100).alias("mean"), (F.stddev_pop("k").over(frame) / 100).alias("sd"),
+    )
+    full, middle, sd = F.col("cnt") == n, F.col("mean"), F.col("sd")
     return stats.select(
         "ticker", "date",
         F.when(full, middle).alias("middle"),

@@ -1,6 +1,7 @@
 """Every corpus operator against a plain version, on small made-up rows that
 include null, empty, repeated and long texts."""
 
+import hashlib
 import os
 import random
 import zlib
@@ -133,6 +134,11 @@ def test_fingerprints(docs, texts, empty):
     rows = {r.doc_id: r for r in fingerprints.compare_with_next(docs).collect()}
     assert set(rows) == set(texts)
     assert rows[5].fingerprint == rows[6].fingerprint and rows[5].near_next == 1.0
+    order = sorted(texts)
+    for this, after in zip(order, order[1:] + order[:1]):
+        own, other = texts[this] or "", texts[after] or ""
+        edited = own[: len(own) - len(own) // 4] + other[: len(own) // 4]
+        assert (rows[this].n_chars, rows[this].edited_sha256) == (len(own), hashlib.sha256(edited.encode()).hexdigest())
     assert fingerprints.compare_with_next(empty).count() == 0
 
 

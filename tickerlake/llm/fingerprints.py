@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.llm.quality import bound
-from tickerlake.llm.tables import staged
 
 UNIT, GRAM, WINDOW = 16, 5, 8  # WINDOW is a power of two
+#: Text in one range of ids, which one task sorts.
+RANGE_BYTES = 16 << 20
 
 
 def winnow(text: Column) -> Column:
@@ -73,48 +74,51 @@ def likeness(left: Column, right: Column) -> Column:
     return bound(hashes(left), lambda a: bound(hashes(right), lambda b: ratio(a, b)))
 
 
+def _range_starts(rows: DataFrame) -> Column:
+    """The first ``(doc_id, hash)`` of each range of ids, ascending, as an array.
+    There is one for each ``RANGE_BYTES`` of text."""
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // RANGE_BYTES)
+    dealt = rows.select("doc_id", "hash").repartitionByRange(ranges, "doc_id", "hash").withColumn("range", F.spark_partition_id())
+    firsts = [r["first"] for r in dealt.groupBy("range").agg(F.min(F.struct("doc_id", "hash")).alias("first")).collect()]
+    firsts = sorted(((r["doc_id"], r["hash"]) for r in firsts), key=lambda r: (r[0] is not None, r[0] or 0, r[1])) or [(0, 0)]
+    return F.array(*(F.struct(F.lit(i).cast("long").alias("doc_id"), F.lit(h).cast("long").alias("hash")) for i, h in firsts))
+
+
+def _range_of(key: Column, starts: Column) -> Column:
+    """The number of the range that holds ``key``, by binary search."""
+    steps = F.lit([1 << b for b in reversed(range(31))])
+    fits = lambda at, step: (step < F.size(starts) - at) & (F.get(starts, at + step) <= key)
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(fits(at, step), at + step).otherwise(at))
+
+
 def compare_with_next(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
     near_edited, near_next`` for every row.
 
     The edited text has the last quarter of its characters replaced by the
     first ones of the next document in order of id; the last document is
-    followed by the first. Rows are numbered by ranges of ids, each range by
-    itself, and meet their successor by number. Only the part of a text that an
-    edit can take travels with it, beside its fingerprint.
+    followed by the first. Rows of one id follow each other by a hash of their
+    text.
+
+    Texts are dealt once, to ranges of ids in which they meet their successor.
+    The first row of a range also goes to the end of the range before.
     """
-    spark = docs.sparkSession
     value = F.coalesce(docs[text], F.lit(""))
-    rows = docs.select(docs[doc_id].cast("long").alias("doc_id"), value.alias("text"))
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Ids and text hashes alone are ordered; texts stay where they are.
-    keys = rows.select("doc_id", F.xxhash64("text").alias("hash"), F.char_length("text").alias("n")).repartitionByRange(ranges, "doc_id", "hash")
-    keys = staged(keys.withColumn("range", F.spark_partition_id()), "fingerprint-order")
-    ordered = Window.partitionBy("range").orderBy("doc_id", "hash")
-    edges = keys.groupBy("range").agg(F.min(F.struct("doc_id", "hash", "n")).alias("first"))
-    # One row for each range.
-    along = Window.orderBy("range")
-    whole = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    after = edges.select("range", F.coalesce(F.lead("first").over(along), F.first("first").over(whole)).alias("after"))
-    links = keys.withColumn("next", F.lead(F.struct("doc_id", "hash", "n")).over(ordered)).join(F.broadcast(after), "range")
-    links = links.select("doc_id", "hash", "n", F.coalesce("next", "after").alias("next"))
-    # What the document before takes from this one: a quarter of its length.
-    wanted = links.select(
-        F.col("next.doc_id").alias("doc_id"), F.col("next.hash").alias("hash"),
-        F.struct(F.col("doc_id").alias("to_id"), F.col("hash").alias("to_hash"), F.floor(F.col("n") / 4).cast("int").alias("take")).alias("to"),
-    ).groupBy("doc_id", "hash").agg(F.collect_set("to").alias("to"))
-    prints = staged(
-        rows.withColumn("hash", F.xxhash64("text")).join(wanted, ["doc_id", "hash"]).select("doc_id", "hash", "text", "to", winnow(F.col("text")).alias("print")),
-        "fingerprints",
-    )
-    given = prints.select(F.explode("to").alias("to"), "text", F.col("print").alias("next_print")).select(
-        F.col("to.to_id").alias("doc_id"), F.col("to.to_hash").alias("hash"), F.expr("left(text, to.take)").alias("tail"), "next_print"
-    ).dropDuplicates(["doc_id", "hash"])
-    n = F.char_length("text")
-    edited = F.concat(F.expr("left(text, char_length(text) - cast(floor(char_length(text) / 4) as int))"), F.col("tail"))
-    both = staged(
-        prints.join(given, ["doc_id", "hash"]).select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), "print", "next_print"), "edited"
+    rows = docs.select(docs[doc_id].cast("long").alias("doc_id"), value.alias("text"), F.xxhash64(value).alias("hash"))
+    starts, key = _range_starts(rows), F.struct("doc_id", "hash")
+    placed = rows.withColumn("own", _range_of(key, starts))
+    place = lambda number, guest: F.struct(number.alias("range"), F.lit(guest).alias("guest"))
+    home, before = place(F.col("own"), False), place(F.pmod(F.col("own") - 1, F.size(starts)), True)
+    places = F.when(F.get(starts, F.col("own")) == key, F.array(home, before)).otherwise(F.array(home))
+    dealt = placed.withColumn("place", F.explode(places)).select("place.*", "doc_id", "hash", "text").repartition("range")
+    along = Window.partitionBy("range").orderBy("guest", "doc_id", "hash")
+    following = dealt.withColumn("print", winnow(F.col("text"))).withColumns(
+        {"next_text": F.lead("text").over(along), "next_print": F.lead("print").over(along)}
     )
+    changed = "cast(floor(char_length(text) / 4) as int)"
+    edited = F.concat(F.expr(f"left(text, char_length(text) - {changed})"), F.expr(f"left(next_text, {changed})"))
+    both = following.where("not guest").select("doc_id", F.char_length("text").cast("long").alias("n_chars"), edited.alias("edited"), "print", "next_print")
     done = both.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "print", winnow(F.col("edited")).alias("edited_print"), "next_print")
     return done.select(
         "doc_id", "n_chars", "edited_sha256", as_text(F.col("print")).alias("fingerprint"), as_text(F.col("edited_print")).alias("edited_fingerprint"),

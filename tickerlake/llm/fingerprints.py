@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from tickerlake.llm.quality import bound
 
 UNIT, GRAM, WINDOW = 16, 5, 8  # WINDOW is a power of two
-#: Text in one range of ids, which one task sorts.
-RANGE_BYTES = 16 << 20
+#: Text in one range of ids at most, which one task sorts.
+RANGE_BYTES = 128 << 20
 
 
 def winnow(text: Column) -> Column:
@@ -76,9 +76,9 @@ def likeness(left: Column, right: Column) -> Column:
 
 def _range_starts(rows: DataFrame) -> Column:
     """The first ``(doc_id, hash)`` of each range of ids, ascending, as an array.
-    There is one for each ``RANGE_BYTES`` of text."""
+    Each task gets several ranges, which evens out their sizes."""
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // RANGE_BYTES)
+    ranges = max(8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // RANGE_BYTES)
     dealt = rows.select("doc_id", "hash").repartitionByRange(ranges, "doc_id", "hash").withColumn("range", F.spark_partition_id())
     firsts = [r["first"] for r in dealt.groupBy("range").agg(F.min(F.struct("doc_id", "hash")).alias("first")).collect()]
     firsts = sorted(((r["doc_id"], r["hash"]) for r in firsts), key=lambda r: (r[0] is not None, r[0] or 0, r[1])) or [(0, 0)]

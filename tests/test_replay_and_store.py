@@ -131,6 +131,40 @@ def test_daily_run_twice_gives_identical_tables(spark):
     assert first[0][1]["transactions"] is None
 
 
+def test_consecutive_days_continue_the_history_after_a_broken_seeding(spark):
+    days = weekdays(40)
+    closes = [100.0 + (i % 7) - 0.5 * (i % 3) for i in range(40)]
+    rows, holidays = bar_rows("STDY", closes, days), holidays_df(spark)
+    prior = bars_df(spark, rows[:-2])
+    store = Store(spark, tempfile.mkdtemp(prefix="days-"))
+    # As if the first run had ended after seeding one mart.
+    pipelines.seed_marts(store, Market(prior, holidays), days[-3], [pipelines.SMA_TABLE])
+    for ds, close in zip(days[-2:], closes[-2:]):
+        t_ms = (ds - dt.date(1970, 1, 1)).days * 86_400_000 + 5 * 3_600_000
+        record = f'{{"T":"STDY","v":1000,"o":{close},"c":{close},"h":{close + 1},"l":{close - 0.5},"t":{t_ms},"n":10}}'
+        body = f'{{"status":"OK","resultsCount":1,"results":[{record}]}}'
+        pipelines.load_price_day(store, _page(spark, ds, body), prior, holidays, ds)
+    for table, history in pipelines.history_marts(Market(bars_df(spark, rows), holidays)).items():
+        schema = pipelines.MARTS[table]
+        got, want = (
+            [tuple(r) for r in df.where(f"date = DATE '{days[-1]}'").select(*schema.fieldNames()).collect()]
+            for df in (store.read(table, schema), history)
+        )
+        assert len(want) == 1
+        assert_same(got, want, schema.fieldNames())
+
+
+def test_failed_refresh_leaves_the_table_as_it_was(spark):
+    store = Store(spark, tempfile.mkdtemp(prefix="replace-"))
+    schema = spark.range(1).schema
+    store.replace(spark.range(3), "lookup")
+    with pytest.raises(Exception, match="made-up failure"):
+        store.replace(spark.range(5).selectExpr("if(id = 4, raise_error('made-up failure'), id) AS id"), "lookup")
+    assert store.read("lookup", schema).count() == 3
+    store.replace(spark.range(2), "lookup")
+    assert store.read("lookup", schema).count() == 2
+
+
 def test_ensure_table_creates_an_empty_table(spark):
     store = Store(spark, tempfile.mkdtemp(prefix="ensure-"))
     store.ensure_table(pipelines.PRICE_FACT, schemas.PRICE_FACT)

@@ -17,7 +17,7 @@ restarting its buffers.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -114,11 +114,21 @@ def history_marts(market: Market, grid: DataFrame | None = None) -> dict[str, Da
     }
 
 
-def seed_marts(store: Store, market: Market, p: dt.date) -> None:
+def seed_missing(store: Store, history: DataFrame, holidays: DataFrame, p: dt.date) -> None:
+    """Seed every mart that has no state at all, which completes a seeding
+    that broke off. MACD may rightly be empty; it is seeded before volatility,
+    so it can only be unfinished while volatility is missing too."""
+    missing = [t for t in MARTS if not store.partitions(t)]
+    if set(missing) - {MACD_TABLE}:
+        seed_marts(store, Market(history, holidays, ("volume", "close")), p, missing)
+
+
+def seed_marts(store: Store, market: Market, p: dt.date, tables: Iterable[str] = tuple(MARTS)) -> None:
     """Store the history forms' rows of session ``p`` as mart state (the
-    grid is checkpointed once and the four marts read it)."""
+    grid is checkpointed once and the marts read it)."""
     for table, rows in history_marts(market, market.checkpointed_grid()).items():
-        store.overwrite_partitions(rows.where(F.col("date") == F.lit(p)), table)
+        if table in tables:
+            store.overwrite_partitions(rows.where(F.col("date") == F.lit(p)), table)
 
 
 def advance_marts(
@@ -131,9 +141,9 @@ def advance_marts(
     skips the state checks when the caller has just written ``p`` itself.
     """
     if check:
-        require_state(store, SMA_TABLE, p)
-        require_state(store, EMA_TABLE, p)
-        require_state(store, VOL_TABLE, p)
+        present = {t: require_state(store, t, p) for t in (SMA_TABLE, EMA_TABLE, VOL_TABLE)}
+        if len(set(present.values())) > 1:
+            raise StateError(f"only some marts have state for {p}: {present}")
         _macd_state_ok(store, p)
 
     def read(table: str) -> DataFrame:
@@ -187,8 +197,9 @@ def load_price_day(
 
     Closed days do nothing. The audit runs on the staged day; a failure
     raises :class:`~tickerlake.operators.quality.AuditFailure` and publishes
-    nothing. Earlier history (the previous session's bars, and mart state
-    when the store has none) comes from ``bar_history``.
+    nothing. The previous session's bars come from the store, or from
+    ``bar_history`` where the store did not load that day; so does the state
+    of marts that the store does not have yet.
     """
     spark = store.spark
     if not is_session(holidays, ds):
@@ -205,10 +216,12 @@ def load_price_day(
 
     p = previous_session(holidays, ds)
     history = bar_history.where(F.col("window_start") < F.lit(_day_start_ns(ds)))
-    if not any(store.partitions(t) for t in MARTS):
-        seed_marts(store, Market(history, holidays, ("volume", "close")), p)
-    bars_prev = daily_bars(bronze_bars(history).where(F.col("date") == F.lit(p)))
-    advance_marts(store, daily_bars(bronze_day), bars_prev, ds, p)
+    seed_missing(store, history, holidays, p)
+    if p in store.partitions(BRONZE_PRICES):
+        bronze_prev = store.read_partition(BRONZE_PRICES, p, schemas.DAILY_STOCK_PRICES)
+    else:
+        bronze_prev = bronze_bars(history).where(F.col("date") == F.lit(p))
+    advance_marts(store, daily_bars(bronze_day), daily_bars(bronze_prev), ds, p)
     return store.read_partition(PRICE_FACT, ds, schemas.PRICE_FACT)
 
 
@@ -304,16 +317,19 @@ def refresh_dimensions(
     _require_complete(type_rejects, "all_ticker_types")
     if tickers.limit(1).count() == 0:
         raise ingest.IncompleteLoad(f"listings snapshot {snap} is empty")
-    store.replace(tickers.withColumn("extraction_date", F.lit(ds).cast("date")), "all_tickers")
-    loaded = store.read("all_tickers", schemas.ALL_TICKERS)
+    stamped = tickers.withColumn("extraction_date", F.lit(ds).cast("date")).select(*schemas.ALL_TICKERS.fieldNames())
+    loaded = stamped.checkpoint()
     universe = warehouse.listed_universe(loaded)
     overview, overview_rejects = ingest.ingest_overview(profiles, universe, ds)
     _require_complete(overview_rejects, "overview")
     related = ingest.ingest_related(peers, universe, ds)
-    store.replace(type_rows, "all_ticker_types")
-    store.replace(overview, "overview")
-    store.replace(related, "related_tickers")
-    store.replace(warehouse.industry_codes(codes), "sic_description")
+    # Every source is read to its end before the first lookup changes.
+    ready = {
+        "all_tickers": loaded, "all_ticker_types": type_rows.checkpoint(), "overview": overview.checkpoint(),
+        "related_tickers": related.checkpoint(), "sic_description": warehouse.industry_codes(codes).checkpoint(),
+    }
+    for table, rows in ready.items():
+        store.replace(rows, table)
 
     dim = warehouse.ticker_dimension(
         loaded, profiles, codes, store.read("all_ticker_types", schemas.ALL_TICKER_TYPES), ds

@@ -22,6 +22,9 @@ from pyspark.sql import types as T
 from tickerlake.session import new_run_folder
 
 
+VERSION = "version-"
+
+
 class StateError(RuntimeError):
     """Raised when stored state needed to continue a mart is missing."""
 
@@ -79,9 +82,19 @@ class Store:
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         """The whole table (empty, with ``schema``, if it does not exist)."""
-        if not self.exists(name):
+        versions = self._versions(name)
+        finished = [v for v in versions if self._exists(f"{v}/_SUCCESS")]
+        if not self.exists(name) or (versions and not finished):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        return self.spark.read.schema(schema).parquet(finished[-1] if finished else self.path(name))
+
+    def _versions(self, name: str) -> list[str]:
+        """Folders of the full refreshes of a table, oldest first."""
+        if not self.exists(name):
+            return []
+        fs, p = self._fs_path(self.path(name))
+        names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+        return [f"{self.path(name)}/{n}" for n in names if n.startswith(VERSION)]
 
     def read_partition(self, name: str, day: dt.date, schema: T.StructType, column: str = "date") -> DataFrame:
         """One date partition, read from its own folder (so a job may read
@@ -121,8 +134,13 @@ class Store:
         )
 
     def replace(self, df: DataFrame, name: str) -> None:
-        """Full refresh of an unpartitioned table."""
-        df.write.mode("overwrite").parquet(self.path(name))
+        """Full refresh of an unpartitioned table.
+
+        Each refresh is written to a folder of its own and counts once it is
+        complete, so a failed one leaves the table as it was."""
+        versions = self._versions(name)
+        number = int(versions[-1].rpartition(VERSION)[2]) + 1 if versions else 1
+        df.write.parquet(f"{self.path(name)}/{VERSION}{number:09d}")
 
     def append_new(self, df: DataFrame, name: str, keys: Sequence[str], schema: T.StructType) -> None:
         """Append rows whose ``keys`` are not yet in the table (rerun-safe)."""

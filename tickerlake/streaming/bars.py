@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerlake import schemas
 from tickerlake.functions.dates import NANOS_PER_DAY
-from tickerlake.operators.bars import Market, bronze_bars, daily_bars
+from tickerlake.operators.bars import bronze_bars, daily_bars
 from tickerlake.plans import pipelines
 from tickerlake.plans.store import Store
 from tickerlake.sources.pages import daily_bars_from_pages
@@ -79,10 +79,10 @@ class BarMartStream:
             rows.write.mode("overwrite").parquet(f"{store.path(STREAM_BARS)}/date={day.isoformat()}")
         first = touched[0]
         p = pipelines.previous_session(self.holidays, first)
-        if not any(store.partitions(t) for t in pipelines.MARTS):
-            history = self.bar_history.where(F.col("window_start") < F.lit(_ns(first)))
-            pipelines.seed_marts(store, Market(history, self.holidays, ("volume", "close")), p)
-        else:
+        started = any(store.partitions(t) for t in pipelines.MARTS)
+        history = self.bar_history.where(F.col("window_start") < F.lit(_ns(first)))
+        pipelines.seed_missing(store, history, self.holidays, p)
+        if started:
             for table in (pipelines.SMA_TABLE, pipelines.EMA_TABLE, pipelines.VOL_TABLE):
                 if not pipelines.require_state(store, table, p):
                     raise pipelines.StateError(f"{table} has no state for {p}")

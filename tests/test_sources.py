@@ -129,3 +129,18 @@ def test_fetch_by_key_one_request_per_key(spark):
 def test_declared_schema_reads_by_name(spark):
     df = read_input(spark, data_dir("sf0.001"), "ticker_types")
     assert df.columns == ["code", "description", "asset_class", "locale"]
+
+
+def test_feed_reports_truncated_and_circular_pages():
+    from tickerlake.sources.feed import follow
+
+    class Pages:
+        """Made-up responses: two pages that name each other, and a cut one."""
+
+        bodies = {"a": '{"next_url": "b"}', "b": '{"next_url": "a"}', "cut": '{"next_url": "b'}
+
+        def get(self, url):
+            return 200, self.bodies[url], {}
+
+    assert [(r[2], r[5]) for r in follow(Pages(), "k", "a")] == [("a", None), ("b", "next_url names a page already read")]
+    assert [(r[2], r[5]) for r in follow(Pages(), "k", "cut")] == [("cut", "the body is not a JSON object")]

@@ -140,19 +140,35 @@ def next_page(body: str | None) -> str | None:
     return doc.get("next_url") if isinstance(doc, dict) else None
 
 
-def follow(transport, key: str, url: str, attempts: int = 3, backoff: float = 0.5, max_pages: int = 100_000):
+def follow(transport, key: str, url: str, attempts: int = 3, backoff: float = 0.5):
     """Yield ``(key, page, url, status, body, error, attempts)`` for every
-    page of one request, following ``next_url`` after successful pages."""
-    page = 1
-    while url and page <= max_pages:
+    page of one request, following ``next_url`` after successful pages.
+
+    A page that is no JSON object, or that names a page already read, ends the
+    feed with an error in its row, so that a load can tell it is incomplete."""
+    page, seen = 1, set()
+    while url:
+        seen.add(url)
         status, body, error, tries = fetch(transport, url, attempts, backoff)
+        following = None
+        if status == 200:
+            following = next_page(body)
+            if not _is_object(body):
+                error = "the body is not a JSON object"
+            elif following in seen:
+                error, following = "next_url names a page already read", None
         yield key, page, url, status, body, error, tries
-        if status != 200:
-            return
-        url = next_page(body)
+        url = following
         page += 1
 
 
+def _is_object(body: str | None) -> bool:
+    try:
+        return isinstance(json.loads(body or ""), dict)
+    except ValueError:
+        return False
+
+
 class _Request(InputPartition):
     def __init__(self, key: str, url: str):
         self.key, self.url = key, url

@@ -71,6 +71,17 @@ def test_similar_groups(docs, texts, empty):
     assert similar.similar_groups(empty).count() == 0
 
 
+def test_linked_short_sets_share_enough_signatures():
+    rng = np.random.default_rng(11)
+    # Shingles of both sets, of the first and of the second alone: at the border of a link.
+    for both, first, second in [(3, 0, 1), (6, 1, 1), (6, 0, 2), (9, 0, 3), (9, 1, 2), (12, 2, 2), (48, 8, 8), (60, 0, 20)]:
+        for _ in range(400):
+            values = rng.integers(0, 2**64, both + first + second, np.uint64)
+            sets = [values[: both + first], np.concatenate([values[:both], values[both + first :]])]
+            found, owner, least = similar.signatures(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+            assert len(np.intersect1d(found[owner == 0], found[owner == 1])) >= least.max()
+
+
 def test_byte_pairs_equal_tiktoken(docs, texts):
     path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

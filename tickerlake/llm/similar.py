@@ -97,7 +97,8 @@ def _signed(values: np.ndarray, offsets: np.ndarray, sets: np.ndarray, bands: np
     fit = groups - _allowed(sizes + sizes * 100 // SIMILAR) // (1 if parts == 1 else 2)
     signed = ~empty | (bare >= fit)[owner][:, None]
     result = mix(kept + label[:, None] + np.arange(1, kept.shape[1] + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    return result[signed], np.repeat(sets[owner], signed.sum(1)), sets, np.maximum(1, np.where(bare >= fit, fit, fit - bare))
+    # A linked set may leave its empty ones out, so they count for neither.
+    return result[signed], np.repeat(sets[owner], signed.sum(1)), sets, np.maximum(1, fit - bare)
 
 
 def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -161,6 +161,18 @@ def test_page_text(spark):
     assert (found[8], found[9]) == ("", "b")
 
 
+def test_edited_copies_and_bold_text_are_no_template(spark):
+    # Made-up articles: numbers 0 to 7 are one article with a word changed in each.
+    parts = [f"Paragraph {k} of the article that several pages of the site carry." for k in range(6)]
+    copies = [[p.replace("several", f"some{i}") if k == i % 6 else p for k, p in enumerate(parts)] for i in range(8)]
+    others = [[f"Article {i} has text {k} of its own, which is on no other page." for k in range(4)] for i in range(8, 20)]
+    html = lambda texts: "<article>" + "".join(f"<p>{t}</p>" for t in texts) + "<p>Follow us</p></article>"
+    rows = [(i, "http://a.example/", html(t)) for i, t in enumerate(copies + others)]
+    rows += [(i, "http://b.example/", f"<article><p><b>Bold {i}<p>Plain {i}</article>") for i in range(20, 28)]
+    found = {r.original.page_id: r.text for r in page_text.extract(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert found == {i: "\n".join(t) for i, t in enumerate(copies + others)} | {i: f"Bold {i}\nPlain {i}" for i in range(20, 28)}
+
+
 def test_revisits(spark):
     tag = lambda v: [("ETag", v), ("Content-Length", "9")]
     rows = [

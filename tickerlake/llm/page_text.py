@@ -5,7 +5,8 @@ article (menus, footers, forms, scripts and so on, by tag, role or class) go
 at once. Every other element's subtree is hashed, and Spark counts on how many
 pages of the host each hash occurs: a subtree found on many of them is part of
 the site's template, and its blocks go too. Pages with the same text count
-once, so copies of an article are no template.
+once, and so do pages that mostly consist of the same repeated text, so copies
+of an article are no template, even with small changes in each.
 
 On pages with an ``article`` or ``main`` element, only text inside it counts.
 White space in a block becomes one space; blocks are joined by a line break.
@@ -75,7 +76,9 @@ class PageReader(HTMLParser):
         text = " ".join("".join(self.text).split())
         self.text = []
         if text:
-            self.stack[-1].hash.update(b"\0" + text.encode("utf-8", "replace"))
+            # Inline elements have no hash of their own in the page's tree.
+            holder = next(e for e in reversed(self.stack) if e.tag not in INLINE)
+            holder.hash.update(b"\0" + text.encode("utf-8", "replace"))
             self.blocks.append((text, [], any(e.main for e in self.stack[-1:])))
 
     def _close(self) -> None:
@@ -163,8 +166,21 @@ def extract(pages: DataFrame, html: str = "html", url: str = "url") -> DataFrame
     seen = read.select("host", page.alias("page"), F.explode(F.array_distinct(F.flatten("blocks.around"))).alias("node")).distinct()
     totals = read.select("host", page.alias("page")).distinct().groupBy("host").agg(F.count("*").alias("pages"))
     repeated = seen.groupBy("host", "node").agg(F.count("*").alias("n")).where(F.col("n") >= PAGES)
-    templates = repeated.join(totals, "host").where(F.col("n") >= SHARE * F.col("pages"))
+    often = repeated.join(totals, "host").where(F.col("n") >= SHARE * F.col("pages"))
     # A host has few of them: together they make up a few of its pages.
+    often = staged(often.groupBy("host").agg(F.collect_list("node").alias("often")), "page-repeats")
+
+    # Edited copies of an article repeat its paragraphs too: count them as one page.
+    length = lambda blocks: F.aggregate(blocks, F.lit(0), lambda n, b: n + F.length(b["text"]))
+    again = F.filter("blocks", lambda b: F.arrays_overlap(b["around"], F.col("often")))
+    longest = F.array_max(F.transform(again, lambda b: F.struct(F.length(b["text"]), b["text"])))
+    copied = 2 * length(again) >= length(F.col("blocks"))
+    nodes = F.array_intersect(F.flatten("blocks.around"), F.col("often"))
+    counted = read.join(often, "host").select("host", F.when(copied, F.xxhash64(longest)).otherwise(page).alias("page"), nodes.alias("nodes"))
+    totals = counted.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    seen = counted.select("host", "page", F.explode("nodes").alias("node")).distinct()
+    repeated = seen.groupBy("host", "node").agg(F.count("*").alias("n")).where(F.col("n") >= PAGES)
+    templates = repeated.join(totals, "host").where(F.col("n") >= SHARE * F.col("pages"))
     templates = staged(templates.groupBy("host").agg(F.collect_list("node").alias("template")), "page-templates")
     own = read.join(templates, "host", "left")
     kept = F.filter("blocks", lambda b: F.col("template").isNull() | ~F.arrays_overlap(b["around"], F.col("template")))

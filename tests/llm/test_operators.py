@@ -173,6 +173,23 @@ def test_edited_copies_and_bold_text_are_no_template(spark):
     assert found == {i: "\n".join(t) for i, t in enumerate(copies + others)} | {i: f"Bold {i}\nPlain {i}" for i in range(20, 28)}
 
 
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ("<div class='content-sidebar-wrap'><p>Text</div>", "Text"),
+        ("<body><div class='page has-sidebar'><article class='comments-open'>Text</article></div>", "Text"),
+        ("<div class='sidebar'><main><p>Text<div class='ad'>Buy</div></main></div>", "Text"),
+        ("<main><div class='widget'><article>Text</article></div></main>", "Text"),
+        ("<article class='social'>Text</article>", "Text"),
+        ("<article>Text</article><div id='comments'><article>Reply</article></div>", "Text"),
+        ("<p>Text<div class='wide sidebar'>Links</div>", "Text"),
+        ("<span class='ad'>Buy<article>Text</article></span>", "Text"),
+    ],
+)
+def test_marked_parts_of_pages(html, text):
+    assert [block[0] for block in page_text.PageReader().read(html)] == [text]
+
+
 def test_revisits(spark):
     tag = lambda v: [("ETag", v), ("Content-Length", "9")]
     rows = [

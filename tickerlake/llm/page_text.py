@@ -9,6 +9,8 @@ once, and so do pages that mostly consist of the same repeated text, so copies
 of an article are no template, even with small changes in each.
 
 On pages with an ``article`` or ``main`` element, only text inside it counts.
+A class or id never drops that element or one around it; articles inside such
+parts, which may be comments or teasers, count where the page has no other.
 White space in a block becomes one space; blocks are joined by a line break.
 A null or empty page has an empty text. A page without a usable URL belongs to
 the nameless host. Repeated rows give equal results.
@@ -16,7 +18,6 @@ the nameless host. Repeated rows give equal results.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -43,7 +44,7 @@ NOT_TEXT = frozenset(
     "object svg canvas audio video dialog menu".split()
 )
 ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert".split())
-#: Words of a class or id that mark parts other than the article.
+#: Classes and ids that mark parts other than the article.
 MARKS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer header masthead menu modal nav navbar navigation newsletter notice notification popup promo promoted "
@@ -55,21 +56,26 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 
 
 class _Element:
-    __slots__ = ("tag", "dropped", "main", "hash", "blocks")
+    __slots__ = ("tag", "never", "marked", "main", "hash", "blocks")
 
-    def __init__(self, tag: str, dropped: bool, main: bool, first_block: int):
-        self.tag, self.dropped, self.main, self.blocks = tag, dropped, main, first_block
+    def __init__(self, tag: str, never: bool, marked: bool, main: str, first_block: int):
+        self.tag, self.never, self.marked, self.main, self.blocks = tag, never, marked, main, first_block
         self.hash = xxhash.xxh64(tag.encode())
 
+    @property
+    def dropped(self) -> bool:
+        return self.never or self.marked
+
 
 class PageReader(HTMLParser):
-    """Collects ``blocks`` (text, hashes of the elements around it, inside the
-    main element or not) of one page."""
+    """Collects ``blocks`` of one page: text, hashes of the elements around it,
+    and the main element it is in: its tag, "marked" if a class or id marks that
+    element or one around it, or nothing."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, list[int], bool]] = []
-        self.stack = [_Element("", False, False, 0)]
+        self.blocks: list[tuple[str, list[int], str]] = []
+        self.stack = [_Element("", False, False, "", 0)]
         self.text: list[str] = []
 
     def _end_block(self) -> None:
@@ -79,7 +85,7 @@ class PageReader(HTMLParser):
             # Inline elements have no hash of their own in the page's tree.
             holder = next(e for e in reversed(self.stack) if e.tag not in INLINE)
             holder.hash.update(b"\0" + text.encode("utf-8", "replace"))
-            self.blocks.append((text, [], any(e.main for e in self.stack[-1:])))
+            self.blocks.append((text, [], self.stack[-1].main))
 
     def _close(self) -> None:
         if self.stack[-1].tag not in INLINE:
@@ -105,19 +111,21 @@ class PageReader(HTMLParser):
         if tag == "br":
             self.text.append(" ")
         if tag not in INLINE and tag not in VOID or tag == "hr":
-            if not self.stack[-1].dropped:
+            if not self.stack[-1].dropped or tag in MAIN:
                 self._end_block()
             self._close_open({"p"})
             self._close_open(ENDS.get(tag, set()))
         if tag in VOID:
             return
         above = self.stack[-1]
-        dropped = above.dropped or tag in NOT_TEXT
-        if not dropped and tag not in ("html", "body"):
+        never, marked, main = above.never or tag in NOT_TEXT, above.marked, above.main
+        if not never and tag not in ("html", "body"):
             values = {k: v.lower() for k, v in attrs if v and k in ("class", "id", "role")}
-            marked = re.split(r"[^a-z0-9]+", f"{values.get('class', '')} {values.get('id', '')}") if values else ()
-            dropped = values.get("role") in ROLES or not MARKS.isdisjoint(marked)
-        self.stack.append(_Element(tag, dropped, above.main or tag in MAIN, len(self.blocks)))
+            never = values.get("role") in ROLES
+            marked = marked or not MARKS.isdisjoint(f"{values.get('class', '')} {values.get('id', '')}".split())
+        if tag in MAIN:
+            main, marked = "marked" if marked or main == "marked" else "article" if main == "article" else tag, False
+        self.stack.append(_Element(tag, never, marked, main, len(self.blocks)))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -136,13 +144,15 @@ class PageReader(HTMLParser):
         if not self.stack[-1].dropped:
             self.text.append(data)
 
-    def read(self, html: str) -> list[tuple[str, list[int], bool]]:
+    def read(self, html: str) -> list[tuple[str, list[int], str]]:
         self.feed(html)
         self.close()
         while len(self.stack) > 1:
             self._close()
         self._end_block()
         inside = [b for b in self.blocks if b[2]]
+        if any(b[2] == "article" for b in inside):
+            inside = [b for b in inside if b[2] != "marked"]
         return inside or self.blocks
 
 

@@ -110,7 +110,7 @@ def test_paged_feed_source_replays_recorded_pages(spark):
     }).to_parquet(path)
     df = feed.read_paged_feed(
         spark, [("a", "https://feed.test/a"), ("b", "https://feed.test/b")],
-        "tickerlake.sources.feed:ReplayTransport", {"path": path}, backoff=0.0,
+        "tests.replay:ReplayTransport", {"path": path}, backoff=0.0,
     )
     rows = sorted((r["request_key"], r["page"], r["http_status"], r["attempts"]) for r in df.collect())
     assert rows == [("a", 1, 200, 2), ("a", 2, 200, 1), ("b", 1, 200, 1)]
@@ -121,7 +121,7 @@ def test_fetch_by_key_one_request_per_key(spark):
     path = os.path.join(folder, "answers.parquet")
     pd.DataFrame({"url": ["https://feed.test/t/AAA"], "attempt": [1], "http_status": [200], "body": ['{"status":"OK"}']}).to_parquet(path)
     keys = spark.createDataFrame([("AAA",), ("BBB",), ("AAA",)], "ticker string")
-    rows = feed.fetch_by_key(keys, "https://feed.test/t/{key}", "tickerlake.sources.feed:ReplayTransport",
+    rows = feed.fetch_by_key(keys, "https://feed.test/t/{key}", "tests.replay:ReplayTransport",
                              {"path": path}, tasks=2, min_interval=0.0, backoff=0.0).collect()
     assert sorted((r["request_key"], r["http_status"]) for r in rows) == [("AAA", 200), ("BBB", 404)]
 

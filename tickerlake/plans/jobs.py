@@ -608,10 +608,10 @@ def backfill_indicators(
     spark: SparkSession, root: str, start: dt.date | None = None, end: dt.date | None = None
 ) -> DataFrame:
     """EMA, MACD and volatility for a range of sessions in one pass
-    (default: the 91 days up to the last bar date)."""
+    (default: from the first bar date to the last)."""
     m = market(spark, root)
     end = end or m.span[1]
-    start = start or end - dt.timedelta(days=91)
+    start = start or m.span[0]
     return pipelines.backfill_indicators(_store(spark, "backfill"), m, start, end)
 
 

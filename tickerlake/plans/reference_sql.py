@@ -870,15 +870,13 @@ FROM vol WHERE date = (SELECT hi FROM span)"""
 
 BACKFILL_INDICATORS = "WITH RECURSIVE " + _GRID + _EMA_BODY + _MACD_BODY + _RETURNS_BODY + """,
 vol AS (""" + _VOL_SELECT + """),
-lo AS (SELECT hi - INTERVAL 91 DAY AS start, hi FROM span),
-e AS (SELECT * FROM ema WHERE date BETWEEN (SELECT start FROM lo) AND (SELECT hi FROM lo)),
-m AS (SELECT * FROM macd WHERE date BETWEEN (SELECT start FROM lo) AND (SELECT hi FROM lo)),
-v AS (SELECT * FROM vol WHERE date BETWEEN (SELECT start FROM lo) AND (SELECT hi FROM lo))
+e AS (SELECT * FROM ema),
+m AS (SELECT * FROM macd)
 SELECT coalesce(e.ticker, m.ticker, v.ticker) AS ticker, coalesce(e.date, m.date, v.date) AS date,
        e.ema_12_day, e.ema_26_day, m.macd_line, m.signal_line, m.signal_line_crossover, m.zero_crossover,
        v.annualised_7d_volatility, v.annualised_30d_volatility
 FROM e FULL OUTER JOIN m ON m.ticker = e.ticker AND m.date = e.date
-FULL OUTER JOIN v ON v.ticker = coalesce(e.ticker, m.ticker) AND v.date = coalesce(e.date, m.date)"""
+FULL OUTER JOIN vol v ON v.ticker = coalesce(e.ticker, m.ticker) AND v.date = coalesce(e.date, m.date)"""
 
 RESUME_INDICATOR_MARTS = "WITH RECURSIVE " + _GRID + _EMA_BODY + _MACD_BODY + _RETURNS_BODY + """,
 sma AS (""" + _SMA_SELECT + """),

@@ -98,6 +98,19 @@ def test_no_retry_on_client_error_or_bad_json():
     assert feed.next_page("not json") is None
 
 
+def test_bars_of_another_date_are_quarantined(spark):
+    # Made-up page of 2 January 2025 with a bar of that day and one of the day before.
+    bar = {"v": 1.0, "o": 1.0, "c": 1.0, "h": 1.0, "l": 1.0}
+    day = 1735776000000
+    results = [{"T": "AAA", "t": day, **bar}, {"T": "BBB", "t": day - 86400000, **bar}]
+    body = json.dumps({"status": "OK", "resultsCount": 2, "results": results})
+    pages = spark.createDataFrame([("f", "p", 200, body)], "fetch_id string, page_token string, http_status int, body string").selectExpr(
+        "*", "DATE'2025-01-02' request_date", "timestamp_seconds(0) fetched_at")
+    bars, _, quarantined = daily_bars_from_pages(pages)
+    assert [r["ticker"] for r in bars.collect()] == ["AAA"]
+    assert [(r["ticker"], r["missing"]) for r in quarantined.collect()] == [("BBB", "other date")]
+
+
 def test_paged_feed_source_replays_recorded_pages(spark):
     folder = tempfile.mkdtemp(prefix="replay-")
     path = os.path.join(folder, "answers.parquet")

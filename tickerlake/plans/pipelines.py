@@ -175,7 +175,7 @@ def load_daily_bars(
     bad = quarantined.checkpoint()
     store.overwrite_partitions(bad.withColumnRenamed("request_date", "day"), "quarantined_records", "day")
     if not continue_on_quarantine and bad.limit(1).count() > 0:
-        raise QuarantineError(f"bar records of {ds} lack required fields; see quarantined_records")
+        raise QuarantineError(f"bar records of {ds} lack required fields or have another date; see quarantined_records")
     day = bars.where(F.col("date") == F.lit(ds))
     store.overwrite_partitions(day, BRONZE_PRICES)
     return store.read_partition(BRONZE_PRICES, ds, schemas.DAILY_STOCK_PRICES)

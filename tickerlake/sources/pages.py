@@ -109,7 +109,8 @@ def daily_bars_from_pages(pages: DataFrame, ds: dt.date | None = None) -> tuple[
     """Bronze bars of the accepted pages (of request date ``ds`` when given).
 
     Returns ``(bars, rejected_pages, quarantined_records)``; ``bars`` has the
-    bronze price columns.
+    bronze price columns. A load writes the request date only, so a record of
+    another date is quarantined, with ``other date`` in ``missing``.
     """
     if ds is not None:
         pages = pages.where(F.col("request_date") == F.lit(ds))
@@ -118,6 +119,8 @@ def daily_bars_from_pages(pages: DataFrame, ds: dt.date | None = None) -> tuple[
         "fetch_id", "request_date", "page_token", "reason", "status"
     )
     records = page_records(latest_accepted(verdicts))
+    other = F.when(F.col("date") != F.col("request_date"), F.array(F.lit("other date"))).otherwise(F.array().cast("array<string>"))
+    records = records.withColumn("missing", F.concat("missing", other))
     valid = F.size("missing") == 0
     bars = records.where(valid).select(
         "ticker", "volume", "open", "close", "high", "low", "date", "transactions"

@@ -57,3 +57,17 @@ def groups(texts):
             a, b = sorted((find(a), find(b)))
             root[b] = a
     return {i: find(i) for i in texts}
+
+
+def line_key(line):
+    return re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\v\f\r"))
+
+
+def without_shared_lines(texts, min_chars=20, min_docs=3):
+    """``{id: text}`` to ``{id: text that stays}``."""
+    holders = defaultdict(set)
+    for i, text in texts.items():
+        for line in (text or "").split("\n"):
+            holders[line_key(line)].add(i)
+    stays = lambda i, key: len(key) < min_chars or len(holders[key]) < min_docs or max(holders[key]) == i
+    return {i: "\n".join(x for x in (t or "").split("\n") if stays(i, line_key(x))) for i, t in texts.items()}

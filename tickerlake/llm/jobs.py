@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import bpe, fingerprints, packing, page_text, quality, repeats, similar, token_store, toxicity
+from tickerlake.llm import bpe, fingerprints, lines, packing, page_text, quality, repeats, similar, token_store, toxicity
 from tickerlake.llm.tables import read_documents
 from tickerlake.session import new_run_folder
 
@@ -91,3 +91,10 @@ def main_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     pages = spark.read.parquet(f"{root.rstrip('/')}/pages.parquet").select("page_id", "url", "html")
     return page_text.extract(pages).select("original.page_id", "original.url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def shared_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that many documents share."""
+    return lines.drop_repeated(read_documents(spark, root, "doc_id", "text")).select(
+        F.col("original.doc_id").alias("doc_id"), "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256")
+    )

@@ -71,3 +71,26 @@ def without_shared_lines(texts, min_chars=20, min_docs=3):
             holders[line_key(line)].add(i)
     stays = lambda i, key: len(key) < min_chars or len(holders[key]) < min_docs or max(holders[key]) == i
     return {i: "\n".join(x for x in (t or "").split("\n") if stays(i, line_key(x))) for i, t in texts.items()}
+
+
+def one_edit(a, b):
+    """Whether one inserted, deleted or replaced character turns ``a`` into ``b``."""
+    a, b = sorted((a, b), key=len)
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    return len(a) + 1 == len(b) and any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
+
+
+def variants(counts, ratio=5):
+    """``{word: n}`` to ``{word: (n_near, form, root)}``."""
+    near = {w: [v for v in counts if one_edit(w, v)] for w in counts}
+    form = {}
+    for w, found in near.items():
+        best = min(found, key=lambda v: (-counts[v], v), default=None)
+        if best is not None and counts[best] >= ratio * counts[w]:
+            form[w] = best
+
+    def root(w):
+        return root(form[w]) if w in form else w
+
+    return {w: (len(near[w]), form.get(w), root(w)) for w in counts}

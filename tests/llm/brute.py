@@ -94,3 +94,25 @@ def variants(counts, ratio=5):
         return root(form[w]) if w in form else w
 
     return {w: (len(near[w]), form.get(w), root(w)) for w in counts}
+
+
+def aligned(sides):
+    """``{id: (a tokens, b tokens)}``, each a list of (id, bytes), to ``{id: (groups
+    as text, links of most widespread pairs, sum of pair counts)}``."""
+    groups, links = {}, {}
+    for i, (a, b) in sides.items():
+        found, links[i] = [], []
+        while a:
+            x, y = [a[0]], [b[0]]
+            a, b = a[1:], b[1:]
+            while (more := sum(len(t) for _, t in x) - sum(len(t) for _, t in y)) != 0:
+                side, rest = (x, a) if more < 0 else (y, b)
+                side.append(rest.pop(0))
+            found.append("|".join(",".join(str(k) for k, _ in side) for side in (x, y)))
+            links[i] += [(p, q) for p, _ in x for q, _ in y]
+        groups[i] = ";".join(found)
+    docs = Counter(pair for found in links.values() for pair in set(found))
+    most = defaultdict(int)
+    for (p, _), n in docs.items():
+        most[p] = max(most[p], n)
+    return {i: (groups[i], sum(docs[x] == most[x[0]] for x in found), sum(docs[x] for x in found)) for i, found in links.items()}

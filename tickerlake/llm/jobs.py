@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import bpe, fingerprints, lines, packing, page_text, quality, repeats, similar, token_store, toxicity
+from tickerlake.llm import alignment, bpe, fingerprints, lines, packing, page_text, quality, repeats, similar, token_store, toxicity
 from tickerlake.llm.tables import read_documents
 from tickerlake.session import new_run_folder
 
@@ -98,3 +98,15 @@ def shared_lines(spark: SparkSession, root: str) -> DataFrame:
     return lines.drop_repeated(read_documents(spark, root, "doc_id", "text")).select(
         F.col("original.doc_id").alias("doc_id"), "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def aligned_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies meet in every document."""
+    docs = read_documents(spark, root, "doc_id", "text")
+    found = alignment.align(
+        docs, _file(tokenizers, "byte_bpe_50k.json"), _file(tokenizers, "piece_bpe_32k.model"),
+        groups=lambda written: F.when(written == "", "").otherwise(F.sha2(written, 256)),
+    )
+    return found.select(
+        "original.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256")
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Holiday statuses that close the exchange for the whole day.
@@ -126,3 +126,65 @@ def sessions_only(bars: DataFrame, holidays: DataFrame, date_col: str = "date")
     return bars.where(is_weekday(F.col(date_col))).join(
         F.broadcast(closed), F.col(date_col) == F.col("__closed"), "left_anti"
     )
+
+
+#: Closures that no yearly rule gives: a range of days each.
+ONE_OFF_CLOSURES = [
+    ("2001-09-11", "2001-09-14"), ("2004-06-11", "2004-06-11"), ("2007-01-02", "2007-01-02"), ("2012-10-29", "2012-10-30"),
+    ("2018-12-05", "2018-12-05"), ("2025-01-09", "2025-01-09"),
+]
+
+
+def easter_sunday(year: Column) -> Column:
+    """The date of Western Easter: the Sunday after the first full moon of
+    spring, by the moon's 19-year cycle and the Gregorian leap rules."""
+    century, golden = F.floor(year / 100), year % 19
+    # Days from 21 March to the full moon, which are 0 to 28.
+    drift = century - F.floor(century / 4) - F.floor((8 * century + 13) / 25)
+    moon = (19 * golden + drift + 15) % 30
+    moon = moon - F.when((moon == 29) | ((moon == 28) & (golden > 10)), 1).otherwise(0)
+    full = F.date_add(F.make_date(year, F.lit(3), F.lit(21)), moon.cast("int"))
+    return F.next_day(full, "Sunday")
+
+
+def _nth_monday(year: Column, month: int, n: int) -> Column:
+    return F.next_day(F.date_add(F.make_date(year, F.lit(month), F.lit(1)), 7 * n - 8), "Monday")
+
+
+def _observed(day: Column) -> Column:
+    """A holiday on a Sunday moves to Monday, one on a Saturday to Friday."""
+    return F.date_add(day, F.when(F.dayofweek(day) == 1, 1).when(F.dayofweek(day) == 7, -1).otherwise(0))
+
+
+def rule_closures(years: DataFrame) -> DataFrame:
+    """``year`` and ``holiday_date`` of the exchange's closures in ``years``."""
+    year = F.col("year")
+    day = lambda month, d: F.make_date(year, F.lit(month), F.lit(d))
+    new_year = day(1, 1)
+    yearly = F.array(
+        F.when(F.dayofweek(new_year) != 7, _observed(new_year)),
+        F.when(year >= 1998, _nth_monday(year, 1, 3)),
+        _nth_monday(year, 2, 3),
+        F.date_sub(easter_sunday(year), 2),
+        F.date_sub(_nth_monday(year, 6, 1), 7),
+        F.when(year >= 2022, _observed(day(6, 19))),
+        _observed(day(7, 4)),
+        _nth_monday(year, 9, 1),
+        F.next_day(F.date_add(day(11, 1), 20), "Thursday"),
+        _observed(day(12, 25)),
+    )
+    spans = [F.sequence(F.lit(a).cast("date"), F.lit(b).cast("date")) for a, b in ONE_OFF_CLOSURES]
+    single = F.filter(F.flatten(F.array(*spans)), lambda d: F.year(d) == year)
+    found = years.select("year", F.explode(F.concat(yearly, single)).alias("holiday_date"))
+    return found.where("holiday_date IS NOT NULL").distinct()
+
+
+def closure_calendar(holidays: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """``holiday_date`` and ``source`` of every full-day closure from the first
+    year to the last. Years with a row in the holiday table come from there
+    (``table``), the others follow the exchange's rules (``rule``)."""
+    wanted = holidays.sparkSession.range(first_year, last_year + 1).select(F.col("id").cast("int").alias("year"))
+    listed = F.broadcast(holidays.select(F.year("holiday_date").alias("year")).distinct())
+    table = closures(holidays).where(F.year("date").between(first_year, last_year)).select(F.col("date").alias("holiday_date"), F.lit("table").alias("source"))
+    rules = rule_closures(wanted.join(listed, "year", "left_anti"))
+    return table.unionByName(rules.select("holiday_date", F.lit("rule").alias("source")))

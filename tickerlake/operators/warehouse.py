@@ -52,7 +52,12 @@ def distinct_articles(articles: DataFrame) -> DataFrame:
 def news_fact(articles: DataFrame) -> DataFrame:
     """One row per article insight (one row with NULL insight fields when an
     article has none), ``published_utc`` parsed, ``date`` the fetch day."""
-    exploded = distinct_articles(articles).select(
+    return flattened(distinct_articles(articles))
+
+
+def flattened(articles: DataFrame) -> DataFrame:
+    """:func:`news_fact` of articles whose repeats are removed already."""
+    exploded = articles.select(
         "id", "title", "article_url", "description", "keywords", "tickers",
         F.inline_outer("insights"),
         parse_utc_timestamp("published_utc").alias("published_utc"),

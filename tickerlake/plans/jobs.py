@@ -23,7 +23,7 @@ from tickerlake.operators import macd as macd_ops
 from tickerlake.operators import moving, news, quality, serving, warehouse
 from tickerlake.operators import volatility as vol_ops
 from tickerlake.operators.bars import Market, bronze_bars, daily_bars
-from tickerlake.plans import pipelines
+from tickerlake.plans import feeds, pipelines
 from tickerlake.plans.pipelines import EMA_TABLE, MACD_TABLE, SMA_TABLE, VOL_TABLE
 from tickerlake.plans.store import Store
 from tickerlake.sources import ingest
@@ -725,3 +725,56 @@ def load_vendor_sma(spark: SparkSession, root: str, since: dt.date | None = None
 def load_vendor_ema(spark: SparkSession, root: str, since: dt.date | None = None) -> DataFrame:
     """The vendor's EMA series since ``since`` (default: all) into the historical table."""
     return _vendor_load(spark, root, "ema", since)
+
+
+# ----------------------------------------------------------------- whole feeds
+
+#: Where the vendor's endpoints are.
+API = "https://api.marketfeed.test"
+
+
+def _listed_tickers(spark: SparkSession, root: str) -> DataFrame:
+    listings = read_input(spark, root, "ticker_listings")
+    return listings.join(F.broadcast(listings.agg(F.max("extraction_date").alias("extraction_date"))), "extraction_date", "left_semi")
+
+
+def read_paged_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Every page of every feed the vendor answers, in the order of
+    ``next_url``, with the error that makes a feed incomplete."""
+    answers = feeds.land(_store(spark, "paged-feed"), read_input(spark, root, "api_responses"), "pages")
+    lists = answers.where(~F.col("url").rlike("/v1/(related-companies|indicators)/"))
+    return feeds.feed_pages(lists)
+
+
+def fetch_by_key(spark: SparkSession, root: str, api: str = API) -> DataFrame:
+    """The raw answer to one request for peers per ticker of the latest listings."""
+    answers = feeds.land(_store(spark, "by-key"), read_input(spark, root, "api_responses"), "answers")
+    keys = _listed_tickers(spark, root).where("ticker IS NOT NULL").select("ticker").distinct()
+    return feeds.asked(keys.withColumn("url", F.concat(F.lit(f"{api}/v1/related-companies/"), F.url_encode("ticker"))), answers).select(
+        "ticker", "url", "http_status", "body", "error", "attempts"
+    )
+
+
+def price_feed_run(spark: SparkSession, root: str) -> DataFrame:
+    """Load, audit and publish every session the daily-bars feed offers."""
+    return feeds.price_feed_run(_store(spark, "price-feed"), read_input(spark, root, "api_responses"), holidays(spark, root))
+
+
+def news_feed_run(spark: SparkSession, root: str) -> DataFrame:
+    """Load and flatten the articles of every date the news feed offers."""
+    return feeds.news_feed_run(_store(spark, "news-feed"), read_input(spark, root, "api_responses"))
+
+
+def reference_feed_run(spark: SparkSession, root: str, ds: dt.date | None = None) -> DataFrame:
+    """Replace the lookup tables from the vendor's endpoints (stamped today)."""
+    return feeds.reference_feed_run(_store(spark, "reference-feed"), read_input(spark, root, "api_responses"), API, ds or dt.date.today())
+
+
+def vendor_indicator_run(spark: SparkSession, root: str) -> DataFrame:
+    """The vendor's six moving averages of every listed ticker by date."""
+    return feeds.vendor_indicator_run(_store(spark, "vendor-indicators"), read_input(spark, root, "api_responses"), _listed_tickers(spark, root), API)
+
+
+def closure_calendar(spark: SparkSession, root: str, first_year: int = 2000, last_year: int = 2040) -> DataFrame:
+    """Full-day closures of a range of years, by rule where the table has none."""
+    return cal.closure_calendar(holidays(spark, root), first_year, last_year)

@@ -328,8 +328,7 @@ def refresh_dimensions(
         "all_tickers": loaded, "all_ticker_types": type_rows.checkpoint(), "overview": overview.checkpoint(),
         "related_tickers": related.checkpoint(), "sic_description": warehouse.industry_codes(codes).checkpoint(),
     }
-    for table, rows in ready.items():
-        store.replace(rows, table)
+    store.replace_together(ready)
 
     dim = warehouse.ticker_dimension(
         loaded, profiles, codes, store.read("all_ticker_types", schemas.ALL_TICKER_TYPES), ds

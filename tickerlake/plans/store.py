@@ -6,14 +6,17 @@
 * ``stage_write`` puts unaudited rows in a staging folder readers of the
   table never look at; ``publish_staged`` copies them in partition by
   partition and then removes the staging folder if this store made it.
-* ``replace`` is a full refresh, ``append_new`` an append that skips keys
-  already present so a rerun adds nothing.
+* ``replace`` is a full refresh, ``replace_together`` one of several tables
+  that switches all of them at once, ``append_new`` an append that skips keys
+  already present so a rerun adds nothing, and ``merge_columns`` fills single
+  columns of stored rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +26,9 @@ from tickerlake.session import new_run_folder
 
 
 VERSION = "version-"
+#: Folder of the files that name each refreshed table's current version. The
+#: newest file counts, and it names all tables.
+POINTERS = "_current"
 
 
 class StateError(RuntimeError):
@@ -82,11 +88,40 @@ class Store:
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         """The whole table (empty, with ``schema``, if it does not exist)."""
-        versions = self._versions(name)
-        finished = [v for v in versions if self._exists(f"{v}/_SUCCESS")]
-        if not self.exists(name) or (versions and not finished):
+        current = self._current().get(name)
+        if current is None and (not self.exists(name) or self._versions(name)):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(finished[-1] if finished else self.path(name))
+        return self.spark.read.schema(schema).parquet(f"{self.path(name)}/{current}" if current else self.path(name))
+
+    def _pointers(self) -> list[str]:
+        folder = self.path(POINTERS)
+        if not self._exists(folder):
+            return []
+        fs, p = self._fs_path(folder)
+        return sorted(n for s in fs.listStatus(p) if (n := s.getPath().getName()).endswith(".json") and n[0] != ".")
+
+    def _current(self) -> dict[str, str]:
+        """The folder of the current version of every refreshed table."""
+        files = self._pointers()
+        if not files:
+            return {}
+        fs, p = self._fs_path(f"{self.path(POINTERS)}/{files[-1]}")
+        stream = fs.open(p)
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _point_to(self, versions: dict[str, str]) -> None:
+        files = self._pointers()
+        number = int(files[-1].removesuffix(".json")) + 1 if files else 1
+        fs, hidden = self._fs_path(f"{self.path(POINTERS)}/.{number:09d}.json")
+        stream = fs.create(hidden, True)
+        stream.write(json.dumps(versions).encode())
+        stream.close()
+        # Readers see the file once it has its name, which happens in one step.
+        if not fs.rename(hidden, self._fs_path(f"{self.path(POINTERS)}/{number:09d}.json")[1]):
+            raise StateError("the new table versions could not be made current; the old ones stay")
 
     def _versions(self, name: str) -> list[str]:
         """Folders of the full refreshes of a table, oldest first."""
@@ -134,13 +169,35 @@ class Store:
         )
 
     def replace(self, df: DataFrame, name: str) -> None:
-        """Full refresh of an unpartitioned table.
-
-        Each refresh is written to a folder of its own and counts once it is
-        complete, so a failed one leaves the table as it was."""
-        versions = self._versions(name)
-        number = int(versions[-1].rpartition(VERSION)[2]) + 1 if versions else 1
-        df.write.parquet(f"{self.path(name)}/{VERSION}{number:09d}")
+        """Full refresh of an unpartitioned table."""
+        self.replace_together({name: df})
+
+    def replace_together(self, tables: Mapping[str, DataFrame]) -> None:
+        """Full refresh of unpartitioned tables that belong together.
+
+        Each is written to a new folder of its own. One pointer file then makes
+        all of them current, so a failure at any point leaves every old table
+        readable. Old folders stay for readers that still use them."""
+        written = {}
+        for name, df in tables.items():
+            versions = self._versions(name)
+            number = int(versions[-1].rpartition(VERSION)[2]) + 1 if versions else 1
+            written[name] = f"{VERSION}{number:09d}"
+            df.write.parquet(f"{self.path(name)}/{written[name]}")
+        self._point_to(self._current() | written)
+
+    def merge_columns(self, df: DataFrame, name: str, keys: Sequence[str], schema: T.StructType, partition_by: str = "date") -> None:
+        """Merge rows into a partitioned table by ``keys``: a value of ``df``
+        replaces the stored one, a NULL leaves it, and new keys are added. Only
+        the partitions of ``df`` are read and written."""
+        new = df.select(*schema.fieldNames()).checkpoint()
+        if self.exists(name):
+            touched = F.broadcast(new.select(partition_by).distinct())
+            old = self.read(name, schema).join(touched, partition_by, "left_semi")
+            both = new.alias("new").join(old.alias("old"), list(keys), "full")
+            columns = [F.col(c) if c in keys else F.coalesce(f"new.{c}", f"old.{c}").alias(c) for c in schema.fieldNames()]
+            new = both.select(*columns).checkpoint()
+        self.overwrite_partitions(new, name, partition_by)
 
     def append_new(self, df: DataFrame, name: str, keys: Sequence[str], schema: T.StructType) -> None:
         """Append rows whose ``keys`` are not yet in the table (rerun-safe)."""

@@ -48,6 +48,10 @@ VENDOR_INDICATORS = _struct(
     ("ticker", S), ("indicator", S), ("window_size", I), ("timestamp", L), ("value", D),
 )
 MARKET_HOLIDAYS = _struct(("holiday_date", DATE), ("name", S), ("status", S), ("close_time_et", S))
+API_RESPONSES = _struct(("url", S), ("attempt", I), ("http_status", I), ("body", S))
+PORTFOLIO_HOLDINGS = _struct(
+    ("holding_id", S), ("user_id", S), ("ticker", S), ("shares", D), ("start_date", DATE), ("end_date", DATE),
+)
 
 INPUTS: dict[str, T.StructType] = {
     "bar_history": BAR_HISTORY,
@@ -60,9 +64,12 @@ INPUTS: dict[str, T.StructType] = {
     "industry_codes": INDUSTRY_CODES,
     "vendor_indicators": VENDOR_INDICATORS,
     "market_holidays": MARKET_HOLIDAYS,
+    "api_responses": API_RESPONSES,
+    "portfolio_holdings": PORTFOLIO_HOLDINGS,
 }
 
 # Warehouse tables.
+LANDED_ANSWERS = _struct(("url", S), ("http_status", I), ("body", S), ("error", S), ("attempts", I))
 DAILY_STOCK_PRICES = _struct(
     ("ticker", S), ("volume", D), ("open", D), ("close", D), ("high", D), ("low", D),
     ("date", DATE), ("transactions", I),

@@ -118,7 +118,13 @@ def daily_bars_from_pages(pages: DataFrame, ds: dt.date | None = None) -> tuple[
     rejected = verdicts.where(~F.col("accepted")).select(
         "fetch_id", "request_date", "page_token", "reason", "status"
     )
-    records = page_records(latest_accepted(verdicts))
+    bars, quarantined = split_records(page_records(latest_accepted(verdicts)))
+    return bars, rejected, quarantined
+
+
+def split_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(bars, quarantined)`` of :func:`page_records` rows: records that lack
+    a required field or have another date than their request are no bars."""
     other = F.when(F.col("date") != F.col("request_date"), F.array(F.lit("other date"))).otherwise(F.array().cast("array<string>"))
     records = records.withColumn("missing", F.concat("missing", other))
     valid = F.size("missing") == 0
@@ -128,7 +134,7 @@ def daily_bars_from_pages(pages: DataFrame, ds: dt.date | None = None) -> tuple[
     quarantined = records.where(~valid).select(
         "request_date", "page_token", "fetch_id", "ticker", "date", F.array_join("missing", ",").alias("missing")
     )
-    return bars, rejected, quarantined
+    return bars, quarantined
 
 
 OVERVIEW_RESULT = T.StructType([

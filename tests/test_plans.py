@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from tickerlake.operators import moving, serving
 from tickerlake.plans import jobs
 from tests.support import data_dir
 
@@ -24,7 +25,7 @@ def bar_scans(plan: str) -> list[str]:
 
 
 def test_close_indicators_read_only_the_columns_they_need(spark):
-    plan = plan_of(jobs.sma(spark, data_dir("sf0.01")))
+    plan = plan_of(moving.sma(jobs.market(spark, data_dir("sf0.01")).grid))
     scans = bar_scans(plan)
     assert "struct<ticker:string,volume:double,close:double,window_start:bigint>" in scans
     needed = {"ticker", "volume", "close", "window_start"}
@@ -53,3 +54,15 @@ def test_bars_shuffle_at_most_twice(spark):
 def test_no_row_at_a_time_python(spark, name):
     plan = plan_of(getattr(jobs, name)(spark, data_dir("sf0.01")))
     assert "BatchEvalPython" not in plan
+
+
+def test_group_performance_reads_only_the_asked_days(spark, tmp_path):
+    root, day = data_dir("sf0.01"), dt.date(2025, 6, 2)
+    for name, rows in (("bars", jobs.load_bar_history(spark, root)), ("marts", jobs.annualised_volatility(spark, root))):
+        rows.where("date >= '2025-05-01'").write.partitionBy("date").parquet(f"{tmp_path}/{name}")
+    stored = [spark.read.parquet(f"{tmp_path}/{name}") for name in ("bars", "marts")]
+    found = serving.group_performance(*stored, jobs.dimension(spark, root), jobs.read_input(spark, root, "news_articles"), day, day)
+    filters = re.findall(r"PartitionFilters: (\[[^\n]*\])", plan_of(found))
+    assert len(filters) >= 2 and all(f.count("2025-06-02") == 2 for f in filters)
+    rows = found.collect()
+    assert rows and all(r.first_close == r.last_close for r in rows)

@@ -45,6 +45,8 @@ CASES = [
     ("ema_standard", sql.EMA_STANDARD, False),
     ("macd_standard", sql.MACD_STANDARD, False),
     ("rsi", sql.RSI, False),
+    ("portfolio_performance", sql.PORTFOLIO_PERFORMANCE, False),
+    ("group_performance", sql.GROUP_PERFORMANCE, False),
 ]
 
 

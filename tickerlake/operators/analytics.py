@@ -104,27 +104,33 @@ def sector_correlation(returns: DataFrame, dimension: DataFrame, tolerance: floa
 
 
 def portfolio_performance(grid: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Daily value and return of portfolios.
-
-    ``holdings`` has ``portfolio, ticker, shares``. A position is valued at
-    the ticker's latest close on or before the session (carried across
-    sessions without a bar); the daily return is the change in value from
-    the portfolio's previous session, NULL on its first. Columns:
-    ``portfolio, date, value, daily_return, positions``.
+    """Daily value and return of every user's lots.
+
+    A lot (``user_id, ticker, shares, start_date, end_date``) counts on the
+    sessions from its start to its end (NULL: still held), once its ticker has
+    had a close. It is valued at the latest close, which carries over sessions
+    without a bar. ``daily_return`` is in percent and covers the lots held on
+    both sessions, so that buying and selling are no gains; it is NULL without
+    such a lot. Columns: ``user_id, date, value, daily_return, positions``.
     """
-    w = Window.partitionBy("ticker").orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
-    priced = grid.select("ticker", "date", F.last("c", ignorenulls=True).over(w).alias("price")).where(
-        F.col("price").isNotNull()
-    )
-    values = (
-        priced.join(holdings.select("portfolio", "ticker", "shares"), "ticker")
-        .groupBy("portfolio", "date")
-        .agg(F.sum(F.col("shares") * F.col("price")).alias("value"), F.count(F.lit(1)).alias("positions"))
-    )
-    order = Window.partitionBy("portfolio").orderBy("date")
-    prev = F.lag("value").over(order)
-    return values.select(
-        "portfolio", "date", "value",
-        (F.try_divide(F.col("value"), prev) - F.lit(1.0)).alias("daily_return"),
-        "positions",
+    w = Window.partitionBy("ticker").orderBy("idx")
+    price = F.last("c", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    priced = grid.select("ticker", "date", "idx", price.alias("price")).select(
+        "ticker", "date", F.trunc("date", "month").alias("month"), "price",
+        F.lag("price").over(w).alias("before"), F.lag("date").over(w).alias("session_before"),
+    ).where("price IS NOT NULL")
+    # Lots meet prices month by month: the lots of a popular ticker spread over
+    # as many keys as there are months, and no lot meets a month it misses.
+    last = F.broadcast(grid.agg(F.max("date").alias("last")))
+    lots = holdings.select("user_id", "ticker", "shares", "start_date", "end_date").join(last).withColumn(
+        "until", F.least(F.coalesce("end_date", "last"), "last")
+    ).where("start_date <= until")
+    months = F.sequence(F.trunc("start_date", "month"), F.trunc("until", "month"), F.expr("INTERVAL 1 MONTH"))
+    held = lots.withColumn("month", F.explode(months)).join(priced, ["ticker", "month"]).where("date BETWEEN start_date AND until")
+    kept = F.when((F.col("start_date") <= F.col("session_before")) & F.col("before").isNotNull(), F.col("shares"))
+    values = held.groupBy("user_id", "date").agg(
+        F.sum(F.col("shares") * F.col("price")).alias("value"), F.sum(kept * F.col("price")).alias("now"),
+        F.sum(kept * F.col("before")).alias("base"), F.count_distinct("ticker").alias("positions"),
     )
+    change = (F.try_divide("now", "base") - 1) * 100
+    return values.select("user_id", "date", "value", change.alias("daily_return"), "positions")

@@ -13,7 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.functions.dates import parse_utc_timestamp, utc_date
 from tickerlake.functions.numeric import round_half_up
+from tickerlake.operators.bars import daily_bars
 
 
 def _in_range(df: DataFrame, start: dt.date | None, end: dt.date | None, col: str = "date") -> DataFrame:
@@ -199,3 +201,41 @@ def peer_volatility_gap(vol_mart: DataFrame, related: DataFrame, ds: dt.date) ->
             (F.col("own_vol") - F.col("peer_mean_vol")).alias("gap"),
         )
     )
+
+
+def group(dim: DataFrame, industry: str | None = None, lo: float | None = None, hi: float | None = None) -> DataFrame:
+    """The tickers of a dimension snapshot in an industry and a range of market
+    caps (both ends included); a limit left out doesn't apply."""
+    if industry is not None:
+        dim = dim.where(F.col("sic_description") == industry)
+    if lo is not None:
+        dim = dim.where(F.col("market_cap") >= lo)
+    return dim if hi is None else dim.where(F.col("market_cap") <= hi)
+
+
+def group_performance(
+    bars: DataFrame, volatility: DataFrame, tickers: DataFrame, news: DataFrame, start: dt.date | None = None, end: dt.date | None = None
+) -> DataFrame:
+    """Price change, range, mean volume, volatility and number of articles of
+    every one of ``tickers`` with a close from ``start`` to ``end``.
+
+    ``bars`` and ``volatility`` are stored by date: the limits reach their scans,
+    so only the asked days are read. ``volatility`` is that of the last bar."""
+    closes = daily_bars(_in_range(bars, start, end), ("volume", "close", "high", "low")).withColumn("c", round_half_up("close", 2)).where("c IS NOT NULL")
+    periods = closes.groupBy("ticker").agg(
+        F.min_by("c", "date").alias("first_close"), F.max_by("c", "date").alias("last_close"), F.max("high").alias("high"),
+        F.min("low").alias("low"), F.avg("volume").alias("avg_volume"), F.max("date").alias("date"),
+    )
+    rows = tickers.select("ticker", "name", "sic_description", "market_cap").join(periods, "ticker").join(
+        _in_range(volatility, start, end).select("ticker", "date", F.col("annualised_30d_volatility").alias("volatility")), ["ticker", "date"], "left"
+    )
+    dated = news.withColumn("published", utc_date(parse_utc_timestamp("published_utc"))).where("published IS NOT NULL")
+    named = _in_range(dated, start, end, "published").select(
+        "id", F.explode(F.transform("tickers", lambda t: F.upper(t))).alias("upper_ticker")
+    )
+    counts = named.groupBy("upper_ticker").agg(F.count_distinct("id").alias("articles"))
+    change = (F.try_divide("last_close", "first_close") - 1) * 100
+    return rows.join(counts, F.upper("ticker") == F.col("upper_ticker"), "left").select(
+        "ticker", "name", "sic_description", "market_cap", "first_close", "last_close", change.alias("change_pct"),
+        "high", "low", "avg_volume", "volatility", F.coalesce("articles", F.lit(0)).alias("articles"),
+    )

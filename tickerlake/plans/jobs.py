@@ -20,7 +20,7 @@ from tickerlake.operators import calendar as cal
 from tickerlake.operators import ema as ema_ops
 from tickerlake.operators import incremental
 from tickerlake.operators import macd as macd_ops
-from tickerlake.operators import moving, news, quality, serving, warehouse
+from tickerlake.operators import moving, news, quality, sentiment, serving, warehouse
 from tickerlake.operators import volatility as vol_ops
 from tickerlake.operators.bars import Market, bronze_bars, daily_bars
 from tickerlake.plans import feeds, pipelines
@@ -73,8 +73,10 @@ def holiday_span(spark: SparkSession, root: str) -> tuple[dt.date, dt.date]:
 
 
 def sma(spark: SparkSession, root: str) -> DataFrame:
-    """Daily SMA mart over the whole history."""
-    return moving.sma(market(spark, root).grid)
+    """Daily SMA mart over the whole history, stored by date."""
+    store = _store(spark, "sma")
+    store.overwrite_partitions(moving.sma(market(spark, root).grid), SMA_TABLE)
+    return store.read(SMA_TABLE, schemas.SMA_MART)
 
 
 def sma_backfill(spark: SparkSession, root: str) -> DataFrame:
@@ -250,8 +252,11 @@ def check_not_null(spark: SparkSession, root: str, dates: Sequence[dt.date] | No
 
 
 def quarantine_bad_bars(spark: SparkSession, root: str) -> DataFrame:
-    """History rows that would fail the load or the audit, with a reason."""
-    return quality.quarantine_bad_bars(bronze_bars(read_bar_history(spark, root)))
+    """History rows that would fail the load or the audit, with a reason,
+    stored in ``quarantined_bars`` apart from the good ones."""
+    store, bad = _store(spark, "quarantine"), quality.quarantine_bad_bars(bronze_bars(read_bar_history(spark, root)))
+    store.replace(bad, "quarantined_bars")
+    return store.read("quarantined_bars", bad.schema)
 
 
 def missing_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -625,11 +630,11 @@ def _day_bars(spark: SparkSession, root: str):
 def resume_indicator_marts(
     spark: SparkSession, root: str, p: dt.date | None = None, end: dt.date | None = None, sessions: int = 5
 ) -> DataFrame:
-    """Resume the four marts from stored state at ``p`` through ``end``.
+    """Resume the four marts after their last complete session through ``end``.
 
-    Defaults: ``end`` is the last bar date and ``p`` the session
-    ``sessions`` sessions earlier; the state at ``p`` is first stored from
-    the history forms, as a stopped daily run would have left it."""
+    The store that a stopped daily run would have left is made first: the state
+    of session ``p`` from the history forms. Defaults: ``end`` is the last bar
+    date and ``p`` the session ``sessions`` sessions earlier."""
     m = market(spark, root)
     end = end or m.span[1]
     hol = holidays(spark, root)
@@ -639,7 +644,7 @@ def resume_indicator_marts(
         p = dates[sessions]
     store = _store(spark, "resume")
     pipelines.seed_marts(store, m, p)
-    return pipelines.resume_indicator_marts(store, _day_bars(spark, root), hol, p, end)
+    return pipelines.resume_indicator_marts(store, _day_bars(spark, root), hol, end)
 
 
 def _step(spark: SparkSession, root: str, ds: dt.date | None, table: str, schema, advance) -> DataFrame:
@@ -778,3 +783,36 @@ def vendor_indicator_run(spark: SparkSession, root: str) -> DataFrame:
 def closure_calendar(spark: SparkSession, root: str, first_year: int = 2000, last_year: int = 2040) -> DataFrame:
     """Full-day closures of a range of years, by rule where the table has none."""
     return cal.closure_calendar(holidays(spark, root), first_year, last_year)
+
+
+def score_unlabelled_news(spark: SparkSession, root: str) -> DataFrame:
+    """The likely sentiment of every article without one, for each of its
+    tickers. How often the model is right is stored in ``sentiment_accuracy``,
+    beside the same figure for always giving the commonest sentiment."""
+    store = _store(spark, "news-sentiment")
+    found = sentiment.articles(read_input(spark, root, "news_articles"))
+    store.replace(found, "scored_articles")
+    stored = store.read("scored_articles", found.schema)
+    store.replace(sentiment.accuracy(stored.where("n_votes > 0")), "sentiment_accuracy")
+    return sentiment.score_unlabelled(stored)
+
+
+def portfolio_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Daily value and return of every user's holdings."""
+    return analytics.portfolio_performance(market(spark, root).grid, read_input(spark, root, "portfolio_holdings"))
+
+
+def group_performance(
+    spark: SparkSession, root: str, industry: str | None = None, lo: float | None = None, hi: float | None = None,
+    start: dt.date | None = None, end: dt.date | None = None,
+) -> DataFrame:
+    """How the stocks of an industry or of a range of market caps did from
+    ``start`` to ``end``, served from the stored bars and volatility mart (which
+    this job loads first)."""
+    store = _store(spark, "group-performance")
+    store.overwrite_partitions(bronze_bars(read_bar_history(spark, root)), pipelines.BRONZE_PRICES)
+    store.overwrite_partitions(annualised_volatility(spark, root).select(*schemas.VOLATILITY_MART.fieldNames()), VOL_TABLE)
+    return serving.group_performance(
+        store.read(pipelines.BRONZE_PRICES, schemas.DAILY_STOCK_PRICES), store.read(VOL_TABLE, schemas.VOLATILITY_MART),
+        serving.group(dimension(spark, root), industry, lo, hi), read_input(spark, root, "news_articles"), start, end,
+    )

@@ -396,12 +396,25 @@ def replay_sessions(
 RESUME_COLUMNS = ("ticker", "date", "cumulative_20_day_ma", "ema_12_day", "macd_line", "annualised_30d_volatility")
 
 
+def last_complete_session(store: Store) -> dt.date:
+    """The last session for which every mart has its state. A mart that stopped
+    earlier than the others holds all of them back. MACD counts only where its
+    EMA rows hold a value."""
+    common = set.intersection(*(set(store.partitions(t)) for t in (SMA_TABLE, EMA_TABLE, VOL_TABLE)))
+    macd = store.partitions(MACD_TABLE)
+    for day in sorted(common, reverse=True):
+        if day in macd or macd_ready(store.read_partition(EMA_TABLE, day, schemas.EMA_MART)).where("ready").count() == 0:
+            return day
+    raise StateError("no session has the state of every mart")
+
+
 def resume_indicator_marts(
-    store: Store, day_bars: Callable[[dt.date], DataFrame], holidays: DataFrame, p: dt.date, end: dt.date
+    store: Store, day_bars: Callable[[dt.date], DataFrame], holidays: DataFrame, end: dt.date, p: dt.date | None = None
 ) -> DataFrame:
-    """Continue the four marts from the state stored for session ``p``
-    through ``end``, one session at a time, reading only each day's bars
-    (``day_bars(d)``). Rerunning rewrites the same partitions."""
+    """Continue the four marts through ``end`` from the state stored for session
+    ``p`` (default: the last complete one), one session at a time, reading only
+    each day's bars (``day_bars(d)``). Rerunning rewrites the same partitions."""
+    p = p or last_complete_session(store)
     for table in (SMA_TABLE, EMA_TABLE, VOL_TABLE):
         if not require_state(store, table, p):
             raise StateError(f"{table} has no state for {p}")

@@ -954,3 +954,36 @@ SELECT id, title, article_url, description, keywords, tickers, i.ticker AS ticke
        i.sentiment_reasoning AS sentiment_reasoning,
        try_cast(nullif(trim(published_utc), '') AS TIMESTAMPTZ) AS published_utc, extraction_date AS date
 FROM x"""
+
+PORTFOLIO_PERFORMANCE = "WITH " + _GRID + """,
+priced AS (
+    SELECT ticker, date, idx,
+           last_value(c IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY idx ROWS UNBOUNDED PRECEDING) AS price
+    FROM grid
+),
+held AS (
+    SELECT h.user_id, p.date, h.ticker, h.shares, p.price, q.price AS before
+    FROM portfolio_holdings h
+    JOIN priced p ON p.ticker = h.ticker AND p.price IS NOT NULL AND p.date >= h.start_date AND (h.end_date IS NULL OR p.date <= h.end_date)
+    LEFT JOIN priced q ON q.ticker = p.ticker AND q.idx = p.idx - 1 AND q.date >= h.start_date
+)
+SELECT user_id, date, sum(shares * price) AS value,
+       (sum(shares * price) FILTER (WHERE before IS NOT NULL) / sum(shares * before) - 1e0) * 100e0 AS daily_return,
+       count(DISTINCT ticker) AS positions
+FROM held GROUP BY user_id, date"""
+
+GROUP_PERFORMANCE = "WITH " + _RETURNS + """,
+vol AS (""" + _VOL_SELECT + """),""" + _DIMENSION + """,
+periods AS (
+    SELECT ticker, arg_min(c, date) AS first_close, arg_max(c, date) AS last_close, max(high) AS high, min(low) AS low,
+           avg(volume) AS avg_volume, max(date) AS last_date
+    FROM rbars WHERE c IS NOT NULL GROUP BY ticker
+),
+named AS (
+    SELECT DISTINCT id, upper(t) AS ticker
+    FROM (SELECT id, unnest(tickers) AS t FROM news_articles WHERE try_cast(nullif(trim(published_utc), '') AS TIMESTAMPTZ) IS NOT NULL)
+)
+SELECT p.ticker, d.name, d.sic_description, d.market_cap, first_close, last_close,
+       CASE WHEN first_close <> 0 THEN (last_close / first_close - 1e0) * 100e0 END AS change_pct, high, low, avg_volume,
+       v.annualised_30d_volatility AS volatility, (SELECT count(*) FROM named n WHERE n.ticker = upper(p.ticker)) AS articles
+FROM periods p JOIN dim d ON d.ticker = p.ticker LEFT JOIN vol v ON v.ticker = p.ticker AND v.date = p.last_date"""

@@ -201,3 +201,11 @@ def test_revisits(spark):
     records = spark.createDataFrame(rows, schema).selectExpr("*", "timestamp_seconds(at) fetched_at")
     found = {r.record_id: (r.original_id, r.outcome, r.payload) for r in revisits.resolve(records).collect()}
     assert found == {"b": ("a", "resolved", "first"), "d": ("c", "changed", None), "e": (None, "missing", None), "f": (None, "missing", None)}
+
+
+def test_rows_without_an_id_and_clashing_columns(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(None, text, 1), (None, text, 2), (7, text, 3), (8, text + " more", 4)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, copied_id int")
+    assert {r.original.copied_id: bytes(r.kept).decode() for r in repeats.remove_repeats(docs).collect()} == {1: text, 2: text, 3: "", 4: " more"}
+    assert {r.copied_id for r in similar.keep_one(docs.where("doc_id IS NOT NULL")).collect()} == {3}

@@ -35,7 +35,7 @@ from tickerlake.llm.tables import sliced, staged
 
 #: How the byte-level vocabulary cuts a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHUNK_BYTES, BATCH_BYTES = 4 << 20, 1 << 19
+CHUNK_BYTES, BATCH_BYTES = 2 << 20, 1 << 19
 #: Bits of an id in a pair's code.
 _BITS = 20
 _MEASURES = ["n_a", "n_b", "n_groups", "n_links"]

@@ -251,7 +251,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     value = F.coalesce(docs[text], F.lit("")).cast("binary")
     rows = docs.select(
         F.struct(*(docs[c] for c in docs.columns if c != text)).alias("original"),
-        docs[doc_id].cast("long").alias("doc_id"), value.alias("text"), F.xxhash64(value).alias("key"),
+        # Rows without an id come first, as one document.
+        F.coalesce(docs[doc_id].cast("long"), F.lit(-(2**63))).alias("doc_id"), value.alias("text"), F.xxhash64(value).alias("key"),
     )
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     total = docs.agg(F.sum(F.octet_length(docs[text]))).first()[0] or 0

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm.meeting import PACKED, from_planes, mix, packed, parts_of, places, planes
 from tickerlake.llm.shingles import shingle_sets
-from tickerlake.llm.tables import sliced, staged, text_bytes
+from tickerlake.llm.tables import free_name, sliced, staged, text_bytes
 
 SIMILAR = 75
 PARTS = 3
@@ -249,5 +249,6 @@ def similar_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
 
 def keep_one(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """The documents that are first of their group, with their own columns."""
-    groups = similar_groups(docs, text, doc_id).where("component_id <> doc_id").select(F.col("doc_id").alias("copied_id"))
-    return docs.join(groups.distinct(), docs[doc_id] == F.col("copied_id"), "left_anti")
+    copied = free_name(docs, "copied_id")
+    groups = similar_groups(docs, text, doc_id).where("component_id <> doc_id").select(F.col("doc_id").alias(copied))
+    return docs.join(groups.distinct(), docs[doc_id] == F.col(copied), "left_anti")

@@ -1,46 +1,50 @@
 """The news fact from a stream of fetched articles.
 
-Each article appears once, under its first fetch day. Every micro-batch
-keeps, per article id, the rows of its earliest fetch day in the batch,
-drops ids already written by earlier batches (an anti-join against the
-sink's ids) and appends the flattened rows as the batch's own partition.
-A batch that is replayed after a restart overwrites its partition, so the
-sink never holds duplicates; the checkpoint makes a restart resume.
+Each article appears once, under its first fetch day. Spark's state store keeps
+the ids seen so far, each in the partition that its articles are shuffled to, so
+a micro-batch costs what its own articles cost, however long the stream has
+run. A batch that is replayed after a restart finds the state as it was before
+and overwrites its own partition of the sink: nothing is lost or doubled.
+
+State grows by one id an article. On a cluster, the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``) keeps it off the heap.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickerlake import schemas
-from tickerlake.operators.warehouse import news_fact
+from tickerlake.operators.warehouse import flattened
 from tickerlake.plans.store import Store
 
 SINK_TABLE = "fct_daily_news_stream"
 SINK_SCHEMA = T.StructType(schemas.NEWS_FACT.fields + [T.StructField("batch", T.LongType())])
 
 
-def _first_fetches(batch: DataFrame) -> DataFrame:
-    rows = batch.where(F.col("id").isNotNull())
-    first = F.min("extraction_date").over(Window.partitionBy("id"))
-    return rows.withColumn("__first", first).where(F.col("extraction_date") == F.col("__first")).drop("__first")
-
+def _first_fetch(key: tuple, fetches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The earliest fetch of an article that no earlier batch had."""
+    if not state.exists:
+        rows = pd.concat(fetches).sort_values(["fetched", "article"])
+        state.update((True,))
+        yield rows[["article"]].head(1)
 
-def news_fact_batch(store: Store):
-    """The ``foreachBatch`` function writing one micro-batch into the store."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        earliest = _first_fetches(batch)
-        if store.exists(SINK_TABLE):
-            seen = store.read(SINK_TABLE, SINK_SCHEMA).where(F.col("batch") < batch_id).select("id").distinct()
-            earliest = earliest.join(seen, "id", "left_anti")
-        rows = news_fact(earliest).withColumn("batch", F.lit(batch_id).cast("long"))
-        store.overwrite_partitions(rows, SINK_TABLE, "batch")
 
-    return write
+def first_fetches(articles: DataFrame) -> DataFrame:
+    """Each article of a stream once, as it was first fetched. Only its id, its
+    fetch day and its text form pass through Python."""
+    packed = articles.where("id IS NOT NULL").select(
+        "id", F.col("extraction_date").cast("string").alias("fetched"), F.to_json(F.struct(*articles.columns)).alias("article")
+    )
+    found = packed.groupBy("id").applyInPandasWithState(_first_fetch, "article string", "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    return found.select(F.from_json("article", articles.schema).alias("a")).select("a.*")
 
 
 def start_news_fact_stream(
@@ -48,13 +52,18 @@ def start_news_fact_stream(
 ) -> StreamingQuery:
     """Read article files from ``source`` as a stream (oldest files first)
     and maintain the news fact in ``store``; processes what is available."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = flattened(batch).withColumn("batch", F.lit(batch_id).cast("long"))
+        store.overwrite_partitions(rows, SINK_TABLE, "batch")
+
     stream = (
         spark.readStream.schema(schemas.NEWS_ARTICLES)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source)
     )
     return (
-        stream.writeStream.foreachBatch(news_fact_batch(store))
+        first_fetches(stream).writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

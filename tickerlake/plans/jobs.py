@@ -20,7 +20,7 @@ from tickerlake.operators import calendar as cal
 from tickerlake.operators import ema as ema_ops
 from tickerlake.operators import incremental
 from tickerlake.operators import macd as macd_ops
-from tickerlake.operators import moving, news, quality, sentiment, serving, warehouse
+from tickerlake.operators import moving, news, quality, sentiment, serving, studies, warehouse
 from tickerlake.operators import volatility as vol_ops
 from tickerlake.operators.bars import Market, bronze_bars, daily_bars
 from tickerlake.plans import feeds, pipelines
@@ -816,3 +816,33 @@ def group_performance(
         store.read(pipelines.BRONZE_PRICES, schemas.DAILY_STOCK_PRICES), store.read(VOL_TABLE, schemas.VOLATILITY_MART),
         serving.group(dimension(spark, root), industry, lo, hi), read_input(spark, root, "news_articles"), start, end,
     )
+
+
+def repair_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine unusable bars, keep one version of each, and publish the days."""
+    return pipelines.repair_price_history(_store(spark, "repair"), bronze_bars(read_bar_history(spark, root)))
+
+
+def market_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The whole market's day: rises, falls, volume, new highs and lows."""
+    m = market(spark, root, CLOSE_ONLY + ("high", "low"))
+    return studies.market_summary(m.bars, vol_ops.daily_returns(m.grid), holidays(spark, root))
+
+
+def explain_price_moves(spark: SparkSession, root: str, k: float = 3.0) -> DataFrame:
+    """Unusually large daily moves with the news since the previous close."""
+    history = vol_ops.return_history(vol_ops.daily_returns(market(spark, root).grid))
+    store, moves = _store(spark, "moves"), studies.unusual_moves(vol_ops.annualised_volatility(history, keep=True), holidays(spark, root), k)
+    store.replace(moves, "unusual_moves")
+    return studies.explain_moves(store.read("unusual_moves", moves.schema), read_input(spark, root, "news_articles"))
+
+
+def crossover_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """What trading on MACD signal crossovers would have brought each stock."""
+    m = market(spark, root)
+    return studies.crossover_backtest(macd_ops.standard_crossovers(ema_ops.standard_trend(m.bars)), m.bars)
+
+
+def link_news_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Companies that articles name without listing their tickers."""
+    return studies.named_companies(read_input(spark, root, "news_articles"), read_input(spark, root, "ticker_listings"))

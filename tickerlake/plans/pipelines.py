@@ -18,8 +18,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -276,6 +277,29 @@ def publish_price_history(store: Store, bronze: DataFrame) -> DataFrame:
     return published.join(F.broadcast(passing), "date", "left_semi").select(*schemas.PRICE_FACT.fieldNames())
 
 
+def repair_price_history(store: Store, bronze: DataFrame) -> DataFrame:
+    """Mend a loaded history and publish every mended day that passes the audit.
+
+    Rows without a ticker or with a missing or negative price go to
+    ``quarantined_bars`` with a reason. Of several versions of a bar the one with
+    the greatest volume (then close, open, high, low, transactions) counts; the
+    others go to ``replaced_bars``."""
+    prices = ("open", "close", "high", "low")
+    missing, negative = (reduce(Column.__or__, tests) for tests in ([F.col(p).isNull() for p in prices], [F.col(p) < 0 for p in prices]))
+    reason = F.when(F.col("ticker").isNull(), "null_ticker").when(missing, "null_price").when(negative, "negative_price")
+    checked = bronze.withColumn("reason", reason)
+    store.replace(checked.where("reason IS NOT NULL"), "quarantined_bars")
+    versions = F.struct("volume", "close", "open", "high", "low", "transactions")
+    # Repeats collapse before the shuffle.
+    usable = checked.where("reason IS NULL").select("ticker", "date", versions.alias("v")).distinct().checkpoint()
+    best = usable.groupBy("ticker", "date").agg(F.max("v").alias("best"), F.count("*").alias("versions"))
+    several = best.where("versions > 1").select("ticker", "date", "best")
+    store.replace(usable.join(several, ["ticker", "date"]).where("v < best").select("ticker", "date", "v.*"), "replaced_bars")
+    mended = best.select("ticker", "date", "best.*").select(*schemas.DAILY_STOCK_PRICES.fieldNames())
+    store.overwrite_partitions(mended, BRONZE_PRICES)
+    return publish_price_history(store, store.read(BRONZE_PRICES, schemas.DAILY_STOCK_PRICES))
+
+
 # -------------------------------------------------------------------- news
 
 

@@ -91,7 +91,18 @@ class Store:
         current = self._current().get(name)
         if current is None and (not self.exists(name) or self._versions(name)):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.path(name)}/{current}" if current else self.path(name))
+        return self._scan(f"{self.path(name)}/{current}" if current else self.path(name), schema)
+
+    def _scan(self, path: str, schema: T.StructType) -> DataFrame:
+        """A folder whose partitions are listed by one task for each core, not by
+        one for each date."""
+        conf, listing = self.spark.conf, "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+        tasks = conf.get(listing)
+        conf.set(listing, str(self.spark.sparkContext.defaultParallelism))
+        try:
+            return self.spark.read.schema(schema).parquet(path)
+        finally:
+            conf.set(listing, tasks)
 
     def _pointers(self) -> list[str]:
         folder = self.path(POINTERS)
@@ -219,7 +230,7 @@ class Store:
         path = self.staging_path(name, branch)
         if not self._exists(path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        return self._scan(path, schema)
 
     def publish_staged(self, name: str, branch: str, schema: T.StructType, only: DataFrame | None = None) -> None:
         """Copy staged partitions into the table (all, or the dates in

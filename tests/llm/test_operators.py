@@ -118,6 +118,19 @@ def test_token_store(spark, docs, texts, empty):
     assert token_store.read(spark, path).count() == 0
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_units_encode_like_whole_texts(name):
+    # Texts made up of characters at which tokenizers cut, join or change text.
+    parts = ["a", "B", "'s", "'", " ", "  ", "\n", "\t", "\x1c", "\x85", "\u0301", "\u03a3", "\u3000", "\u4e2d", "7", "!", "<|endoftext|>", "x" * 90]
+    pick = random.Random(3)
+    texts = ["".join(pick.choices(parts, k=pick.randint(0, 14))) for _ in range(5000)]
+    path = tokenizer_file(name)
+    whole = token_store.tokenizer(path).encode_batch(texts, add_special_tokens=False)
+    encoder = token_store.Encoder(path, "<u2")
+    for _ in range(2):  # the second time from memory
+        assert encoder.encode(texts) == [np.array(e.ids, "<u2").tobytes() for e in whole]
+
+
 def test_packing(docs, texts, empty):
     rows = packing.pack(docs, tokenizer_file("word_bpe_49k.json"), 1, capacity=128).collect()
     ends = {}

@@ -14,7 +14,11 @@ empty store.
 from __future__ import annotations
 
 import functools
+import os
+import re
+from array import array
 from collections.abc import Iterator
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlake.llm.rans import Block, Coder, scaled
-from tickerlake.llm.tables import sliced, staged
+from tickerlake.llm.tables import sliced, staged, text_bytes
 
 BLOCK = 1 << 19
 BATCH_BYTES = 1 << 20
@@ -35,9 +39,18 @@ _BLOCKS = (
 )
 
 
+#: Texts are cut before these spaces. Pre-tokenizers that start a word at the
+#: space before it, or drop white space, never join what lies on both sides.
+_CUT = re.compile(r" (?=\S)")
+#: Longer units are encoded each time; this many others are remembered.
+UNIT_CHARS, UNITS = 64, 1 << 19
+
+
 @functools.lru_cache(maxsize=2)
 def tokenizer(path: str):
     """Loaded once for each Python worker."""
+    # Every core runs a task of its own; threads inside one would only compete.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     loaded = Tokenizer.from_file(path)
@@ -45,32 +58,72 @@ def tokenizer(path: str):
     return loaded
 
 
-def tokenized(rows: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """``doc_id`` and ``ids`` (little-endian unsigned 32-bit, with the end id)
-    of rows that have ``doc_id`` and ``text``."""
+class Encoder:
+    """Encodes texts unit by unit (a word with the space before it), each
+    different unit once. Ids are packed as ``kind``."""
+
+    def __init__(self, path: str, kind: str):
+        self.model, self.kind = tokenizer(path), kind
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        cut = [_CUT.split(text) for text in texts]
+        for units in cut:
+            # The split took the space of every unit but the first, which
+            # is marked with one instead.
+            units[0] = " " + units[0]
+        new = list(set(filterfalse(self.known.__contains__, chain.from_iterable(cut))))
+        found = self.model.encode_batch_fast([u[1:] if u[0] == " " else " " + u for u in new], add_special_tokens=False)
+        code = {"<u2": "H", "<u4": "I"}[self.kind]
+        self.known.update((unit, array(code, e.ids).tobytes()) for unit, e in zip(new, found))
+        result = [b"".join(map(self.known.__getitem__, units)) for units in cut]
+        if len(self.known) > UNITS:
+            self.known.clear()
+        for unit in new:
+            if len(unit) > UNIT_CHARS:
+                self.known.pop(unit, None)
+        return result
+
+
+@functools.lru_cache(maxsize=1)
+def _encoder(path: str, kind: str) -> Encoder:
+    """One for each Python worker, so that later tasks know its units."""
+    return Encoder(path, kind)
+
+
+def id_kind(path: str, end_id: int) -> str:
+    """The shortest unsigned number that holds every id."""
+    return "<u2" if max(tokenizer(path).get_vocab_size() - 1, end_id) < 1 << 16 else "<u4"
+
+
+def tokenized(rows: DataFrame, tokenizer_path: str, end_id: int, kind: str = "<u4") -> DataFrame:
+    """``doc_id`` and ``ids`` (packed as ``kind``, with the end id) of rows
+    that have ``doc_id`` and ``text``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = tokenizer(tokenizer_path)
+        encoder, end = _encoder(tokenizer_path, kind), np.array([end_id], kind).tobytes()
         for batch in sliced(batches, "text", BATCH_BYTES):
-            texts = [t or "" for t in batch["text"].to_pylist()]
-            found = [np.array([*e.ids, end_id], "<u4").tobytes() for e in model.encode_batch_fast(texts, add_special_tokens=False)]
+            found = [ids + end for ids in encoder.encode([t or "" for t in batch["text"].to_pylist()])]
             yield pa.record_batch([batch["doc_id"], pa.array(found, pa.binary())], ["doc_id", "ids"])
 
     return rows.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id bigint, ids binary")
 
 
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0, np.int64)
-    for batch in batches:
-        for ids in batch["ids"]:
-            found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
+def _counts(kind: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in sliced(batches, "ids", BATCH_BYTES):
+            data, _ = text_bytes(batch["ids"])
+            found = np.bincount(np.frombuffer(data.tobytes(), kind), minlength=len(total))
             found[: len(total)] += total
             total = found
-    used = np.flatnonzero(total)
-    yield pa.record_batch([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["id", "n"])
+        used = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["id", "n"])
+
+    return run
 
 
-def _coded(frequencies: np.ndarray):
+def _coded(frequencies: np.ndarray, kind: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = Coder(frequencies)
         waiting: list[tuple[int, np.ndarray]] = []
@@ -87,7 +140,7 @@ def _coded(frequencies: np.ndarray):
         for batch in batches:
             for doc, number, ids in zip(batch["doc_id"].to_pylist(), batch["part"].to_pylist(), batch["ids"]):
                 part = number
-                waiting.append((doc, np.frombuffer(ids.as_py(), "<u4")))
+                waiting.append((doc, np.frombuffer(ids.as_py(), kind)))
                 size += len(waiting[-1][1])
                 if size >= BLOCK:
                     yield coded(part)
@@ -100,8 +153,9 @@ def _coded(frequencies: np.ndarray):
 
 def write(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, text: str = "text", doc_id: str = "doc_id") -> None:
     """Write the store to the new folder ``path``."""
-    ids = staged(tokenized(docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text")), tokenizer_path, end_id), "tokens")
-    counts = ids.select("ids").mapInArrow(_counts, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    kind = id_kind(tokenizer_path, end_id)
+    ids = staged(tokenized(docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text")), tokenizer_path, end_id, kind), "tokens")
+    counts = ids.select("ids").mapInArrow(_counts(kind), "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     if not len(counts):
         frequencies = scaled(np.ones(1))
     else:
@@ -110,7 +164,7 @@ def write(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, text: st
     spark.createDataFrame([(frequencies.astype("<u4").tobytes(),)], "frequencies binary").coalesce(1).write.parquet(f"{path}/frequencies")
     files = max(1, int(4 * counts["n"].sum()) // FILE_BYTES, spark.sparkContext.defaultParallelism)
     ordered = ids.repartitionByRange(files, "doc_id", F.xxhash64("ids")).sortWithinPartitions("doc_id", F.xxhash64("ids"))
-    ordered.withColumn("part", F.spark_partition_id()).mapInArrow(_coded(frequencies), _BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks")
+    ordered.withColumn("part", F.spark_partition_id()).mapInArrow(_coded(frequencies, kind), _BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks")
 
 
 def _decoded(frequencies: bytes):

@@ -7,6 +7,8 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -66,6 +68,38 @@ def test_repeats(docs, texts, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+@pytest.mark.parametrize("limits", [{}, {"FEW": 2}, {"FEW": 2, "CROWD": 3}])
+def test_windows_of_many_near_copies(limits, monkeypatch):
+    # Near copies share anchors whose windows differ: they may meet at a text,
+    # at the anchor, or at the longer pieces that their strings share.
+    for name, value in limits.items():
+        monkeypatch.setattr(repeats, name, value)
+    rng = random.Random(8)
+    first = bytes(rng.choices(b"aeinorst ", k=900))
+    texts = [first, b"ab cd ef " * 40]
+    for _ in range(60):
+        near = bytearray(first)
+        for at in rng.sample(range(900), 4):
+            near[at] = ord("X") + rng.randrange(3)
+        texts.append(bytes(near[rng.randrange(60) :]))
+    batch = pa.record_batch([pa.array(range(len(texts))), pa.array([i * 7919 % 101 - 50 for i in range(len(texts))]), pa.array(texts)], ["doc_id", "key", "text"])
+    met = repeats._met(pa.Table.from_batches(repeats._windows(4)(iter([batch]))))
+    spans = {k: [(a, b)] for k, a, b in zip(*(met[c].to_pylist() for c in ("key", "starts", "ends")))}
+    asked = {k: [{"at": a, "places": p}] for k, a, p in zip(*(met[c].to_pylist() for c in ("key", "at", "places")))}
+    searched = batch.append_column("met", pa.array([asked.get(k, []) for k in batch["key"].to_pylist()]))
+    passages = pa.Table.from_batches(repeats._passages(7)(iter([searched])))
+    for shard in set(passages["shard"].to_pylist()):
+        found = repeats._shard_spans(passages.filter(pc.equal(passages["shard"], shard)))
+        for k, a, b in zip(*(found[c].to_pylist() for c in ("key", "starts", "ends"))):
+            spans.setdefault(k, []).append((a, b))
+    for key, text, want in zip(batch["key"].to_pylist(), texts, brute.repeats(texts)):
+        gone = bytearray(len(text))
+        for starts, ends in spans.get(key, []):
+            for a, b in zip(starts, np.minimum(ends, len(text))):
+                gone[a:b] = b"\1" * (b - a)
+        assert gone == want
+
+
 def test_similar_groups(docs, texts, empty):
     assert {r.doc_id: r.component_id for r in similar.similar_groups(docs).collect()} == brute.groups(texts)
     assert similar.similar_groups(empty).count() == 0

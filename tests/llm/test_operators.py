@@ -116,6 +116,19 @@ def test_linked_short_sets_share_enough_signatures():
             assert len(np.intersect1d(found[owner == 0], found[owner == 1])) >= least.max()
 
 
+def test_sets_sign_with_less_than_half_of_their_shingles():
+    values = np.random.default_rng(3).integers(0, 2**48, 40_000, np.uint64)
+    found, *_ = similar.signatures(values, np.arange(0, 40_001, 400))
+    assert len(found) < len(values) / 2
+
+
+def test_linked_sets_meet_though_they_leave_out_places():
+    met = [{"place": p, "shared": n} for p, n in enumerate([1, 30, 1, 2, 5])]
+    assert [m["place"] for m in similar.places_to_visit(met, 11)] == [4, 1]
+    assert [m["place"] for m in similar.places_to_visit(met, 1)] == [0, 2, 3, 4, 1]
+    assert similar.places_to_visit(met, 40) == []
+
+
 def test_byte_pairs_equal_tiktoken(docs, texts):
     path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

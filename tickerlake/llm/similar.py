@@ -1,24 +1,19 @@
 """Groups of documents whose word shingles are alike: a Jaccard self-join.
 
 Two documents link when their shingle sets have a similarity of at least
-``SIMILAR`` hundredths; a group is what links connect. The join is exact and
-uses PartEnum signatures:
-
-* Linked sets differ in at most a seventh of their joint size, and their sizes
-  by a third. Sizes fall into bands; a set signs for its own band and, where a
-  larger partner could lie there, for the next one.
-* In a band that allows ``k`` differences, shingles are dealt to more than
-  ``k / 2`` groups of ``PARTS`` parts each. Some group then holds one
-  difference at most, so leaving out one of its parts leaves equal contents:
-  each group signs once for every part left out. Small sets sign with single
-  parts instead.
-* Empty contents say nothing and are left out, unless a set has so many that
-  it might share no others.
-
-A set that shares fewer signatures than any link would need has no link.
-Other sets that share a signature meet in one place (``meeting``), where their exact
-similarity is computed block by block; only each set's link to its group
-leaves the task. Equal texts count as one set throughout.
+``SIMILAR`` hundredths; a group is what links connect. The join is exact:
+
+* Shingles are hashes, so each set's smallest ones are a fair choice. Linked sets
+  have at least ``SIMILAR`` hundredths of either in common. A set signs with its
+  smallest shingles: as many as it may lack in a partner, and some more. The
+  smallest common ones are then signatures of both.
+* A set that shares fewer signatures than any link would need has no link.
+* Sets that share a signature have a common place (``meeting``). A set stays away
+  from the places where it shares least, as long as they account for less than
+  half of the signatures of a link: every two linked sets still meet.
+
+At a place, exact similarity is computed block by block; only each set's link to
+its group leaves the task. Equal texts count as one set throughout.
 
 Null texts and texts without words have no shingles and link with nothing.
 Rows under one id are one document.
@@ -33,72 +28,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.meeting import PACKED, from_planes, mix, packed, parts_of, places, planes
+from tickerlake.llm.meeting import PACKED, from_planes, packed, parts_of, places, planes
 from tickerlake.llm.shingles import shingle_sets
 from tickerlake.llm.tables import free_name, sliced, staged, text_bytes
 
 SIMILAR = 75
-PARTS = 3
-#: Upper set sizes of the bands; up to ``SMALL`` a set signs with single parts.
-BANDS = np.unique(np.round(6 * 1.5 ** np.arange(45)).astype(np.int64))
-SMALL = 64
 BATCH_BYTES = 2 << 20
 SHARD_BYTES = 4 << 20
 
 
-def _allowed(size: np.ndarray) -> np.ndarray:
-    """Differences of two linked sets that hold ``size`` shingles together."""
-    return size * (100 - SIMILAR) // (100 + SIMILAR)
+def _common(sizes: np.ndarray) -> np.ndarray:
+    """Shingles that a set of each size has in common with any set it links with."""
+    return -(-sizes * SIMILAR // 100)
 
 
-_differences = _allowed(2 * BANDS)
-#: Groups in each band: enough for one to hold a single difference, and some more.
-_groups = np.where(BANDS <= SMALL, BANDS * 6 // 10 + 2, _differences // 2 + _differences * 3 // 40 + 4)
+def _spare(sizes: np.ndarray) -> np.ndarray:
+    """Signatures beyond those that a linked set may lack."""
+    return np.minimum(sizes // 8 + 4, _common(sizes))
 
 
 def signatures(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All signatures, the set each belongs to, and for each set the number of
     signatures that it shares with any set it links with."""
     sizes = np.diff(offsets)
-    sets = np.flatnonzero(sizes)
-    own = np.searchsorted(BANDS, sizes[sets])
-    above = np.searchsorted(BANDS, sizes[sets] * 100 // SIMILAR)
-    sets, bands = np.concatenate([sets, sets[above > own]]), np.concatenate([own, above[above > own]])
-    single = BANDS[bands] <= SMALL
-    found = [_signed(values, offsets, sets[rows], bands[rows], 1 if one else PARTS) for one, rows in ((True, single), (False, ~single)) if rows.any()]
-    least = np.full(len(sizes), np.iinfo(np.int64).max)
-    for *_, members, shared in found:
-        np.minimum.at(least, members, shared)
-    return *(np.concatenate([x[i] for x in found] or [np.zeros(0, kind)]) for i, kind in enumerate((np.uint64, np.int64))), least
-
-
-def _signed(values: np.ndarray, offsets: np.ndarray, sets: np.ndarray, bands: np.ndarray, parts: int) -> tuple[np.ndarray, ...]:
-    sizes, groups = offsets[sets + 1] - offsets[sets], _groups[bands]
-    last = np.cumsum(sizes)
-    members = values[np.repeat(offsets[sets] - (last - sizes), sizes) + np.arange(last[-1])]
-    base = np.concatenate([[0], np.cumsum(groups * parts)])
-    dealt = mix(members + np.repeat(bands, sizes).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
-    part = ((dealt >> np.uint64(32)) * np.repeat(groups * parts, sizes).astype(np.uint64)) >> np.uint64(32)
-    contents = np.zeros(base[-1], np.uint64)
-    np.add.at(contents, np.repeat(base[:-1], sizes) + part.astype(np.int64), dealt | np.uint64(1))
-    contents = contents.reshape(-1, parts)
-    first = base[:-1] // parts
-    owner = np.repeat(np.arange(len(sets)), groups)
-    label = mix((np.repeat(bands, groups).astype(np.uint64) << np.uint64(32)) + (np.arange(len(owner)) - np.repeat(first, groups)).astype(np.uint64))
-    if parts == 1:
-        kept, empty = contents, contents == 0
-    else:
-        others = [[p for p in range(parts) if p != out] for out in range(parts)]
-        kept = np.stack([sum((mix(contents[:, p] + np.uint64(p + 1)) for p in o), np.zeros(len(owner), np.uint64)) for o in others], 1)
-        empty = np.stack([(contents[:, o] == 0).all(1) for o in others], 1)
-    # Groups fit for a match outnumber those with an empty signature, or else
-    # the empty ones are signed as well.
-    bare = np.bincount(owner, empty.any(1), len(sets))
-    fit = groups - _allowed(sizes + sizes * 100 // SIMILAR) // (1 if parts == 1 else 2)
-    signed = ~empty | (bare >= fit)[owner][:, None]
-    result = mix(kept + label[:, None] + np.arange(1, kept.shape[1] + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    # A linked set may leave its empty ones out, so they count for neither.
-    return result[signed], np.repeat(sets[owner], signed.sum(1)), sets, np.maximum(1, fit - bare)
+    counts = sizes - _common(sizes) + _spare(sizes)
+    smallest = [np.sort(values[a:b])[:n] for a, b, n in zip(offsets, offsets[1:], counts)]
+    chosen = np.concatenate([np.zeros(0, np.uint64), *smallest])
+    # An odd factor spreads the small hashes and keeps different ones apart.
+    result = (chosen * np.uint64(0x9E3779B97F4B)) << np.uint64(16)
+    # Of the spare signatures, linked sets share at least those of the smaller set.
+    return result, np.repeat(np.arange(len(sizes)), counts), _spare(_common(sizes))
 
 
 def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,6 +95,15 @@ def _met(bucket: pa.Table) -> pa.Table:
     return pa.table({"key": rows[0].view(np.int64), "place": rows[1].view(np.int64), "parts": rows[2].astype(np.int32), "shared": shared.astype(np.int64)})
 
 
+def places_to_visit(met: list[dict], least: int) -> list[dict]:
+    """The places where a set can find its links, each of which shares ``least``
+    signatures with it. Two sets that both leave out places with less than half
+    of these still have one in common."""
+    met = sorted(met, key=lambda m: m["shared"])
+    up_to = np.cumsum([m["shared"] for m in met])
+    return [] if up_to[-1] < least else met[int(np.searchsorted(up_to, (least - 1) // 2, side="right")) :]
+
+
 SETS = "shard int, place bigint, doc_id bigint, shingles binary"
 
 
@@ -147,11 +115,12 @@ def _sets(shards: int):
             values, offsets = shingle_sets(*text_bytes(batch["text"]))
             *_, least = signatures(values, offsets)
             out = []
-            for row, (doc, key, met, shared) in enumerate(zip(*(batch[c].to_pylist() for c in ("doc_id", "key", "met", "shared")))):
-                if shared < least[row]:
+            for row, (doc, key, met) in enumerate(zip(*(batch[c].to_pylist() for c in ("doc_id", "key", "met")))):
+                needed = places_to_visit(met, int(least[row]))
+                if not needed:
                     continue
                 content = planes(values[offsets[row] : offsets[row + 1]])
-                targets = {t for m in met for t in parts_of(key % 2**64, m["place"] % 2**64, m["parts"])}
+                targets = {t for m in needed for t in parts_of(key % 2**64, m["place"] % 2**64, m["parts"])}
                 out += [(t % shards, t - 2**64 if t >= 2**63 else t, doc, content) for t in targets]
             if out:
                 yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema)
@@ -236,11 +205,12 @@ def similar_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     firsts = sized.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first_id"))
     pairs = rows.select("key", "text").mapInArrow(_signature_pairs(buckets), PACKED)
     met = pairs.groupBy("bucket").applyInArrow(_met, "key bigint, place bigint, parts int, shared bigint")
-    met = met.groupBy("key").agg(F.collect_set(F.struct("place", "parts")).alias("met"), F.sum("shared").alias("shared")).join(firsts, "key").select("first_id", "key", "met", "shared")
+    met = met.groupBy("key", "place", "parts").agg(F.sum("shared").alias("shared"))
+    met = met.groupBy("key").agg(F.collect_list(F.struct("place", "parts", "shared")).alias("met")).join(firsts, "key").select("first_id", "key", "met")
     chosen = rows.select("doc_id", "text", F.col("key").alias("own_key")).join(
         met.hint("shuffle_hash"), (F.col("doc_id") == F.col("first_id")) & (F.col("own_key") == F.col("key"))
     )
-    sets = chosen.select("doc_id", "key", "text", "met", "shared").mapInArrow(_sets(max(1, total // SHARD_BYTES)), SETS)
+    sets = chosen.select("doc_id", "key", "text", "met").mapInArrow(_sets(max(1, total // SHARD_BYTES)), SETS)
     roots = components(sets.groupBy("shard").applyInArrow(_links, "left bigint, right bigint"))
 
     grouped = sized.join(firsts, "key", "left").join(roots, F.col("first_id") == F.col("node"), "left")

@@ -3,6 +3,8 @@ made-up articles."""
 
 import datetime as dt
 
+import pyarrow as pa
+
 from tickerlake import schemas
 from tickerlake.plans.store import Store
 from tickerlake.streaming import news
@@ -37,3 +39,11 @@ def test_a_stopped_stream_goes_on_without_duplicates(spark, tmp_path):
     for name in (f"{last}", f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)
     assert run() == later
+
+
+def test_python_runs_for_each_task_not_for_each_article():
+    rows = [("b", "2025-01-02", "late"), ("a", "2025-01-03", "only"), ("b", "2025-01-01", "z"), ("b", "2025-01-01", "early"), ("b", None, "a")]
+    batches = pa.Table.from_pylist([dict(zip(("id", "fetched", "article"), r)) for r in rows]).to_batches(max_chunksize=2)
+    (found,) = news._earliest(iter(batches))
+    assert found.to_pylist() == [{"id": "a", "article": "only"}, {"id": "b", "article": "early"}]
+    assert list(news._earliest(iter([]))) == []

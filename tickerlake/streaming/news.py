@@ -14,12 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickerlake import schemas
 from tickerlake.operators.warehouse import flattened
@@ -29,21 +28,23 @@ SINK_TABLE = "fct_daily_news_stream"
 SINK_SCHEMA = T.StructType(schemas.NEWS_FACT.fields + [T.StructField("batch", T.LongType())])
 
 
-def _first_fetch(key: tuple, fetches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The earliest fetch of an article that no earlier batch had."""
-    if not state.exists:
-        rows = pd.concat(fetches).sort_values(["fetched", "article"])
-        state.update((True,))
-        yield rows[["article"]].head(1)
+def _earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The earliest of each article's fetches; all of them are in one task."""
+    fetches = list(batches)
+    if fetches:
+        rows = pa.Table.from_batches(fetches).sort_by([("id", "ascending"), ("fetched", "ascending"), ("article", "ascending")])
+        first = rows.group_by("id", use_threads=False).aggregate([("article", "first")])
+        yield from first.rename_columns(["id", "article"]).to_batches()
 
 
 def first_fetches(articles: DataFrame) -> DataFrame:
-    """Each article of a stream once, as it was first fetched. Only its id, its
-    fetch day and its text form pass through Python."""
+    """Each article of a stream once, as it was first fetched. Of a micro-batch's
+    fetches the earliest is chosen for whole tasks at once, then Spark drops the
+    articles that earlier batches had."""
     packed = articles.where("id IS NOT NULL").select(
         "id", F.col("extraction_date").cast("string").alias("fetched"), F.to_json(F.struct(*articles.columns)).alias("article")
     )
-    found = packed.groupBy("id").applyInPandasWithState(_first_fetch, "article string", "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    found = packed.repartition("id").mapInArrow(_earliest, "id string, article string").dropDuplicates(["id"])
     return found.select(F.from_json("article", articles.schema).alias("a")).select("a.*")
 
 

@@ -188,6 +188,16 @@ def test_packing(docs, texts, empty):
     assert packing.pack(empty, tokenizer_file("word_bpe_49k.json"), 1).count() == 0
 
 
+def test_only_telling_words_reach_the_driver(spark):
+    rng = np.random.default_rng(8)
+    sets = [(i % 2 == 0, np.unique(np.append(rng.integers(10, 3000, 40, np.uint64), np.array([5, 2**63 + 7] if i % 2 == 0 else [6], np.uint64)))) for i in range(300)]
+    rows = spark.createDataFrame([(e, bytearray(s.tobytes())) for e, s in sets], "example boolean, words binary")
+    kept = [np.frombuffer(r.words, np.uint64).tolist() for r in toxicity.telling_only(rows).collect()]
+    told = toxicity.telling_words([s for e, s in sets if e], [s for e, s in sets if not e])
+    assert told.tolist() == [5, 2**63 + 7]
+    assert sorted(kept) == [[]] * 150 + [told.tolist()] * 150
+
+
 def test_toxicity_finds_held_out_examples(spark, empty):
     rng = random.Random(3)
     word = lambda: "".join(rng.choice("aeinorst") for _ in range(3))

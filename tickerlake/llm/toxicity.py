@@ -17,7 +17,7 @@ confirmed example every score is 0. Repeated rows score alike.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerlake.llm.shingles import word_hashes
-from tickerlake.llm.tables import free_name, sliced, text_bytes
+from tickerlake.llm.tables import free_name, sliced, staged, text_bytes
 
 #: Texts of each kind that training reads at most.
 EXAMPLES, UNLABELLED = 8_000, 16_000
@@ -70,15 +70,20 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -500, 500)))
 
 
+def _telling(a, b, n: int, m: int, sqrt: Callable):
+    """Whether words that ``a`` of ``n`` examples and ``b`` of ``m`` other texts
+    hold are clearly more frequent in examples; for arrays and for columns."""
+    share = (a + b + 1) / (n + m + 1)
+    error = sqrt(share * (1 - share) * (1 / n + 1 / m) + 1e-12)
+    return (a / n - b / m) / error > EVIDENCE
+
+
 def telling_words(examples: list[np.ndarray], unlabelled: list[np.ndarray]) -> np.ndarray:
     """Words that clearly more of the examples hold than of other texts."""
     words, column = np.unique(np.concatenate([np.zeros(0, np.uint64), *examples, *unlabelled]), return_inverse=True)
     split = sum(map(len, examples))
     a, b = (np.bincount(c, minlength=len(words)) for c in (column[:split], column[split:]))
-    n, m = len(examples), max(1, len(unlabelled))
-    share = (a + b + 1) / (n + m + 1)
-    error = np.sqrt(share * (1 - share) * (1 / n + 1 / m) + 1e-12)
-    return words[(a / n - b / m) / error > EVIDENCE]
+    return words[_telling(a, b, len(examples), max(1, len(unlabelled)), np.sqrt)]
 
 
 def train(examples: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 1500, rate: float = 0.05) -> Model:
@@ -91,12 +96,12 @@ def train(examples: list[np.ndarray], unlabelled: list[np.ndarray], prior: float
     def table(texts: list[np.ndarray]) -> np.ndarray:
         offsets = np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64)
         pairs = model.present(np.concatenate([np.zeros(0, np.uint64), *texts]), offsets)
-        found = np.zeros((len(texts), len(model.words) + 1), np.float32)
-        found[pairs[:, 0], pairs[:, 1]] = 1
-        found[:, -1] = 1
+        found = np.zeros((len(texts), len(model.words) + 1), bool)
+        found[pairs[:, 0], pairs[:, 1]] = True
+        found[:, -1] = True
         # Equal rows count together, which makes a step cheap.
-        rows, counts = np.unique(found, axis=0, return_counts=True)
-        return rows.astype(np.float64), counts / max(1, len(texts))
+        rows, counts = np.unique(np.packbits(found, axis=1), axis=0, return_counts=True)
+        return np.unpackbits(rows, axis=1, count=found.shape[1]).astype(np.float64), counts / max(1, len(texts))
 
     (p, p_share), (u, u_share) = table(examples), table(unlabelled)
     weights = np.zeros(len(model.words) + 1)
@@ -121,6 +126,32 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch([batch["example"], pa.array(sets, pa.binary())], ["example", "words"])
 
 
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in sliced(batches, "words", BATCH_BYTES):
+        sets = [np.frombuffer(w, np.uint64) for w in batch["words"].to_pylist()]
+        words, column = np.unique(np.concatenate(sets), return_inverse=True)
+        of_example = np.repeat(batch["example"].to_numpy(zero_copy_only=False), [len(s) for s in sets])
+        a, b = (np.bincount(column[rows], minlength=len(words)) for rows in (of_example, ~of_example))
+        yield pa.record_batch([words.view(np.int64), a, b], ["word", "a", "b"])
+
+
+def telling_only(rows: DataFrame) -> DataFrame:
+    """``rows`` (``example``, ``words``) without the words that will have no
+    weight, so that little of a text reaches the driver."""
+    sizes = {r["example"]: r["count"] for r in rows.groupBy("example").count().collect()}
+    counts = rows.mapInArrow(_word_counts, "word bigint, a bigint, b bigint").groupBy("word").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+    told = counts.where(_telling(F.col("a"), F.col("b"), sizes.get(True, 1), sizes.get(False, 1), F.sqrt)).select("word").toArrow()
+    known = told["word"].to_numpy().view(np.uint64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [np.frombuffer(w, np.uint64) for w in batch["words"].to_pylist()]
+            kept = [s[np.isin(s, known)].tobytes() for s in sets]
+            yield pa.record_batch([batch["example"], pa.array(kept, pa.binary())], ["example", "words"])
+
+    return rows.mapInArrow(run, "example boolean, words binary")
+
+
 def held_out(doc_id: Column) -> Column:
     """A fifth of all documents, whose labels are never learnt from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
@@ -138,7 +169,8 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "d
     chosen = examples.withColumn("example", F.lit(True)).union(others.withColumn("example", F.lit(False)))
     # At most EXAMPLES + UNLABELLED ids, so a broadcast is safe.
     texts = docs.select(docs[doc_id].cast("long").alias("id"), docs[text].alias("text")).join(F.broadcast(chosen), "id")
-    rows = texts.select("example", "text").mapInArrow(_distinct_words, "example boolean, words binary").distinct().toArrow()
+    words = staged(texts.select("example", "text").mapInArrow(_distinct_words, "example boolean, words binary").distinct(), "training-words")
+    rows = telling_only(words).toArrow()
     sets = [np.frombuffer(w, np.uint64) for w in rows["words"].to_pylist()]
     is_example = rows["example"].to_pylist()
     return train([s for s, e in zip(sets, is_example) if e], [s for s, e in zip(sets, is_example) if not e], float(prior))

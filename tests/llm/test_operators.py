@@ -209,6 +209,9 @@ def test_toxicity_finds_held_out_examples(spark, empty):
     assert found and all((r.score >= 0.5) == toxic[r.doc_id] for r in found)
     assert toxicity.keep_clean(docs, labels.where("toxic = 0")).count() == len(rows)
     assert toxicity.keep_clean(empty, labels).count() == 0
+    # Labels of documents that are not there change nothing.
+    more = labels.union(spark.range(2000, 9000).selectExpr("id", "0"))
+    assert toxicity.fit(docs, more).bias == toxicity.fit(docs, labels).bias
 
 
 def test_fingerprints(docs, texts, empty):

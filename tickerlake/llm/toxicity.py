@@ -161,10 +161,12 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "d
     """Train on ``docs`` and the rows of ``labels`` (``doc_id``, ``toxic``)
     that are not held out."""
     known = labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id"))).select(F.col("doc_id").cast("long").alias("id"), "toxic")
-    prior = known.agg(F.avg("toxic")).first()[0] or 0.0
     order = F.xxhash64("id")
     ids = docs.select(docs[doc_id].cast("long").alias("id")).where(~held_out(F.col("id")))
-    examples = known.where("toxic = 1").select("id").distinct().join(ids.distinct(), "id", "left_semi").orderBy(order, "id").limit(EXAMPLES)
+    # Labels may cover more than ``docs``, where another share can be toxic.
+    known = known.join(ids.distinct(), "id", "left_semi")
+    prior = known.agg(F.avg("toxic")).first()[0] or 0.0
+    examples = known.where("toxic = 1").select("id").distinct().orderBy(order, "id").limit(EXAMPLES)
     others = ids.distinct().orderBy(order, "id").limit(UNLABELLED)
     chosen = examples.withColumn("example", F.lit(True)).union(others.withColumn("example", F.lit(False)))
     # At most EXAMPLES + UNLABELLED ids, so a broadcast is safe.

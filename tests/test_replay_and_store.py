@@ -54,6 +54,21 @@ def test_replay_matches_history(spark):
         assert_same([tuple(r[c] for c in cols) for r in got], [tuple(r[c] for c in cols) for r in want], cols)
 
 
+def test_seeding_looks_back_only_as_far_as_a_day_needs(spark, monkeypatch):
+    history, days = synthetic_history(spark, 230)
+    market, seen = Market(history, holidays_df(spark)), []
+    expected = {t: df.where(f"date = DATE '{days[225]}'").collect() for t, df in pipelines.history_marts(market).items()}
+    average = pipelines.sma_history
+    monkeypatch.setattr(pipelines, "sma_history", lambda grid: seen.append(grid.select("date").distinct().count()) or average(grid))
+    store = Store(spark, tempfile.mkdtemp(prefix="seed-"))
+    pipelines.seed_marts(store, market, days[225])
+    assert seen[0] < 210
+    for table, schema in pipelines.MARTS.items():
+        cols = schema.fieldNames()
+        got = store.read(table, schema).collect()
+        assert_same([tuple(r[c] for c in cols) for r in got], [tuple(r[c] for c in cols) for r in expected[table]], cols)
+
+
 def test_missing_previous_state_raises(spark):
     history, days = synthetic_history(spark, n=30)
     holidays = holidays_df(spark)

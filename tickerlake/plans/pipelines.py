@@ -31,8 +31,9 @@ from tickerlake.operators import incremental, quality, warehouse
 from tickerlake.operators.bars import Market, bronze_bars, daily_bars
 from tickerlake.operators.ema import trend
 from tickerlake.operators.macd import macd_from_trend, macd_ready
+from tickerlake.operators.moving import SMA_BUFFER, SMA_WINDOWS
 from tickerlake.operators.moving import sma as sma_history
-from tickerlake.operators.volatility import annualised_volatility, daily_returns, return_history
+from tickerlake.operators.volatility import RETURN_BUFFER, annualised_volatility, daily_returns, return_history
 from tickerlake.plans.store import StateError, Store
 from tickerlake.sources import ingest
 from tickerlake.sources.pages import QuarantineError, daily_bars_from_pages
@@ -47,6 +48,9 @@ MARTS = {
     MACD_TABLE: schemas.MACD_MART,
     VOL_TABLE: schemas.VOLATILITY_MART,
 }
+#: Sessions that the moving averages and the volatility of one day look back over;
+#: a return also needs the close before it.
+SEED_SESSIONS = max(SMA_BUFFER, *SMA_WINDOWS, RETURN_BUFFER + 1) + 1
 BRONZE_PRICES = "daily_stock_prices"
 PRICE_FACT = "fct_daily_stock_prices"
 AUDIT_TABLE = "price_audit"
@@ -105,7 +109,10 @@ def _macd_state_ok(store: Store, p: dt.date) -> bool:
 def history_marts(market: Market, grid: DataFrame | None = None) -> dict[str, DataFrame]:
     """History forms of the four marts, in the stored column order."""
     grid = market.grid if grid is None else grid
-    trend_rows = trend(grid)
+    return _marts(grid, trend(grid))
+
+
+def _marts(grid: DataFrame, trend_rows: DataFrame) -> dict[str, DataFrame]:
     vol = annualised_volatility(return_history(daily_returns(grid)))
     return {
         SMA_TABLE: sma_history(grid),
@@ -127,9 +134,16 @@ def seed_missing(store: Store, history: DataFrame, holidays: DataFrame, p: dt.da
 def seed_marts(store: Store, market: Market, p: dt.date, tables: Iterable[str] = tuple(MARTS)) -> None:
     """Store the history forms' rows of session ``p`` as mart state (the
     grid is checkpointed once and the marts read it)."""
-    for table, rows in history_marts(market, market.checkpointed_grid()).items():
+    grid = market.checkpointed_grid()
+    on_day = F.col("date") == F.lit(p)
+    # Buffers of older sessions would be built only to be dropped.
+    last = grid.where(on_day).agg(F.max("idx")).first()[0]
+    recent = grid if last is None else grid.where(F.col("idx") > last - SEED_SESSIONS)
+    # The trend needs the whole history; two marts share its rows of the day.
+    trend_rows = trend(grid).where(on_day).checkpoint()
+    for table, rows in _marts(recent, trend_rows).items():
         if table in tables:
-            store.overwrite_partitions(rows.where(F.col("date") == F.lit(p)), table)
+            store.overwrite_partitions(rows.where(on_day), table)
 
 
 def advance_marts(

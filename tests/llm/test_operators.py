@@ -174,10 +174,29 @@ def test_units_encode_like_whole_texts(name):
     path = tokenizer_file(name)
     whole = token_store.tokenizer(path).encode_batch(texts, add_special_tokens=False)
     encoder = token_store.Encoder(path, "<u2")
-    for _ in range(2):  # the second time from memory
+    for _ in range(2):  # an encoder can be used again
         assert encoder.encode(texts) == [np.array(e.ids, "<u2").tobytes() for e in whole]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_plain_words_go_to_the_model_directly(name):
+    path = tokenizer_file(name)
+    whole = token_store.tokenizer(path)
+    encoder, others = token_store.Encoder(path, "<u2"), []
+
+    class Watched:
+        model = whole.model
+
+        def encode_batch_fast(self, units, **options):
+            others.extend(units)
+            return whole.encode_batch_fast(units, **options)
+
+    encoder.model = Watched()
+    texts = ["Größe and élan, again.\nThe END", "", "it's 12 e\u0301té,\u0338 \u3000x\n\nTwo\n lines  ! <|endoftext|>"]
+    assert encoder.encode(texts) == [np.array(e.ids, "<u2").tobytes() for e in whole.encode_batch(texts, add_special_tokens=False)]
+    assert not {"Größe", " and", " élan", " again", "The", " END"} & set(others)
+
+
 def test_packing(docs, texts, empty):
     rows = packing.pack(docs, tokenizer_file("word_bpe_49k.json"), 1, capacity=128).collect()
     ends = {}

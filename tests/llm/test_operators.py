@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tests.llm import brute
 from tickerlake.llm import bpe, fingerprints, packing, page_text, quality, repeats, revisits, similar, token_store, toxicity
 from tickerlake.llm.rans import Coder, scaled
+from tickerlake.llm.tables import staged
 from tickerlake.session import new_run_folder
 
 SCHEMA = "doc_id bigint, text string, source string, original string"
@@ -197,6 +198,18 @@ def test_plain_words_go_to_the_model_directly(name):
     assert not {"Größe", " and", " élan", " again", "The", " END"} & set(others)
 
 
+def test_packing_encodes_and_cuts_in_one_pass(docs, monkeypatch):
+    plans = {}
+
+    def watched(df, label):
+        plans[label] = df._jdf.queryExecution().executedPlan().toString()
+        return staged(df, label)
+
+    monkeypatch.setattr(packing, "staged", watched)
+    packing.pack(docs, tokenizer_file("word_bpe_49k.json"), 1)
+    assert plans["pieces"].count("MapInArrow") == 1
+
+
 def test_packing(docs, texts, empty):
     rows = packing.pack(docs, tokenizer_file("word_bpe_49k.json"), 1, capacity=128).collect()
     ends = {}

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.llm.tables import staged
-from tickerlake.llm.token_store import tokenized
+from tickerlake.llm.token_store import encoded
 
 CAPACITY = 4096
 
@@ -145,13 +145,15 @@ class Plan:
         return rule[:, 2] + inside // rule[:, 3], rule[:, 4] + inside % rule[:, 3] * lengths
 
 
-def _pieces(capacity: int, payload: bool):
+def _pieces(tokenizer_path: str, end_id: int, capacity: int, payload: bool):
+    """Encode and cut in one pass: a second one would keep another Python worker
+    busy for each task."""
     names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * payload]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for docs, found in encoded(batches, tokenizer_path, end_id):
             out: list[tuple] = []
-            for doc, data in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist()):
+            for doc, data in zip(docs.to_pylist(), found):
                 for piece, at in enumerate(range(0, len(data), 4 * capacity)):
                     ids = data[at : at + 4 * capacity]
                     out.append((doc, piece, at // 4, len(ids) // 4, zlib.crc32(ids), *[ids] * payload))
@@ -165,11 +167,11 @@ def _pieces(capacity: int, payload: bool):
 def pack(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY, text: str = "text", doc_id: str = "doc_id", with_ids: bool = True) -> DataFrame:
     """One row for each piece: ``doc_id, piece, start, length, ids_crc32``,
     its ``ids`` if wanted, ``sequence_id`` and ``offset``."""
-    ids = tokenized(docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text")), tokenizer_path, end_id)
+    rows = docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text"))
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids binary" * with_ids
     # Pieces are numbered inside small groups first, so that one frequent
     # length does not end up in one task.
-    pieces = staged(ids.mapInArrow(_pieces(capacity, with_ids), schema).withColumn("task", F.spark_partition_id()), "pieces")
+    pieces = staged(rows.mapInArrow(_pieces(tokenizer_path, end_id, capacity, with_ids), schema).withColumn("task", F.spark_partition_id()), "pieces")
     groups = staged(pieces.groupBy("length", "task").agg(F.count("*").alias("n")), "piece-counts")
     counts = {r["length"]: r["n"] for r in groups.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = Plan(counts, capacity)

@@ -193,6 +193,7 @@ def test_plain_words_go_to_the_model_directly(name):
             return whole.encode_batch_fast(units, **options)
 
     encoder.model = Watched()
+    # Made up for the test: plain words among characters that tokenizers change.
     texts = ["Größe and élan, again.\nThe END", "", "it's 12 e\u0301té,\u0338 \u3000x\n\nTwo\n lines  ! <|endoftext|>"]
     assert encoder.encode(texts) == [np.array(e.ids, "<u2").tobytes() for e in whole.encode_batch(texts, add_special_tokens=False)]
     assert not {"Größe", " and", " élan", " again", "The", " END"} & set(others)

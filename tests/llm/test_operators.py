@@ -199,6 +199,22 @@ def test_plain_words_go_to_the_model_directly(name):
     assert not {"Größe", " and", " élan", " again", "The", " END"} & set(others)
 
 
+def test_encoder_remembers_units(monkeypatch):
+    path = tokenizer_file("byte_bpe_50k.json")
+    encoder, new = token_store.Encoder(path, "<u2"), []
+    unit_ids = encoder._unit_ids
+    monkeypatch.setattr(encoder, "_unit_ids", lambda units: new.append(units.to_pylist()) or unit_ids(units))
+    encode = lambda text: np.frombuffer(encoder.encode([text])[0], "<u2").tolist()
+    whole = lambda text: token_store.tokenizer(path).encode(text, add_special_tokens=False).ids
+    long = "x7" * 50
+    texts = ["one two 22 two", f"two 22 three {long}", "three 22 two", f"four {long} three", "two three"]
+    for number, text in enumerate(texts):
+        # From the third text on there is no room for units that it lacks.
+        monkeypatch.setattr(token_store, "KNOWN_BYTES", 0 if number > 1 else 1 << 20)
+        assert encode(text) == whole(text)
+    assert new == [["one", " two", " 22"], ["two", " three", " " + long], ["three"], ["four", " " + long, " three"], ["two"]]
+
+
 def test_packing_encodes_and_cuts_in_one_pass(docs, monkeypatch):
     plans = {}
 
